@@ -1,0 +1,46 @@
+"""Queue statistics and volumes as streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from ringledger.plans.quarantine import accepted, quarantine
+from ringledger.plans.queue_load import QueueLoad
+from ringledger.runtime import run_together
+from ringledger.schemas import FEEDS, Table
+from ringledger.streaming.batches import Inbox
+from ringledger.warehouse import Transaction
+
+
+def provenance_table(load: QueueLoad) -> Table:
+    """The table that says which response each stored row of a streamed feed came from."""
+    types = {**load.table.types, **FEEDS[load.feed].types, "pos": "int"}
+    ddl = ", ".join(f"{name} {types[name]}" for name in (*load.replaces, *load.order))
+    return Table(f"{load.feed}_provenance", ddl, dated_by=load.table.dated_by)
+
+
+def start_queue_load(inbox: Inbox, load: QueueLoad) -> StreamingQuery:
+    """Keep a queue table equal to a batch load of all its responses so far.
+
+    A new row is stored only if it also wins against the recorded origin of the stored one, so an
+    old response that arrives late or twice overwrites nothing.
+    """
+    provenance = provenance_table(load)
+
+    def store(changes: Transaction, contenders: DataFrame) -> None:
+        days = changes.merge(
+            provenance, contenders, lambda stored, new: load.winners(stored.unionByName(new))
+        )
+        won = contenders.join(changes.read(provenance, days), provenance.columns, "left_semi")
+        changes.merge(load.table, won, load.upsert)
+
+    def apply(changes: Transaction, responses: DataFrame) -> None:
+        rows = changes.stage(load.parse(changes, responses))
+        run_together(
+            changes.spark,
+            lambda: store(changes, load.winners(accepted(rows))),
+            lambda: quarantine(changes, load.feed, rows),
+        )
+
+    return inbox.start(f"{load.feed}_load", inbox.arrivals(FEEDS[load.feed]), apply)
