@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from ringledger.functions.numbers import or_zero, percent
 from ringledger.functions.rules import has_kpi_label, in_business_hours
 from ringledger.functions.times import hour_of
-from ringledger.kpis.verdicts import CLEAN
+from ringledger.kpis.verdicts import CLEAN, fresh_verdicts
 from ringledger.operators.days import days_in
 from ringledger.operators.joins import join_summary, look_up
-from ringledger.plans.validation import fresh_verdicts
 from ringledger.runtime import materialize
 from ringledger.sources.facts import BY_CENTRE_DAY, Facts
 from ringledger.warehouse import Snapshot
@@ -102,7 +101,7 @@ def gap_effects(facts: Facts) -> DataFrame:
 
 def root_causes(tables: Snapshot, top: int = 3) -> DataFrame:
     """The ``top`` causes of every day that isn't clean, each with its slice and a sentence."""
-    verdicts = materialize(fresh_verdicts(tables).where(F.col("drift_status") != CLEAN))
+    verdicts = materialize(fresh_verdicts(Facts(tables)).where(F.col("drift_status") != CLEAN))
     effects = materialize(gap_effects(Facts(tables, days_in(verdicts, "call_date"))))
     day, day_cause = Window.partitionBy("call_date"), ["call_date", "cause"]
     causes = (

@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from ringledger.functions.numbers import percent
 from ringledger.functions.rules import names_that_hold
 from ringledger.functions.times import day_of
-from ringledger.operators.days import days_in
-from ringledger.plans.call_load import incoming_calls, with_replaced
-from ringledger.plans.quarantine import accepted
-from ringledger.runtime import materialize, wall_clock
-from ringledger.sources.cdr_pages import CALL_COLUMNS, loadable_records
+from ringledger.plans.call_load import pending_records, surviving_calls, with_replaced
+from ringledger.runtime import wall_clock
+from ringledger.sources.cdr_pages import CALL_COLUMNS
 from ringledger.sources.facts import BY_CENTRE_DAY, centre_calls
 
 
 def pending_load(raw_cdrs: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored calls, marked ``replaced`` or not, and the calls that the load would write."""
-    records = materialize(accepted(loadable_records(pages)))
-    loaded = days_in(records, "target_date")
+    records, loaded = pending_records(pages)
     now = wall_clock(pages.sparkSession)
-    return with_replaced(raw_cdrs, records, loaded), incoming_calls(records, loaded, now)
+    return with_replaced(raw_cdrs, records, loaded), surviving_calls(records, loaded, now)
 
 
 def changed_calls(raw_cdrs: DataFrame, pages: DataFrame) -> DataFrame:

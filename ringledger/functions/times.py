@@ -56,7 +56,7 @@ def weekday_number(time: Column | str) -> Column:
 
 
 def weekday_name(time: Column | str) -> Column:
-    return F.element_at(F.lit(list(WEEKDAY_NAMES)), F.dayofweek(day_of(time)))
+    return F.get(F.lit(list(WEEKDAY_NAMES)), weekday_number(time))
 
 
 def each_day(first: Column | str, last: Column | str) -> Column:

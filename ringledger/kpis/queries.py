@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.kpis import daily, periods, verdicts
-from ringledger.operators.days import calendar
 from ringledger.schemas import VALIDATION_DAYS
 from ringledger.sources.facts import Facts
 
@@ -56,8 +55,7 @@ def untrusted_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_signoff_status(spark: SparkSession, folder: str) -> DataFrame:
     """What approvers have left to do in each week, judged by fresh verdicts. Writes nothing."""
     facts = Facts.at(spark, folder)
-    days = calendar(facts.raw_cdrs, "start_time", "call_date")
-    fresh = verdicts.judge_days(days, daily.overall_kpis(facts))
+    fresh = verdicts.fresh_verdicts(facts)
     return verdicts.signoff_weeks(facts.tables.read(VALIDATION_DAYS), fresh)
 
 

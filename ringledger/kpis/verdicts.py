@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ringledger.functions.numbers import or_zero, rounded, total
 from ringledger.functions.rules import has_kpi_label
 from ringledger.functions.times import each_day, week_start
-from ringledger.kpis.daily import DRIFT, DROPPED, INCOMING, VOLUMES, drift_pct
-from ringledger.operators.days import date_runs, day_span
+from ringledger.kpis.daily import DRIFT, DROPPED, INCOMING, VOLUMES, drift_pct, overall_kpis
+from ringledger.operators.days import calendar, date_runs, day_rows, day_span
 from ringledger.runtime import materialize
 from ringledger.settings import DRIFT_THRESHOLD_PCT
-from ringledger.sources.facts import BY_CENTRE_DAY
+from ringledger.sources.facts import BY_CENTRE_DAY, Facts
 
 CLEAN, REVIEW_REQUIRED, FAILED = "clean", "review_required", "failed"
 
@@ -74,6 +74,15 @@ def judge_days(
     )
 
 
+def fresh_verdicts(facts: Facts, threshold: float = DRIFT_THRESHOLD_PCT) -> DataFrame:
+    """Verdicts for the facts' dates, or for every date from the first stored call to the last."""
+    if facts.days is None:
+        dates = calendar(facts.raw_cdrs, "start_time", "call_date")
+    else:
+        dates = day_rows(facts.tables.spark, facts.days, "call_date")
+    return judge_days(dates, overall_kpis(facts), threshold)
+
+
 def merge_verdicts(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ledger with fresh verdicts. Notes and sign-offs that people entered are kept.
 

@@ -7,7 +7,7 @@ and used to choose partitions.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,13 @@ from ringledger.functions.times import day_of, each_day
 Days = Collection[date | None]
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """The dates of a range, both ends included."""
+    if first > last:
+        raise ValueError(f"the range from {first} to {last} is reversed")
+    return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+
+
 def days_in(rows: DataFrame, time: Column | str) -> set[date | None]:
     """The distinct dates of a column."""
     return {day for (day,) in rows.select(day_of(time)).distinct().collect()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,8 +56,15 @@ def insert_missing(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -
     return upsert(incoming, stored, key)
 
 
+def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """Set some columns of the rows that meet a condition."""
+    return rows.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
+
+
 def key_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per key and broken constraint: ``key`` as JSON, ``violation`` and ``n_rows``."""
+    """One row per key and broken constraint: ``key`` as text, ``violation`` and ``n_rows``."""
     lacks_value = any_of([F.lit(False), *map(F.isnull, table.required)])
     groups = rows.groupBy(*table.key).agg(
         F.count("*").alias("n_rows"), F.bool_or(lacks_value).alias("lacks_value")
@@ -67,8 +74,9 @@ def key_violations(rows: DataFrame, table: Table) -> DataFrame:
         "repeated_key": F.col("n_rows") > 1,
         "null_value": F.col("lacks_value"),
     }
+    key_parts = F.array(*[F.col(name).cast("string") for name in table.key])
     return groups.where(any_of(broken.values())).select(
-        F.to_json(F.struct(*table.key), {"ignoreNullFields": "false"}).alias("key"),
+        F.array_join(key_parts, ", ", "null").alias("key"),
         F.explode(names_that_hold(broken)).alias("violation"),
         "n_rows",
     )

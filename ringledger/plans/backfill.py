@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.kpis.daily import overall_kpis
-from ringledger.operators.days import day_rows, falls_on
+from ringledger.operators.days import day_rows, days_from, falls_on
 from ringledger.plans import queue_load
 from ringledger.plans.call_load import load_calls
 from ringledger.plans.validation import validate
@@ -58,9 +58,9 @@ def backfill(
     A date whose call fetch is incomplete is skipped in all feeds and doesn't hold up the others.
     Returns each date's ``outcome``, KPIs and verdict. ``on_step`` hears of each published step.
     """
-    if (first is None) != (last is None) or (first and first > last):
-        raise ValueError("give both ends of the range, in order, or neither")
-    days = first and [first + timedelta(days=n) for n in range((last - first).days + 1)]
+    if (first is None) != (last is None):
+        raise ValueError("give both ends of the range, or neither")
+    days = days_from(first, last) if first else None
     landed_days, loaded = _load(warehouse, days, on_step)
     _validate(warehouse, on_step)
     return _outcomes(warehouse.snapshot(), days or landed_days, loaded)

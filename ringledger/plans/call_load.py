@@ -17,7 +17,7 @@ from ringledger.functions.times import day_of
 from ringledger.operators.days import Days, days_in, falls_on
 from ringledger.operators.merge import conform, last_per_key
 from ringledger.plans.quarantine import accepted, quarantine, with_evidence
-from ringledger.runtime import run_together
+from ringledger.runtime import materialize, run_together
 from ringledger.schemas import RAW_CDRS
 from ringledger.sources import cdr_pages, landed
 from ringledger.warehouse import Transaction
@@ -26,11 +26,16 @@ from ringledger.warehouse import Transaction
 RECORD_ORDER = ("target_date", "account_id", "page_no", "pos")
 
 
-def incoming_calls(records: DataFrame, loaded: Days, now: datetime) -> DataFrame:
+def pending_records(pages: DataFrame) -> tuple[DataFrame, Days]:
+    """The accepted records of the dates that can be loaded, and those dates."""
+    parsed = cdr_pages.call_records(pages, cdr_pages.complete_pages(pages, "target_date"))
+    records = materialize(accepted(parsed))
+    return records, days_in(records, "target_date")
+
+
+def surviving_calls(records: DataFrame, loaded: Days, now: datetime) -> DataFrame:
     """The rows that accepted ``records`` of the ``loaded`` dates leave in the call table."""
-    latest = last_per_key(
-        records.select(*cdr_pages.CALL_COLUMNS, *RECORD_ORDER), ["cdr_id"], RECORD_ORDER
-    )
+    latest = last_per_key(records, ["cdr_id"], RECORD_ORDER)
     wiped_later = falls_on("start_time", loaded) & (day_of("start_time") > F.col("target_date"))
     survivors = latest.where(~wiped_later).withColumn("ingestion_batch", batch_name("target_date"))
     return conform(survivors, RAW_CDRS, now)
@@ -48,7 +53,7 @@ def replace_call_days(
 ) -> DataFrame:
     """The call table after loading accepted ``records``, whose target dates are ``loaded``."""
     kept = with_replaced(stored, records, loaded).where(~F.col("replaced")).drop("replaced")
-    return kept.unionByName(incoming_calls(records, loaded, now))
+    return kept.unionByName(surviving_calls(records, loaded, now))
 
 
 def days_holding(calls: DataFrame, records: DataFrame) -> Days:

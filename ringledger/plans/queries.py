@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from ringledger import schemas
 from ringledger.functions.numbers import total
 from ringledger.functions.times import day_of
+from ringledger.kpis.verdicts import fresh_verdicts
 from ringledger.plans import backfill, queue_load, trust
 from ringledger.plans.call_load import load_calls
 from ringledger.plans.refresh import CENTRE_KPIS
 from ringledger.plans.setup import set_up
-from ringledger.plans.validation import fresh_verdicts, validate
+from ringledger.plans.validation import validate
 from ringledger.runtime import run_together, scratch_folder
 from ringledger.sources import landed
+from ringledger.sources.facts import Facts
 from ringledger.warehouse import Snapshot, Warehouse, catalog
 
 
@@ -93,7 +95,7 @@ def update_trust_state(spark: SparkSession, folder: str) -> DataFrame:
     """The trust table, blocked if any stored day breaks an invariant, and how many days do."""
     warehouse = Warehouse(spark, folder).branch()
     with warehouse.transaction("update trust") as changes:
-        n_blocking = trust.block_on_failure(changes, fresh_verdicts(changes))
+        n_blocking = trust.block_on_failure(changes, fresh_verdicts(Facts(changes)))
     state = warehouse.read(schemas.TRUST_STATE)
     return state.withColumn("n_blocking_days", F.lit(n_blocking).cast("bigint"))
 
@@ -140,10 +142,10 @@ def resume_backfill(
         backfill.backfill(interrupted, on_step=stop)
     restarted = Warehouse(spark, interrupted.root.path)
     backfill.resume(restarted)
-    return table_census(restarted.snapshot())
+    return _table_census(restarted.snapshot())
 
 
-def table_census(tables: Snapshot) -> DataFrame:
+def _table_census(tables: Snapshot) -> DataFrame:
     """Rows and a control total for each date of the tables that a backfill writes."""
     controls = {
         schemas.RAW_CDRS: ("start_time", F.col("duration")),

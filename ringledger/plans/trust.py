@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import week_start
 from ringledger.kpis.verdicts import is_signed
-from ringledger.operators.merge import conform, insert_missing, time_literal
+from ringledger.operators.days import days_in, falls_on
+from ringledger.operators.merge import conform, insert_missing, time_literal, update_where
 from ringledger.schemas import TRUST_STATE, VALIDATION_DAYS
 from ringledger.settings import TRUST_ROW_ID
 from ringledger.warehouse import Transaction
@@ -17,6 +19,9 @@ from ringledger.warehouse import Transaction
 BLOCKED, APPROVED = "blocked", "approved"
 SIGNED_OFF = "signed_off"
 
+# The two approvers who sign each day.
+ROLES = ("tech", "ops")
+
 
 def is_trust_row() -> Column:
     return F.col("id") == TRUST_ROW_ID
@@ -29,10 +34,7 @@ def seeded(state: DataFrame, now: datetime) -> DataFrame:
 
 
 def _updated(state: DataFrame, values: dict[str, Column], now: datetime) -> DataFrame:
-    values = {**values, "updated_at": time_literal(now)}
-    return state.withColumns(
-        {name: F.when(is_trust_row(), new).otherwise(F.col(name)) for name, new in values.items()}
-    )
+    return update_where(state, is_trust_row(), {**values, "updated_at": time_literal(now)})
 
 
 def blocked(state: DataFrame, now: datetime) -> DataFrame:
@@ -54,6 +56,26 @@ def block_on_failure(changes: Transaction, verdicts: DataFrame) -> int:
     return n_blocking
 
 
+def sign_off(
+    changes: Transaction,
+    days: Collection[date],
+    role: str,
+    approver: str,
+    decision: str | None = None,
+    explanation: str | None = None,
+) -> None:
+    """Enter one approver's sign-off for validated days, and any decision or explanation given."""
+    if role not in ROLES:
+        raise ValueError(f"role must be one of {ROLES}")
+    ledger = changes.read(VALIDATION_DAYS)
+    if unknown := set(days) - days_in(ledger, "call_date"):
+        raise LookupError(f"no verdict to sign for {', '.join(map(str, sorted(unknown)))}")
+    texts = {f"{role}_approver": approver, "final_decision": decision, "explanation": explanation}
+    values = {name: F.lit(text) for name, text in texts.items() if text is not None}
+    values[f"{role}_signoff_at"] = time_literal(changes.now)
+    changes.replace(VALIDATION_DAYS, update_where(ledger, falls_on("call_date", days), values))
+
+
 def week_decisions(ledger: DataFrame) -> DataFrame:
     """Where each ISO week of the ledger stands on its way to approval.
 

@@ -5,26 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from ringledger.kpis.daily import overall_kpis
-from ringledger.kpis.verdicts import judge_days, merge_verdicts
-from ringledger.operators.days import calendar, day_rows
+from ringledger.kpis.verdicts import fresh_verdicts, merge_verdicts
 from ringledger.plans.trust import block_on_failure
 from ringledger.runtime import run_together
 from ringledger.schemas import VALIDATION_DAYS
 from ringledger.sources.facts import Facts
-from ringledger.warehouse import Snapshot, Transaction
-
-
-def fresh_verdicts(tables: Snapshot, days: Collection[date] | None = None) -> DataFrame:
-    """Verdicts for ``days``, by default every date from the first stored call to the last."""
-    facts = Facts(tables, days)
-    if days is None:
-        dates = calendar(facts.raw_cdrs, "start_time", "call_date")
-    else:
-        dates = day_rows(tables.spark, days, "call_date")
-    return judge_days(dates, overall_kpis(facts))
+from ringledger.warehouse import Transaction
 
 
 def validate(changes: Transaction, days: Collection[date] | None = None) -> int:
@@ -32,7 +18,7 @@ def validate(changes: Transaction, days: Collection[date] | None = None) -> int:
 
     A failed verdict is a result, not an error. Returns the number of days that block trust.
     """
-    verdicts = changes.stage(fresh_verdicts(changes, days))
+    verdicts = changes.stage(fresh_verdicts(Facts(changes, days)))
     ledger = merge_verdicts(changes.read(VALIDATION_DAYS), verdicts)
     n_blocking, _ = run_together(
         changes.spark,

@@ -109,19 +109,21 @@ def unbroken(chains: DataFrame, *unit: str) -> DataFrame:
     return chains.join(broken, list(unit), "left_anti")
 
 
-def call_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The typed records of the responses listed in ``chosen``, each response taken once.
+def complete_pages(pages: DataFrame, *unit: str) -> DataFrame:
+    """The pages that count, from each ``unit`` whose chains are all complete."""
+    return unbroken(page_chains(page_summaries(pages)), *unit)
 
-    Besides ``CALL_COLUMNS``, a row has its origin, the raw ``record``, and a ``problem`` if it
-    can't be stored.
-    """
-    records = (
-        with_records(
-            pages.dropDuplicates(["response_id"]).join(
-                chosen.select("response_id"), "response_id", "left_semi"
-            )
-        )
-    ).select(*FETCH, "page_no", "response_id", F.posexplode("records").alias("pos", "record"))
+
+def page_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each ``record`` of the responses listed in ``chosen``, with its origin. Copies count once."""
+    bodies = pages.dropDuplicates(["response_id"]).join(chosen, "response_id", "left_semi")
+    return with_records(bodies).select(
+        *FETCH, "page_no", "response_id", F.posexplode("records").alias("pos", "record")
+    )
+
+
+def call_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``page_records`` with typed ``CALL_COLUMNS``, or a ``problem`` if they can't be stored."""
     record = F.col("record")
     dialled = member(record, "to")
     to_id = F.when(payload.is_object(dialled), member(dialled, "id"))
@@ -141,7 +143,7 @@ def call_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
         .when(F.col("bad_value"), "bad_value")
     )
     return (
-        with_computed(with_fields(records, fields), {"problem": problem})
+        with_computed(with_fields(page_records(pages, chosen), fields), {"problem": problem})
         .withColumns({name: F.when(F.isnull("problem"), F.col(name)) for name in CALL_COLUMNS})
         .drop("bad_value")
     )
@@ -149,9 +151,4 @@ def call_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def complete_records(pages: DataFrame) -> DataFrame:
     """The records of every complete fetch, whatever became of other fetches of its date."""
-    return call_records(pages, unbroken(page_chains(page_summaries(pages)), *FETCH))
-
-
-def loadable_records(pages: DataFrame) -> DataFrame:
-    """The records of the dates whose fetches are all complete."""
-    return call_records(pages, unbroken(page_chains(page_summaries(pages)), "target_date"))
+    return call_records(pages, complete_pages(pages, *FETCH))

@@ -207,7 +207,7 @@ class Transaction(Snapshot):
 
 def _audit(table: Table, rows: DataFrame) -> None:
     if table.key and (examples := key_violations(rows, table).take(3)):
-        found = "; ".join(f"{row.violation} {row.key}" for row in examples)
+        found = "; ".join(f"{row.violation} ({row.key})" for row in examples)
         raise ConstraintViolation(f"{table.name}: {found}")
 
 
