@@ -8,18 +8,17 @@ hour, label or queue where it is concentrated.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.numbers import or_zero, percent
+from ringledger.functions.numbers import or_zero, percent, total
 from ringledger.functions.rules import has_kpi_label, in_business_hours
 from ringledger.functions.times import hour_of
 from ringledger.kpis.verdicts import CLEAN, fresh_verdicts
 from ringledger.operators.days import days_in
-from ringledger.operators.joins import join_summary, look_up
+from ringledger.operators.joins import join_summary, look_up, stack
 from ringledger.runtime import materialize
+from ringledger.settings import OVERFLOW_LABEL
 from ringledger.sources.facts import BY_CENTRE_DAY, Facts
 from ringledger.warehouse import Snapshot
 
@@ -31,6 +30,7 @@ CAUSES = {
     "volume_short": "are in queue statistics but not in the same queues' volumes",
     "label_not_counted": "were offered to tracked queues under a label that no KPI counts",
     "queue_not_tracked": "were offered to queues that belong to no centre",
+    "overflow_counted_twice": "overflowed and were also counted by the queue that they left",
     "records_missing": "were reported by queues but have no call record",
     "records_unreported": "have a call record but appear in no queue report",
 }
@@ -72,6 +72,26 @@ def _queue_days(facts: Facts) -> DataFrame:
     return days.withColumns({"effects": effects, "real_calls": real_calls})
 
 
+def _remainders(calls: DataFrame, queue_days: DataFrame) -> DataFrame:
+    """What is left between a centre's business-hour calls and its queues' real calls."""
+    overflow = F.when(F.col("queue_label") == OVERFLOW_LABEL, F.col("real_calls"))
+    effect = F.col("effect")
+    cause = (
+        F.when(effect > 0, "records_unreported")
+        .when(-effect == F.col("overflow"), "overflow_counted_twice")
+        .otherwise("records_missing")
+    )
+    return (
+        stack(calls.where(in_business_hours()), queue_days.where(F.col("centre_id").isNotNull()))
+        .groupBy(*BY_CENTRE_DAY)
+        .agg(
+            (F.count("start_time") - total("real_calls")).alias("effect"),
+            F.sum(overflow).alias("overflow"),
+        )
+        .select(*BY_CENTRE_DAY, cause.alias("cause"), effect)
+    )
+
+
 def gap_effects(facts: Facts) -> DataFrame:
     """Rows of ``call_date``, ``cause``, ``DIMENSIONS`` and ``effect`` that add up to each gap."""
     calls, queue_days = facts.centre_calls, materialize(_queue_days(facts))
@@ -81,22 +101,7 @@ def gap_effects(facts: Facts) -> DataFrame:
         .agg(F.lit("after_hours").alias("cause"), F.count("*").alias("effect"))
     )
     of_queues = queue_days.select(*BY_CENTRE_DAY, "queue_id", "queue_label", F.inline("effects"))
-    reported = queue_days.where(F.col("centre_id").isNotNull())
-    remainders = (
-        calls.where(in_business_hours())
-        .select(*BY_CENTRE_DAY, F.lit(1).alias("effect"))
-        .unionByName(reported.select(*BY_CENTRE_DAY, (-F.col("real_calls")).alias("effect")))
-        .groupBy(*BY_CENTRE_DAY)
-        .agg(F.sum("effect").alias("effect"))
-        .withColumn(
-            "cause", F.when(F.col("effect") < 0, "records_missing").otherwise("records_unreported")
-        )
-    )
-    effects = reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True),
-        [after_hours, of_queues, remainders],
-    )
-    return effects.where(F.col("effect") != 0)
+    return stack(after_hours, of_queues, _remainders(calls, queue_days)).where("effect <> 0")
 
 
 def root_causes(tables: Snapshot, top: int = 3) -> DataFrame:

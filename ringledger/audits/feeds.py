@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions import payload
 from ringledger.functions.numbers import or_zero, percent, total
-from ringledger.functions.rules import batch_name, names_that_hold
+from ringledger.functions.rules import batch_name, label_from_description, names_that_hold
 from ringledger.functions.times import at_hour, day_of, each_day
-from ringledger.operators.joins import join_summary
+from ringledger.operators.joins import join_summary, stack
+from ringledger.operators.merge import last_per_key
 from ringledger.runtime import materialize
 from ringledger.schemas import FEEDS
 from ringledger.settings import CLOSING_HOUR, OPENING_HOUR
@@ -68,7 +68,7 @@ def coverage(requests: DataFrame, stats: DataFrame, splits: DataFrame) -> DataFr
         for feed, rows in outcomes.items()
     ]
     answers = (
-        reduce(DataFrame.unionByName, deliveries)
+        stack(*deliveries)
         .groupBy(*request)
         .agg(F.count_distinct("response_id").alias("n_responses"), F.bool_or("ok").alias("ok"))
     )
@@ -105,7 +105,7 @@ def delivery_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
         for feed, responses in feeds.items()
     ]
     return (
-        reduce(DataFrame.unionByName, deliveries)
+        stack(*deliveries)
         .groupBy("feed", "load_date", "response_id", "n_records")
         .count()
         .groupBy("feed", "load_date")
@@ -146,3 +146,31 @@ def member_census(pages: DataFrame) -> DataFrame:
         percent("n_records", "on_date").alias("pct_records"),
         F.min("target_date").over(Window.partitionBy(*shape)).alias("first_seen"),
     )
+
+
+def description_history(queue_lists: DataFrame) -> DataFrame:
+    """Each description that a queue has had, the dates it was listed so, and when it changed.
+
+    A queue's last listing of each date stands for that date.
+    """
+    records = queue_feeds.directory_records(queue_lists).where(F.isnull("problem"))
+    listings = last_per_key(
+        records.select(
+            "queue_id", day_of("fetched_at").alias("seen"), "description", "response_id", "pos"
+        ),
+        ["queue_id", "seen"],
+        ["response_id", "pos"],
+    )
+    queue = Window.partitionBy("queue_id")
+    text = F.struct("description")
+    return (
+        listings.withColumn("is_new", ~text.eqNullSafe(F.lag(text).over(queue.orderBy("seen"))))
+        .withColumn("version", F.count_if("is_new").over(queue.orderBy("seen")))
+        .groupBy("queue_id", "version", "description")
+        .agg(
+            label_from_description("description").alias("queue_label"),
+            F.min("seen").alias("first_seen"),
+            F.max("seen").alias("last_seen"),
+        )
+        .withColumn("replaced_on", F.lead("first_seen").over(queue.orderBy("version")))
+    )

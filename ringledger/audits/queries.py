@@ -136,3 +136,25 @@ def abandon_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def drift_root_causes(spark: SparkSession, folder: str) -> DataFrame:
     """The three causes that best explain each untrusted day, and where each is concentrated."""
     return causes.root_causes(Facts.at(spark, folder).tables)
+
+
+def short_hangup_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Which minimum length of an abandoned call makes call records agree with the queues."""
+    facts = Facts.at(spark, folder)
+    return reconciliation.hangup_cutoffs(facts.centre_calls, facts.centre_stats)
+
+
+def untracked_number_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers that a centre's agents answer although no KPI counts them."""
+    facts = Facts.at(spark, folder)
+    return records.unlisted_lines(facts.raw_cdrs, facts.tracked_numbers)
+
+
+def call_feed_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Business hours without any call record for an hour or more: outages and cut-off loads."""
+    return records.silences(Facts.at(spark, folder).raw_cdrs)
+
+
+def queue_directory_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The renames of each queue, which the stored directory overwrites, and the labels implied."""
+    return feeds.description_history(Facts.at(spark, folder).landed("queues"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import or_zero, percent
 from ringledger.functions.rules import has_kpi_label, in_business_hours, is_answered
+from ringledger.functions.times import SECOND, micros_between
 from ringledger.sources.facts import BY_CENTRE_DAY, with_centre
 
 
@@ -57,3 +58,32 @@ def abandonment_gaps(calls: DataFrame, stats: DataFrame) -> DataFrame:
         .fillna(0, ["cdr_abandoned", "cdr_abandoned_in_hours", "other_unanswered"])
         .withColumn("gap", F.col("cdr_abandoned_in_hours") - F.col("queue_abandoned"))
     )
+
+
+def hangup_cutoffs(calls: DataFrame, stats: DataFrame, longest: int = 15) -> DataFrame:
+    """How well KPI 2's two sides agree if hang-ups shorter than each cut-off are left out.
+
+    Phone systems don't count a very short hang-up as abandoned, and don't say where they draw the
+    line. The cut-off with the smallest ``total_error`` over all reported days is that line.
+    """
+    lasted = micros_between("start_time", "end_time")
+    counted = [F.count_if(~(lasted < n * SECOND).eqNullSafe(True)) for n in range(longest + 1)]
+    by_records = (
+        calls.where(F.col("is_abandoned") & in_business_hours())
+        .groupBy(*BY_CENTRE_DAY)
+        .agg(F.array(*counted).alias("counted"))
+    )
+    error = F.abs(or_zero(F.get("counted", "cutoff_seconds")) - F.col("reported"))
+    return (
+        stats.where(F.col("abandoned_calls").isNotNull())
+        .groupBy(*BY_CENTRE_DAY)
+        .agg(F.sum("abandoned_calls").alias("reported"))
+        .join(by_records, list(BY_CENTRE_DAY), "left")
+        .withColumn("cutoff_seconds", F.explode(F.sequence(F.lit(0), F.lit(longest))))
+        .groupBy("cutoff_seconds")
+        .agg(
+            F.count("*").alias("n_centre_days"),
+            F.count_if(error == 0).alias("n_agreeing"),
+            F.sum(error).alias("total_error"),
+        )
+    )

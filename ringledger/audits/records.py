@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import percent
-from ringledger.functions.rules import batch_name, is_abandoned, is_answered
-from ringledger.functions.times import SECOND, day_of, micros_between
-from ringledger.operators.joins import join_summary
+from ringledger.functions.rules import batch_name, in_business_hours, is_abandoned, is_answered
+from ringledger.functions.times import SECOND, day_of, micros_between, midnight
+from ringledger.operators.days import calendar
+from ringledger.operators.joins import join_summary, look_up, stack
+from ringledger.runtime import materialize
+from ringledger.settings import CLOSING_HOUR, OPENING_HOUR
 
 # Records that agree in these columns are the same call.
 SAME_CALL = ("to_id", "start_time", "caller_name")
@@ -90,3 +93,64 @@ def arrival_lags(raw_cdrs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.count_if(is_stray).alias("n_stray"))
         .withColumn("pct_arrived", percent(arrived, F.sum("n_rows").over(date)))
     )
+
+
+def unlisted_lines(raw_cdrs: DataFrame, tracked_numbers: DataFrame) -> DataFrame:
+    """Untracked numbers that centres' agents answer, each with the centre that answers it most.
+
+    An agent belongs to the centre for which they answer the most tracked calls.
+    """
+    legs = raw_cdrs.where(is_answered() & ~F.isnull("user_extension") & (F.col("to_id") != ""))
+    counts = legs.groupBy("to_id", "user_extension").count()
+    answered = materialize(look_up(counts, tracked_numbers, "to_id", "left"))
+    busiest = F.min_by("centre_id", F.struct(-F.col("n"), "centre_id")).alias("centre_id")
+    homes = (
+        answered.where(F.col("centre_id").isNotNull())
+        .groupBy("user_extension", "centre_id")
+        .agg(F.sum("count").alias("n"))
+        .groupBy("user_extension")
+        .agg(busiest)
+    )
+    unlisted = answered.where(F.isnull("centre_id")).drop("centre_id")
+    return (
+        join_summary(unlisted, homes, ["user_extension"])
+        .groupBy("to_id", "centre_id")
+        .agg(F.sum("count").alias("n"), F.count("*").alias("n_agents"))
+        .groupBy("to_id")
+        .agg(
+            busiest,
+            F.sum("n").alias("n_answered"),
+            F.sum("n_agents").alias("n_agents"),
+            percent(F.max("n"), F.sum("n")).alias("pct_by_centre"),
+        )
+    )
+
+
+def silences(raw_cdrs: DataFrame, min_minutes: int = 60) -> DataFrame:
+    """The stretches of business hours in which no record at all starts, to the minute.
+
+    With many centres such a silence is an outage or a load that was cut short, not a lull.
+    """
+    opening, closing = OPENING_HOUR * 60, CLOSING_HOUR * 60
+    minute = F.hour("start_time") * 60 + F.minute("start_time")
+    active = raw_cdrs.where(in_business_hours()).select(
+        day_of("start_time").alias("call_date"), minute.alias("minute")
+    )
+    closings = calendar(raw_cdrs, "start_time", "call_date").withColumn("minute", F.lit(closing))
+    since = F.lag("minute", 1, opening - 1).over(Window.partitionBy("call_date").orderBy("minute"))
+
+    def clock(minutes: str) -> Column:
+        return midnight("call_date") + F.make_dt_interval(mins=F.col(minutes))
+
+    return (
+        stack(active, closings)
+        .distinct()
+        .withColumn("since", since + 1)
+        .select(
+            "call_date",
+            clock("since").alias("silent_from"),
+            clock("minute").alias("silent_until"),
+            (F.col("minute") - F.col("since")).alias("n_minutes"),
+        )
+        .where(F.col("n_minutes") >= min_minutes)
+    )

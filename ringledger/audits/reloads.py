@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.numbers import percent
 from ringledger.functions.rules import names_that_hold
 from ringledger.functions.times import day_of
+from ringledger.operators.joins import stack
 from ringledger.plans.call_load import pending_records, surviving_calls, with_replaced
 from ringledger.runtime import wall_clock
 from ringledger.sources.cdr_pages import CALL_COLUMNS
@@ -46,8 +47,9 @@ def changed_calls(raw_cdrs: DataFrame, pages: DataFrame) -> DataFrame:
 def restated_counts(raw_cdrs: DataFrame, pages: DataFrame, tracked_numbers: DataFrame) -> DataFrame:
     """The centres' already reported daily counts that the load would change."""
     stored, incoming = pending_load(raw_cdrs, pages)
-    sides = stored.withColumns({"old": F.lit(True), "new": ~F.col("replaced")}).unionByName(
-        incoming.withColumns({"old": F.lit(False), "new": F.lit(True)}), allowMissingColumns=True
+    sides = stack(
+        stored.withColumns({"old": F.lit(True), "new": ~F.col("replaced")}),
+        incoming.withColumns({"old": F.lit(False), "new": F.lit(True)}),
     )
     last_reported = raw_cdrs.select(day_of(F.max("start_time"))).scalar()
     old, new, abandoned = F.col("old"), F.col("new"), F.col("is_abandoned")

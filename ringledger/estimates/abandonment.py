@@ -49,8 +49,9 @@ def score(training: DataFrame, calls: DataFrame) -> DataFrame:
     for name in FACTORS:
         effect = (_log_odds(rate) - _log_odds(overall)).alias(f"{name}_effect")
         effects = cells.where(F.col(name).isNotNull()).select(name, effect)
-        # There are at most 25 hours and 7 weekdays, but any number of centres.
-        scored = look_up(scored, effects if name == "centre_id" else F.broadcast(effects), name, "left")
+        if name != "centre_id":  # There are only so many hours and weekdays.
+            effects = F.broadcast(effects)
+        scored = look_up(scored, effects, name, "left")
         log_odds += or_zero(f"{name}_effect")
     bounded = F.least(F.greatest(log_odds, F.lit(-20.0)), F.lit(20.0))
     return scored.select(*calls.columns, (1 / (1 + F.exp(-bounded))).alias("probability"))

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.functions.numbers import total
 from ringledger.runtime import materialize, run_together
 
 HOURS = range(24)
@@ -23,7 +24,7 @@ def day_profiles(calls: DataFrame, min_calls: int = 100) -> DataFrame:
     """The ``profile`` of each centre with enough calls: its 24 shares by start hour."""
     hours = calls.groupBy("centre_id", F.hour("start_time").alias("hour")).count()
     n_calls = F.sum("count")
-    shares = [F.sum(F.when(F.col("hour") == h, F.col("count")).otherwise(0)) / n_calls for h in HOURS]
+    shares = [total(F.when(F.col("hour") == hour, F.col("count"))) / n_calls for hour in HOURS]
     return (
         hours.groupBy("centre_id")
         .agg(n_calls.alias("n_calls"), F.array(*shares).alias("profile"))
@@ -54,8 +55,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
 
 def _k_means(profiles: DataFrame, n_clusters: int) -> DataFrame:
     """Add ``group``. Seeding depends on the order of the rows, so that order is fixed first."""
-    n_centres = profiles.count()
-    if n_centres < 2:
+    n_centres, n_shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if n_shapes < 2:
         return profiles.withColumn("group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     training = points.repartition(1 + n_centres // CENTRES_PER_TASK, "centre_id")

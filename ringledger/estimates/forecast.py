@@ -34,7 +34,7 @@ WEEKDAY_PRIOR_CALLS = 50
 
 
 def predict_days(history: DataFrame, cut_off: date, horizon: int) -> DataFrame:
-    """The ``forecast`` per centre and date from ``cut_off`` on, given earlier ``incoming`` counts."""
+    """The ``forecast`` per centre and date from ``cut_off`` on, given earlier daily counts."""
     network = history.groupBy("call_date").agg(F.sum("incoming").alias("network"))
     network = network.withColumn("weekday", weekday_number("call_date"))
     recency = F.row_number().over(Window.partitionBy("weekday").orderBy(F.desc("call_date")))
@@ -56,7 +56,8 @@ def predict_days(history: DataFrame, cut_off: date, horizon: int) -> DataFrame:
     # Whole-number weights make the sums exact, so they don't depend on the order of the rows.
     age = F.datediff(F.lit(cut_off), "call_date")
     weight = F.ceil(F.pow(0.5, age / HALF_LIFE_DAYS) * 4096)
-    centre, centre_weekday = Window.partitionBy("centre_id"), Window.partitionBy("centre_id", "weekday")
+    centre = Window.partitionBy("centre_id")
+    centre_weekday = Window.partitionBy("centre_id", "weekday")
     incoming, everyone = F.col("incoming"), F.col("network")
     recent_share = F.sum(incoming * weight).over(centre) / F.sum(everyone * weight).over(centre)
     overall_share = F.sum(incoming).over(centre) / F.sum(everyone).over(centre)

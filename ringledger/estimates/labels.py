@@ -24,7 +24,9 @@ def features(description: Column | str) -> Column:
     return F.array_distinct(F.concat(words, stems, F.array(F.lit(_ANY))))
 
 
-def cross_validate(queue_config: DataFrame, tracked_queues: DataFrame, n_folds: int = 5) -> DataFrame:
+def cross_validate(
+    queue_config: DataFrame, tracked_queues: DataFrame, n_folds: int = 5
+) -> DataFrame:
     """Each described, tracked queue with the label that the other folds' centres predict for it."""
     queues = materialize(
         queue_config.where(F.col("description") != "")
@@ -67,11 +69,10 @@ def _weights(mentions: DataFrame, n_folds: int) -> DataFrame:
         .groupBy("fold", "feature", "label")
         .agg(F.sum("count").alias("n_with"))
     )
-    labels = counts.where(F.col("feature") == _ANY).select(
-        "fold", "label", (F.col("n_with") / F.sum("n_with").over(Window.partitionBy("fold"))).alias("prior")
-    )
-    prior = F.col("prior")
-    weight = F.when(F.col("feature") == _ANY, F.log(prior)).otherwise(F.log1p(F.col("n_with") / prior))
+    is_size, n_with, prior = F.col("feature") == _ANY, F.col("n_with"), F.col("prior")
+    share = n_with / F.sum(n_with).over(Window.partitionBy("fold"))
+    labels = counts.where(is_size).select("fold", "label", share.alias("prior"))
+    weight = F.when(is_size, F.log(prior)).otherwise(F.log1p(n_with / prior))
     return join_summary(counts, labels, ["fold", "label"]).select(
         "fold", "feature", "label", (weight * 1e6).cast("bigint").alias("weight")
     )

@@ -73,8 +73,3 @@ def epoch_micros(time: Column | str) -> Column:
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return epoch_micros(later) - epoch_micros(earlier)
-
-
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """Signed seconds as a double, fractions kept."""
-    return micros_between(earlier, later) / SECOND

@@ -1,8 +1,9 @@
-"""Joins whose key may hold a large share of all rows."""
+"""Combining DataFrames, also where one key holds a large share of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from ringledger.functions.rules import all_of
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), frames)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -73,6 +73,18 @@ def resume(warehouse: Warehouse, on_step: StepListener = _log_step) -> None:
     _validate(warehouse, on_step)
 
 
+def load_feeds(
+    changes: Transaction, days: Collection[date] | None = None, chains: DataFrame | None = None
+) -> None:
+    """Load calls, queue statistics and queue volumes side by side."""
+    run_together(
+        changes.spark,
+        lambda: load_calls(changes, days, chains),
+        lambda: queue_load.STATS.run(changes, days),
+        lambda: queue_load.SPLITS.run(changes, days),
+    )
+
+
 def _load(
     warehouse: Warehouse, days: Collection[date] | None, on_step: StepListener
 ) -> tuple[set[date], set[date]]:
@@ -87,12 +99,7 @@ def _load(
     if ready:
         on_step(PLANNED)
         with warehouse.transaction("load") as changes:
-            run_together(
-                changes.spark,
-                lambda: load_calls(changes, ready, chains),
-                lambda: queue_load.STATS.run(changes, ready),
-                lambda: queue_load.SPLITS.run(changes, ready),
-            )
+            load_feeds(changes, ready, chains)
             _set_waiting(changes, _TO_LOAD, _waiting(changes, _TO_LOAD) - ready)
             _set_waiting(changes, _TO_VALIDATE, _waiting(changes, _TO_VALIDATE) | ready)
         on_step(LOADED)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import day_of
+from ringledger.operators.joins import stack
 from ringledger.operators.merge import last_per_key
 from ringledger.schemas import FEEDS, QUARANTINES
-from ringledger.warehouse import Transaction
+from ringledger.warehouse import Snapshot, Transaction
 
 
 def with_evidence(parsed: DataFrame) -> DataFrame:
@@ -43,3 +44,13 @@ def quarantine(changes: Transaction, feed: str, parsed: DataFrame) -> None:
             stored.unionByName(new), ["response_id", "pos"], ["rejected_at"]
         ),
     )
+
+
+def rejection_counts(tables: Snapshot) -> DataFrame:
+    """The quarantined rows by feed, date and reason, with the first response to look at."""
+    feeds = [tables.read(QUARANTINES[feed]).withColumn("feed", F.lit(feed)) for feed in FEEDS]
+    return (
+        stack(*feeds)
+        .groupBy("feed", "load_date", "reason")
+        .agg(F.count("*").alias("n_rejected"), F.min("response_id").alias("first_response_id"))
+    )

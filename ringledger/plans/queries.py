@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from contextlib import suppress
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +17,14 @@ from ringledger import schemas
 from ringledger.functions.numbers import total
 from ringledger.functions.times import day_of
 from ringledger.kpis.verdicts import fresh_verdicts
+from ringledger.operators.joins import stack
 from ringledger.plans import backfill, queue_load, trust
 from ringledger.plans.call_load import load_calls
+from ringledger.plans.quarantine import rejection_counts
 from ringledger.plans.refresh import CENTRE_KPIS
 from ringledger.plans.setup import set_up
 from ringledger.plans.validation import validate
-from ringledger.runtime import run_together, scratch_folder
+from ringledger.runtime import scratch_folder
 from ringledger.sources import landed
 from ringledger.sources.facts import Facts
 from ringledger.warehouse import Snapshot, Warehouse, catalog
@@ -50,7 +51,7 @@ def setup_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         )
         for name, kind in kinds.items()
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return stack(*counts)
 
 
 def ingest_cdrs(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +163,7 @@ def _table_census(tables: Snapshot) -> DataFrame:
         for table, (time, measure) in controls.items()
     ]
     return (
-        reduce(DataFrame.unionByName, rows)
+        stack(*rows)
         .groupBy("table_name", "data_date")
         .agg(F.count("*").alias("n_rows"), total("measure").alias("total"))
     )
@@ -173,11 +174,15 @@ def refresh_kpi_table(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder).branch()
     CENTRE_KPIS.refresh(warehouse)
     with warehouse.transaction("load") as changes:
-        run_together(
-            spark,
-            lambda: load_calls(changes),
-            lambda: queue_load.STATS.run(changes),
-            lambda: queue_load.SPLITS.run(changes),
-        )
+        backfill.load_feeds(changes)
     CENTRE_KPIS.refresh(warehouse)
     return warehouse.read(CENTRE_KPIS.table)
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load of all four feeds refuses, counted by feed, date and reason."""
+    warehouse = Warehouse(spark, folder).branch()
+    with warehouse.transaction("load") as changes:
+        backfill.load_feeds(changes)
+        queue_load.DIRECTORY.run(changes)
+    return rejection_counts(warehouse.snapshot())

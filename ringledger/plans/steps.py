@@ -5,8 +5,6 @@ Previews of a table leave out its audit time, which only a real run can set.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from ringledger import schemas
 from ringledger.functions import payload
 from ringledger.functions.rules import batch_name, label_from_description
 from ringledger.kpis.verdicts import fresh_verdicts, merge_verdicts
+from ringledger.operators.joins import stack
 from ringledger.operators.merge import conform, key_violations
 from ringledger.plans import trust
 from ringledger.plans.call_load import pending_records, replace_call_days
@@ -108,11 +107,12 @@ def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     incoming = {schemas.RAW_CDRS: normalize_cdrs(spark, folder)}
     incoming |= {job.table: _normalized(spark, folder, job) for job in (STATS, SPLITS, DIRECTORY)}
     violations = [
-        key_violations(tables.read(table).unionByName(rows, allowMissingColumns=True), table)
-        .select(F.lit(table.name).alias("table_name"), "*")
+        key_violations(stack(tables.read(table), rows), table).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
         for table, rows in incoming.items()
     ]
-    return reduce(DataFrame.unionByName, violations)
+    return stack(*violations)
 
 
 def replace_cdr_day(spark: SparkSession, folder: str) -> DataFrame:

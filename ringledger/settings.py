@@ -7,6 +7,9 @@ Which numbers and queues are tracked is data, not code: see the ``tracked_number
 # The queue labels that the KPIs report on.
 LABELS = ("english", "french", "ai")
 
+# The label of the queues that take the calls which the language queues can't.
+OVERFLOW_LABEL = "ai"
+
 # Labels and the words that give them to a queue description. The first rule that matches wins.
 LABEL_RULES = (
     ("ai", ("overflow", "ai")),

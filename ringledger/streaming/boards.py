@@ -10,6 +10,7 @@ from ringledger.functions.numbers import percent, rounded
 from ringledger.functions.rules import is_answered
 from ringledger.functions.times import hour_start
 from ringledger.kpis.verdicts import incoming_calls, offered_calls, reconcile
+from ringledger.operators.joins import stack
 from ringledger.schemas import RAW_CDRS, RAW_QUEUE_SPLITS, TRACKED_NUMBERS, TRACKED_QUEUES, Table
 from ringledger.sources.facts import BY_CENTRE_DAY, centre_calls, day_splits, with_centre
 from ringledger.streaming.batches import Inbox, add_counts
@@ -114,11 +115,8 @@ def start_reconciliation(inbox: Inbox) -> StreamingQuery:
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         splits = with_centre(day_splits(batch), changes.read(TRACKED_QUEUES))
-        counts = incoming_calls(tracked_calls(changes, batch)).unionByName(
-            offered_calls(splits), allowMissingColumns=True
-        )
+        counts = stack(incoming_calls(tracked_calls(changes, batch)), offered_calls(splits))
         add_counts(changes, CENTRE_LEDGER, counts, BY_CENTRE_DAY, reconcile)
 
     volumes = inbox.arrivals(RAW_QUEUE_SPLITS).drop("ingested_at")
-    both = arriving_calls(inbox).unionByName(volumes, allowMissingColumns=True)
-    return inbox.start("reconciliation", both, apply)
+    return inbox.start("reconciliation", stack(arriving_calls(inbox), volumes), apply)

@@ -6,8 +6,6 @@ line is one delivery: an object with the columns of the feed's table, the body a
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringledger.functions.rules import any_of
 from ringledger.functions.times import day_of
 from ringledger.operators.days import days_in
+from ringledger.operators.joins import stack
 from ringledger.schemas import FEEDS, Table
 from ringledger.sources.landed import RESPONSES
 from ringledger.streaming.batches import Inbox
@@ -39,8 +38,7 @@ def write_deliveries(deliveries: DataFrame, folder: str) -> None:
 def start_collector(inbox: Inbox) -> StreamingQuery:
     """Add the responses in new files to ``responses``, unless it holds them already."""
     feeds = [_deliveries(inbox, feed, table) for feed, table in FEEDS.items()]
-    stream = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), feeds)
-    return inbox.start("collector", stream, _store)
+    return inbox.start("collector", stack(*feeds), _store)
 
 
 def _deliveries(inbox: Inbox, feed: str, table: Table) -> DataFrame:

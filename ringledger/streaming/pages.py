@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.operators.days import Days, days_in, falls_on
+from ringledger.operators.joins import stack
 from ringledger.operators.merge import last_per_key
 from ringledger.plans.call_load import days_holding, replace_call_days
 from ringledger.plans.quarantine import accepted, quarantine, with_evidence
@@ -106,7 +107,7 @@ def _load_pages(changes: Transaction, baseline: Snapshot, pages: DataFrame) -> N
 def _rederive_calls(changes: Transaction, baseline: Snapshot, changed: DataFrame) -> None:
     """Rewrite each date of the call table that ``changed`` records, old or new, bear on."""
     held, loaded = changes.read(HELD_RECORDS), changes.written_days(HELD_RECORDS)
-    every_version = baseline.read(RAW_CDRS).unionByName(held, allowMissingColumns=True)
+    every_version = stack(baseline.read(RAW_CDRS), held)
     touched = set().union(
         *run_together(
             changes.spark,

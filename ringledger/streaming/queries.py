@@ -6,12 +6,13 @@ them, and returns its table as read back. The given tables never change.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger import schemas
+from ringledger.operators.joins import stack
 from ringledger.plans import queue_load
 from ringledger.runtime import scratch_folder
 from ringledger.sources import cdr_pages, landed
@@ -39,9 +40,8 @@ def _replayed(
 def collect_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The response table after all four feeds have landed as JSON files and been collected."""
     history = Warehouse(spark, folder).snapshot()
-    deliveries = reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True),
-        [landed.responses(history, feed).withColumn("feed", F.lit(feed)) for feed in schemas.FEEDS],
+    deliveries = stack(
+        *[landed.responses(history, feed).withColumn("feed", F.lit(feed)) for feed in schemas.FEEDS]
     )
     scratch = scratch_folder(spark).path
     inbox = Inbox(f"{scratch}/landing", Warehouse(spark, f"{scratch}/warehouse"))
@@ -77,7 +77,7 @@ def _reports_per_queue_day(raw_queue_stats: DataFrame, raw_queue_splits: DataFra
     is_one_day = F.col("date_start") == F.col("date_end")
     measures = ("calls_offered", "abandoned_calls", "average_talk_time")
     return (
-        raw_queue_stats.unionByName(day_splits(raw_queue_splits), allowMissingColumns=True)
+        stack(raw_queue_stats, day_splits(raw_queue_splits))
         .groupBy("queue_id", F.coalesce("date_start", "call_date").alias("report_date"))
         .agg(
             F.count("date_start").alias("n_stats_rows"),

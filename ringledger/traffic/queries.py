@@ -28,6 +28,11 @@ def service_level(spark: SparkSession, folder: str) -> DataFrame:
     return service.speed_of_answer(Facts.at(spark, folder).centre_calls)
 
 
+def caller_patience(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each centre's callers are willing to hold, as a survival curve."""
+    return service.patience_curves(Facts.at(spark, folder).centre_calls)
+
+
 def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     """The most simultaneous calls per centre and day, which sets the lines it needs."""
     return service.line_peaks(Facts.at(spark, folder).centre_calls)

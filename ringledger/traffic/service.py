@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.numbers import percent, total
+from ringledger.functions.numbers import floor_div, percent, total
 from ringledger.functions.rules import is_answered
 from ringledger.functions.times import SECOND, hour_start, micros_between
 from ringledger.operators.intervals import daily_peaks
@@ -44,6 +44,27 @@ def speed_of_answer(calls: DataFrame) -> DataFrame:
     )
 
 
+def patience_curves(calls: DataFrame, step_seconds: int = 10) -> DataFrame:
+    """Per centre, the share of callers who would still be holding after each step of waiting.
+
+    The waits of abandoned calls alone understate patience, since patient callers get answered.
+    The Kaplan-Meier estimate counts every other call as patient for as long as it was seen
+    waiting, which for a call that went to voicemail is until the message began.
+    """
+    message = F.when(is_answered(), 0).otherwise(F.col("duration").cast("bigint") * SECOND)
+    waited = micros_between("start_time", F.coalesce("answer_time", "end_time")) - message
+    step = floor_div(waited, step_seconds * SECOND) * step_seconds
+    centre = Window.partitionBy("centre_id")
+    holds_on = 1 - F.col("n_abandoned") / F.col("n_waiting")
+    return (
+        calls.where(waited >= 0)
+        .groupBy("centre_id", step.alias("waited_seconds"))
+        .agg(F.count("*").alias("n_waiting"), F.count_if("is_abandoned").alias("n_abandoned"))
+        .withColumn("n_waiting", F.sum("n_waiting").over(centre.orderBy(F.desc("waited_seconds"))))
+        .withColumn("pct_holding", F.product(holds_on).over(centre.orderBy("waited_seconds")) * 100)
+    )
+
+
 def line_peaks(calls: DataFrame) -> DataFrame:
     """The most calls in progress at once per centre and day, and when that first happened."""
     peaks = daily_peaks(calls, ["centre_id"], "start_time", "end_time")

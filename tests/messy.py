@@ -29,6 +29,7 @@ LABELS = ["english"] * 3 + ["french", "ai", "ai", "English", "unknown", None]
 MEASURES = ["calls_offered", "calls_handled", "abandoned_calls"]
 MEASURES += ["abandoned_rate", "average_talk_time", "average_handle_time"]
 BROKEN_BODIES = [None, "", "<html>oops</html>", '{"data": [', "7", "null", '{"data": []} <br>']
+CLOCK_TIMES = [time(0), time(2, 30), time(8), time(9, 14, 58), time(17), time(23, 59, 58)]
 LIMITS = [0, 5, 20, 1800, 3600, 86400, 7 * 86400]
 
 
@@ -47,8 +48,7 @@ class Messy:
         return FIRST_DAY + timedelta(days=self.pick(13, 13, self.random.randrange(N_DAYS)))
 
     def moment(self) -> datetime:
-        clock = self.pick(time(0), time(2, 30), time(8), time(9, 14, 58), time(17), time(23, 59, 58))
-        return datetime.combine(self.day(), clock) + self.step(0, 1, 3)
+        return datetime.combine(self.day(), self.pick(*CLOCK_TIMES)) + self.step(0, 1, 3)
 
     def step(self, *seconds: float) -> timedelta:
         return timedelta(seconds=self.pick(*seconds), microseconds=self.pick(0, 0, 0, 1, -1))
