@@ -13,8 +13,7 @@ from ringledger.sources.facts import Facts
 
 def cdr_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each account's chain of pages for a date is complete, and where it stops."""
-    summaries = cdr_pages.page_summaries(Facts.at(spark, folder).landed("cdrs"))
-    return cdr_pages.fetch_status(cdr_pages.page_chains(summaries))
+    return cdr_pages.fetch_status(cdr_pages.check_pages(Facts.at(spark, folder).landed("cdrs")))
 
 
 def parse_cdr_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,22 +39,30 @@ def other_spellings(raw_cdrs: DataFrame, tracked_numbers: DataFrame) -> DataFram
 
 
 def surplus_copies(raw_cdrs: DataFrame) -> DataFrame:
-    """Each record of a call that was logged more than once, except the one with the lowest id."""
-    outcome = F.struct("answer_time", "end_time", "duration", "user_extension")
-    records = raw_cdrs.dropna(subset=["to_id", "start_time"]).withColumn("outcome", outcome)
-    repeated = (
-        records.groupBy(*SAME_CALL)
-        .agg(F.count("*").alias("n_copies"), F.min(F.struct("cdr_id", "outcome")).alias("kept"))
-        .where(F.col("n_copies") > 1)
+    """Each record of a call that was logged more than once, except the one with the lowest id.
+
+    Counting hashes first rules out most records at the cost of shuffling eight bytes each. The
+    rest are then compared exactly.
+    """
+    records = raw_cdrs.dropna(subset=["to_id", "start_time"]).select(
+        "cdr_id",
+        F.xxhash64(*SAME_CALL).alias("hash"),
+        F.struct(*SAME_CALL).alias("call"),
+        F.struct("answer_time", "end_time", "duration", "user_extension").alias("outcome"),
+    )
+    shared = materialize(records.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = materialize(look_up(records, shared, "hash", "left_semi"))
+    calls = suspects.groupBy("call").agg(
+        F.count("*").alias("n_copies"), F.min(F.struct("cdr_id", "outcome")).alias("kept")
     )
     return (
-        join_summary(records, repeated, SAME_CALL)
+        look_up(suspects, materialize(calls), "call")
         .where(F.col("cdr_id") != F.col("kept.cdr_id"))
         .select(
             "cdr_id",
             F.col("kept.cdr_id").alias("kept_cdr_id"),
-            "to_id",
-            "start_time",
+            "call.to_id",
+            "call.start_time",
             "n_copies",
             F.col("outcome").eqNullSafe(F.col("kept.outcome")).alias("identical"),
         )

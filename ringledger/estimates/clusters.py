@@ -34,7 +34,11 @@ def day_profiles(calls: DataFrame, min_calls: int = 100) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Each centre's ``cluster``, numbered by lowest centre, and ``distance`` to its mean."""
-    grouped = _k_means(materialize(profiles), n_clusters)
+    profiles = materialize(profiles)
+    n_centres, n_shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if n_shapes < 2:
+        return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    grouped = _k_means(profiles, n_centres, n_clusters)
     means = grouped.groupBy("group").agg(
         F.min("centre_id").alias("lowest"),
         F.array(*[F.avg(F.col("profile")[h]) for h in HOURS]).alias("mean"),
@@ -53,11 +57,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     )
 
 
-def _k_means(profiles: DataFrame, n_clusters: int) -> DataFrame:
+def _k_means(profiles: DataFrame, n_centres: int, n_clusters: int) -> DataFrame:
     """Add ``group``. Seeding depends on the order of the rows, so that order is fixed first."""
-    n_centres, n_shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
-    if n_shapes < 2:
-        return profiles.withColumn("group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     training = points.repartition(1 + n_centres // CENTRES_PER_TASK, "centre_id")
     training = training.sortWithinPartitions("centre_id")

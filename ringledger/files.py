@@ -6,8 +6,10 @@ They go through Hadoop's file system layer, so a path means the same here as it
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -26,6 +28,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def names(self) -> list[str]:
         """The names of the entries, none if the folder doesn't exist."""
         if not self._fs.exists(self._path):
@@ -68,3 +73,10 @@ class TemporaryFolder(Folder):
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+def is_stored_within(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether ``rows`` are read from files, and those take at most ``n_bytes`` together."""
+    paths = [unquote(uri).rpartition("/") for uri in rows.inputFiles()]
+    sizes = (Folder(rows.sparkSession, folder).size_of(name) for folder, _, name in paths)
+    return bool(paths) and all(so_far <= n_bytes for so_far in accumulate(sizes))

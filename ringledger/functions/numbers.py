@@ -31,7 +31,11 @@ def rounded(value: Column, decimals: int = 2) -> Column:
     instead, and turns 34.5 seconds into 0.58 minutes where the reports say 0.57.
     """
     scale = float(10**decimals)
-    return F.round(value * scale) / scale
+    scaled = value * scale
+    # ``rint`` is many times faster than ``round``, but takes a half to the even neighbour.
+    nearest = F.rint(scaled) + 0.0
+    is_half = F.abs(scaled - nearest) == 0.5
+    return F.when(is_half, scaled + F.signum(scaled) / 2).otherwise(nearest) / scale
 
 
 def floor_div(value: Column, divisor: int) -> Column:

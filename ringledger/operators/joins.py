@@ -8,7 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.files import is_stored_within
 from ringledger.functions.rules import all_of
+from ringledger.runtime import materialize
+
+# The most bytes of compressed files that are broadcast whole.
+BROADCAST_BYTES = 8 * 2**20
+
+# The share of rows that is sampled to find the busiest keys, and how many of those are broadcast.
+HOT_KEY_SAMPLE = 0.001
+MAX_HOT_KEYS = 100_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -33,10 +42,19 @@ def join_summary(
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a settings table that has one row per ``key``.
+    """Join rows to a stored table with one row per ``key``: ``inner``, ``left`` or ``left_semi``.
 
-    The settings grow with the number of centres, so there is no broadcast hint. Spark broadcasts
-    them while their measured size is below ``spark.sql.autoBroadcastJoinThreshold``. Beyond it,
-    the join shuffles, and adaptive execution splits the partition of a hot key.
+    Even the settings grow with the number of centres, so the table is broadcast only while its
+    files are small. Beyond that, a sample names the busiest keys. Their few table rows are
+    broadcast, and only the rows of the other keys are shuffled. The sample decides where a row
+    is joined, never whether.
     """
-    return rows.join(dimension, key, how)
+    if is_stored_within(dimension, BROADCAST_BYTES):
+        return rows.join(F.broadcast(dimension), key, how)
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key)))
+    hot_dimension = F.broadcast(dimension.join(hot, key, "left_semi"))
+    return stack(
+        rows.join(hot, key, "left_semi").join(hot_dimension, key, how),
+        rows.join(hot, key, "left_anti").join(dimension, key, how),
+    )

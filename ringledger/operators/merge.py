@@ -51,11 +51,6 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return stored.join(incoming.select(*key), list(key), "left_anti").unionByName(incoming)
 
 
-def insert_missing(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the incoming rows whose key isn't stored yet."""
-    return upsert(incoming, stored, key)
-
-
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set some columns of the rows that meet a condition."""
     return rows.withColumns(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from ringledger.kpis.daily import overall_kpis
 from ringledger.operators.days import day_rows, days_from, falls_on
 from ringledger.plans import queue_load
-from ringledger.plans.call_load import load_calls
+from ringledger.plans.call_load import load_calls, load_records
 from ringledger.plans.validation import validate
-from ringledger.runtime import materialize, run_together
+from ringledger.runtime import run_together
 from ringledger.schemas import VALIDATION_DAYS
 from ringledger.sources import cdr_pages, landed
 from ringledger.sources.facts import Facts
@@ -61,9 +62,9 @@ def backfill(
     if (first is None) != (last is None):
         raise ValueError("give both ends of the range, or neither")
     days = days_from(first, last) if first else None
-    landed_days, loaded = _load(warehouse, days, on_step)
+    loaded, held_back = _load(warehouse, days, on_step)
     _validate(warehouse, on_step)
-    return _outcomes(warehouse.snapshot(), days or landed_days, loaded)
+    return _outcomes(warehouse.snapshot(), days or loaded | held_back, loaded)
 
 
 def resume(warehouse: Warehouse, on_step: StepListener = _log_step) -> None:
@@ -73,37 +74,34 @@ def resume(warehouse: Warehouse, on_step: StepListener = _log_step) -> None:
     _validate(warehouse, on_step)
 
 
-def load_feeds(
-    changes: Transaction, days: Collection[date] | None = None, chains: DataFrame | None = None
-) -> None:
-    """Load calls, queue statistics and queue volumes side by side."""
-    run_together(
-        changes.spark,
-        lambda: load_calls(changes, days, chains),
-        lambda: queue_load.STATS.run(changes, days),
-        lambda: queue_load.SPLITS.run(changes, days),
-    )
+def load_feeds(changes: Transaction) -> None:
+    """Load all landed calls, statistics and volumes, each feed regardless of the others."""
+    loads = (load_calls, queue_load.STATS.run, queue_load.SPLITS.run)
+    run_together(changes.spark, *[partial(load, changes) for load in loads])
 
 
 def _load(
     warehouse: Warehouse, days: Collection[date] | None, on_step: StepListener
 ) -> tuple[set[date], set[date]]:
-    """Load the dates that are ready. Returns the dates that have pages, and the loaded ones."""
+    """Load the dates that are ready. Returns those, and the dates that were held back."""
     pages = landed.responses(warehouse.snapshot(), "cdrs", days)
-    chains = materialize(cdr_pages.page_chains(cdr_pages.page_summaries(pages)))
-    progress = cdr_pages.date_progress(cdr_pages.fetch_status(chains))
-    is_ready = dict(progress.select("target_date", "ready").collect())
-    ready = {day for day in is_ready if is_ready[day]}
+    states = cdr_pages.check_pages(pages)
+    ready, held_back = cdr_pages.readiness(states)
     with warehouse.transaction("plan load") as changes:
-        _set_waiting(changes, _TO_LOAD, _waiting(changes, _TO_LOAD) - set(is_ready) | ready)
+        _set_waiting(changes, _TO_LOAD, (_waiting(changes, _TO_LOAD) - held_back) | ready)
     if ready:
         on_step(PLANNED)
         with warehouse.transaction("load") as changes:
-            load_feeds(changes, ready, chains)
+            run_together(
+                changes.spark,
+                lambda: load_records(changes, cdr_pages.call_records(pages, states, ready)),
+                lambda: queue_load.STATS.run(changes, ready),
+                lambda: queue_load.SPLITS.run(changes, ready),
+            )
             _set_waiting(changes, _TO_LOAD, _waiting(changes, _TO_LOAD) - ready)
             _set_waiting(changes, _TO_VALIDATE, _waiting(changes, _TO_VALIDATE) | ready)
         on_step(LOADED)
-    return set(is_ready), ready
+    return ready, held_back
 
 
 def _validate(warehouse: Warehouse, on_step: StepListener) -> None:

@@ -28,8 +28,9 @@ RECORD_ORDER = ("target_date", "account_id", "page_no", "pos")
 
 def pending_records(pages: DataFrame) -> tuple[DataFrame, Days]:
     """The accepted records of the dates that can be loaded, and those dates."""
-    parsed = cdr_pages.call_records(pages, cdr_pages.complete_pages(pages, "target_date"))
-    records = materialize(accepted(parsed))
+    states = cdr_pages.check_pages(pages)
+    ready, _ = cdr_pages.readiness(states)
+    records = materialize(accepted(cdr_pages.call_records(pages, states, ready)))
     return records, days_in(records, "target_date")
 
 
@@ -78,18 +79,19 @@ def store_calls(changes: Transaction, records: DataFrame) -> None:
     changes.replace(RAW_CDRS, replace_call_days(stored, records, loaded, changes.now), touched)
 
 
-def load_calls(
-    changes: Transaction, days: Days | None = None, chains: DataFrame | None = None
-) -> None:
+def load_calls(changes: Transaction, days: Days | None = None) -> None:
     """Load the landed call pages of ``days``, or of all dates.
 
-    A date with a broken page chain or without a usable record changes nothing. ``chains`` saves
-    a pass over the bodies if the caller has checked them already.
+    A date with a broken page chain or without a usable record changes nothing.
     """
     pages = landed.responses(changes, "cdrs", days)
-    if chains is None:
-        chains = changes.stage(cdr_pages.page_chains(cdr_pages.page_summaries(pages)))
-    parsed = cdr_pages.call_records(pages, cdr_pages.unbroken(chains, "target_date"))
+    states = cdr_pages.check_pages(pages, changes.stage)
+    ready, _ = cdr_pages.readiness(states)
+    load_records(changes, cdr_pages.call_records(pages, states, ready))
+
+
+def load_records(changes: Transaction, parsed: DataFrame) -> None:
+    """Store the usable records of complete dates, and quarantine the others."""
     records = changes.stage(with_evidence(parsed))
     run_together(
         changes.spark,

@@ -23,19 +23,19 @@ from ringledger.sources import landed, queue_feeds
 from ringledger.warehouse import Snapshot, Transaction
 
 
-def _of_tracked_queues(tables: Snapshot, parsed: DataFrame) -> DataFrame:
+def _of_tracked_queues(tables: Snapshot, responses: DataFrame) -> DataFrame:
     labels = tables.read(schemas.TRACKED_QUEUES).select("queue_id", "queue_label")
-    return look_up(parsed, labels, "queue_id")
+    return look_up(responses, labels, "queue_id")
 
 
 def _stats_rows(tables: Snapshot, responses: DataFrame) -> DataFrame:
-    reports = _of_tracked_queues(tables, with_evidence(queue_feeds.stats_reports(responses)))
+    reports = with_evidence(queue_feeds.stats_reports(_of_tracked_queues(tables, responses)))
     day = F.col("target_date")
     return reports.withColumns({"date_start": day, "date_end": day})
 
 
 def _split_rows(tables: Snapshot, responses: DataFrame) -> DataFrame:
-    records = _of_tracked_queues(tables, with_evidence(queue_feeds.split_records(responses)))
+    records = with_evidence(queue_feeds.split_records(_of_tracked_queues(tables, responses)))
     return records.withColumn("period_type", F.lit("day"))
 
 

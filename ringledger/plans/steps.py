@@ -30,7 +30,7 @@ def _responses(facts: Facts, feed: str) -> DataFrame:
 def scan_cdr_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The untyped records of every complete fetch, as JSON, with where each came from."""
     pages = Facts.at(spark, folder).landed("cdrs")
-    records = cdr_pages.page_records(pages, cdr_pages.complete_pages(pages, *cdr_pages.FETCH))
+    records = cdr_pages.page_records(pages, cdr_pages.check_pages(pages))
     return records.withColumn("record", F.to_json("record"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.times import week_start
 from ringledger.kpis.verdicts import is_signed
 from ringledger.operators.days import days_in, falls_on
-from ringledger.operators.merge import conform, insert_missing, time_literal, update_where
+from ringledger.operators.merge import conform, time_literal, update_where
 from ringledger.schemas import TRUST_STATE, VALIDATION_DAYS
 from ringledger.settings import TRUST_ROW_ID
 from ringledger.warehouse import Transaction
@@ -28,9 +28,11 @@ def is_trust_row() -> Column:
 
 
 def seeded(state: DataFrame, now: datetime) -> DataFrame:
-    """The table with the trust row, which starts out blocked, added if it is absent."""
-    defaults = conform(state.sparkSession.range(1, numPartitions=1).select(), TRUST_STATE, now)
-    return insert_missing(state, defaults, TRUST_STATE.key)
+    """The table with a blocked trust row added; the very same DataFrame if it has that row."""
+    if not state.where(is_trust_row()).isEmpty():
+        return state
+    all_defaults = state.sparkSession.range(1, numPartitions=1).select()
+    return state.unionByName(conform(all_defaults, TRUST_STATE, now))
 
 
 def _updated(state: DataFrame, values: dict[str, Column], now: datetime) -> DataFrame:
@@ -42,9 +44,9 @@ def blocked(state: DataFrame, now: datetime) -> DataFrame:
 
 
 def ensure_trust_row(changes: Transaction) -> None:
-    state = changes.read(TRUST_STATE)
-    if state.where(is_trust_row()).isEmpty():
-        changes.replace(TRUST_STATE, seeded(state, changes.now))
+    stored = changes.read(TRUST_STATE)
+    if (state := seeded(stored, changes.now)) is not stored:
+        changes.replace(TRUST_STATE, state)
 
 
 def block_on_failure(changes: Transaction, verdicts: DataFrame) -> int:

@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load runs more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A JSON member sent twice keeps its last value instead of spoiling the whole response.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

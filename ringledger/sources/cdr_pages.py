@@ -6,13 +6,18 @@ would replace a stored day by a fraction of it, so chains are checked before any
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import payload
 from ringledger.functions.numbers import total
 from ringledger.functions.payload import as_int, as_text, as_wall_time, member
+from ringledger.operators.days import Days, falls_on
 from ringledger.operators.joins import join_summary
+from ringledger.runtime import materialize
 from ringledger.sources.fields import Field, with_computed, with_fields, with_root
 
 FETCH = ("account_id", "target_date")
@@ -41,53 +46,73 @@ def with_records(pages: DataFrame) -> DataFrame:
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
-    """Each delivery without its body: its ``n_records``, and the ``status`` it gives a chain."""
-    more = F.to_json(member(F.col("root"), "more")) == "true"
-    status = F.when(F.isnull("records"), BAD_PAGE).when(more, CONTINUES).otherwise(COMPLETE)
+    """Each delivery without its body: whether ``more`` follow, and ``n_records``, null if bad."""
+    more = F.to_json(member(F.col("root"), "more")).eqNullSafe("true")
     return with_records(pages).select(
         *FETCH,
         "page_no",
         "response_id",
-        status.alias("status"),
+        more.alias("more"),
         F.array_size("records").cast("bigint").alias("n_records"),
     )
 
 
-def page_chains(summaries: DataFrame) -> DataFrame:
-    """The pages of each fetch from 1 to the one where it stops, latest response only.
+def page_states(summaries: DataFrame) -> DataFrame:
+    """One row per page that was sent or should have been, with its latest response's ``status``.
 
-    Rather than walk a chain in order, every page vouches for page 1 and for its successor with
-    a placeholder that loses to any real response. The chain then stops at its lowest page that
-    doesn't continue, which two aggregations find for a fetch of any length.
+    Rather than walk a chain in order, every page adds a placeholder for page 1 and for the
+    successor that it announces. A placeholder loses to any real response, so those that remain
+    are missing pages. Aggregations can then judge a fetch of any length.
     """
-    number = F.col("page_no").cast("bigint")
-    real = F.struct("response_id", "status", "n_records")
-
-    def slot(page_no: Column, page: Column) -> Column:
-        return F.struct(page_no.alias("page_no"), page.alias("page"))
-
-    slots = F.array(slot(number, real), slot(F.lit(1), F.lit(None)), slot(number + 1, F.lit(None)))
-    pages = (
-        summaries.select(*FETCH, F.inline(slots))
-        .where(F.col("page_no") >= 1)
-        .groupBy(*FETCH, "page_no")
-        .agg(F.max("page").alias("page"))
-        .select(*FETCH, "page_no", "page.*")
-        .fillna({"status": MISSING_PAGE})
+    own = F.col("page_no").cast("bigint")
+    slots = F.array(own, F.when(own != 1, 1), F.when(F.col("more"), own + 1))
+    sent_as = F.when(F.col("slot") == own, F.col("response_id"))
+    status = (
+        F.when(F.isnull("response_id"), MISSING_PAGE)
+        .when(F.isnull("n_records"), BAD_PAGE)
+        .when(F.col("more"), CONTINUES)
+        .otherwise(COMPLETE)
+    )
+    return (
+        summaries.withColumn("slot", F.explode(slots))
+        .where(F.col("slot") >= 1)
+        .groupBy(*FETCH, "slot")
+        .agg(
+            F.max(sent_as).alias("response_id"),
+            *[F.max_by(name, sent_as).alias(name) for name in ("more", "n_records")],
+        )
+        .withColumn("status", status)
+        .withColumnRenamed("slot", "page_no")
     )
-    stop_page = F.min(F.when(F.col("status") != CONTINUES, F.col("page_no")))
-    stops = pages.groupBy(*FETCH).agg(stop_page.alias("stop_page"))
-    return join_summary(pages, stops, FETCH).where("page_no <= stop_page").drop("stop_page")
 
 
-def fetch_status(chains: DataFrame) -> DataFrame:
+def check_pages(
+    pages: DataFrame, stage: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The ``page_states`` of landed pages, staged so that later steps don't parse them again."""
+    return stage(page_states(page_summaries(pages)))
+
+
+def chain_stops(states: DataFrame) -> DataFrame:
+    """Each fetch's lowest page that doesn't continue, ``stop_page``, and its ``outcome``."""
+    stop = F.when(F.col("status") != CONTINUES, F.col("page_no"))
+    return states.groupBy(*FETCH).agg(
+        F.min(stop).alias("stop_page"), F.min_by("status", stop).alias("outcome")
+    )
+
+
+def _chains(states: DataFrame) -> DataFrame:
+    return join_summary(states, chain_stops(states), FETCH).where("page_no <= stop_page")
+
+
+def fetch_status(states: DataFrame) -> DataFrame:
     """One row per fetch: its ``status``, its ``stop_page`` and, if complete, its ``n_records``."""
-    fetches = chains.groupBy(*FETCH).agg(
-        F.max_by("status", "page_no").alias("status"),
-        F.max("page_no").cast("int").alias("stop_page"),
-        F.sum("n_records").alias("n_records"),
+    outcome = F.col("outcome")
+    return (
+        _chains(states)
+        .groupBy(*FETCH, outcome.alias("status"), F.col("stop_page").cast("int").alias("stop_page"))
+        .agg(F.sum(F.when(outcome == COMPLETE, F.col("n_records"))).alias("n_records"))
     )
-    return fetches.withColumn("n_records", F.when(F.col("status") == COMPLETE, F.col("n_records")))
 
 
 def date_progress(fetches: DataFrame) -> DataFrame:
@@ -103,26 +128,25 @@ def date_progress(fetches: DataFrame) -> DataFrame:
     )
 
 
-def unbroken(chains: DataFrame, *unit: str) -> DataFrame:
-    """The pages of each ``unit`` (a fetch, or a whole date) in which no chain is broken."""
-    broken = chains.where(F.col("status").isin(MISSING_PAGE, BAD_PAGE)).select(*unit)
-    return chains.join(broken, list(unit), "left_anti")
-
-
-def complete_pages(pages: DataFrame, *unit: str) -> DataFrame:
-    """The pages that count, from each ``unit`` whose chains are all complete."""
-    return unbroken(page_chains(page_summaries(pages)), *unit)
+def readiness(states: DataFrame) -> tuple[set[date], set[date]]:
+    """The dates whose fetches are all complete, and the dates that a broken fetch holds back."""
+    dates = chain_stops(states).groupBy("target_date").agg(F.bool_and(F.col("outcome") == COMPLETE))
+    is_ready = dict(dates.collect())
+    ready = {day for day in is_ready if is_ready[day]}
+    return ready, is_ready.keys() - ready
 
 
-def page_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each ``record`` of the responses listed in ``chosen``, with its origin. Copies count once."""
-    bodies = pages.dropDuplicates(["response_id"]).join(chosen, "response_id", "left_semi")
+def page_records(pages: DataFrame, states: DataFrame, days: Days | None = None) -> DataFrame:
+    """Each ``record`` of the complete fetches, of all dates or only ``days``, with its origin."""
+    counted = _chains(states).where(F.col("outcome") == COMPLETE)
+    wanted = pages if days is None else pages.where(falls_on("target_date", days))
+    bodies = wanted.dropDuplicates(["response_id"]).join(counted, "response_id", "left_semi")
     return with_records(bodies).select(
         *FETCH, "page_no", "response_id", F.posexplode("records").alias("pos", "record")
     )
 
 
-def call_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+def call_records(pages: DataFrame, states: DataFrame, days: Days | None = None) -> DataFrame:
     """``page_records`` with typed ``CALL_COLUMNS``, or a ``problem`` if they can't be stored."""
     record = F.col("record")
     dialled = member(record, "to")
@@ -142,8 +166,9 @@ def call_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
         .when(payload.is_missing(member(record, "id")), "no_id")
         .when(F.col("bad_value"), "bad_value")
     )
+    typed = with_fields(page_records(pages, states, days), fields)
     return (
-        with_computed(with_fields(page_records(pages, chosen), fields), {"problem": problem})
+        with_computed(typed, {"problem": problem})
         .withColumns({name: F.when(F.isnull("problem"), F.col(name)) for name in CALL_COLUMNS})
         .drop("bad_value")
     )
@@ -151,4 +176,4 @@ def call_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def complete_records(pages: DataFrame) -> DataFrame:
     """The records of every complete fetch, whatever became of other fetches of its date."""
-    return call_records(pages, complete_pages(pages, *FETCH))
+    return call_records(pages, check_pages(pages))

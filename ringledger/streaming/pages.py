@@ -25,7 +25,7 @@ from ringledger.warehouse import Snapshot, Transaction, WriteConflict
 
 TRACKED_PAGES = Table(
     "tracked_pages",
-    "account_id bigint, target_date date, page_no int, response_id bigint, status string, "
+    "account_id bigint, target_date date, page_no int, response_id bigint, more boolean, "
     "n_records bigint",
     dated_by="target_date",
 )
@@ -55,8 +55,8 @@ def start_fetch_progress(inbox: Inbox) -> StreamingQuery:
     """Keep ``fetch_status`` current. Only a few numbers per page are kept, not its body."""
 
     def apply(changes: Transaction, pages: DataFrame) -> None:
-        days, chains = _extend_chains(changes, TRACKED_PAGES, pages)
-        changes.replace(FETCH_STATUS, cdr_pages.fetch_status(chains), days)
+        days, states = _note_pages(changes, TRACKED_PAGES, pages)
+        changes.replace(FETCH_STATUS, cdr_pages.fetch_status(states), days)
 
     return inbox.start("fetch_progress", inbox.arrivals(CDR_PAGES), apply)
 
@@ -74,8 +74,8 @@ def start_call_load(inbox: Inbox) -> StreamingQuery:
     return inbox.start("call_load", inbox.arrivals(CDR_PAGES), apply)
 
 
-def _extend_chains(changes: Transaction, table: Table, pages: DataFrame) -> tuple[Days, DataFrame]:
-    """Note new pages in a table of summaries; return their dates and those dates' chains."""
+def _note_pages(changes: Transaction, table: Table, pages: DataFrame) -> tuple[Days, DataFrame]:
+    """Note new pages in a table of summaries; return their dates and those dates' states."""
     days = changes.merge(
         table,
         changes.stage(cdr_pages.page_summaries(pages)),
@@ -83,17 +83,17 @@ def _extend_chains(changes: Transaction, table: Table, pages: DataFrame) -> tupl
             stored.unionByName(new), [*cdr_pages.FETCH, "page_no"], ["response_id"]
         ),
     )
-    return days, cdr_pages.page_chains(changes.read(table, days))
+    return days, cdr_pages.page_states(changes.read(table, days))
 
 
 def _load_pages(changes: Transaction, baseline: Snapshot, pages: DataFrame) -> None:
-    (days, chains), _ = run_together(
+    (days, states), _ = run_together(
         changes.spark,
-        lambda: _extend_chains(changes, HELD_PAGES, pages),
+        lambda: _note_pages(changes, HELD_PAGES, pages),
         lambda: changes.append(HELD_BODIES, pages),
     )
-    complete = cdr_pages.unbroken(chains, "target_date")
-    parsed = cdr_pages.call_records(changes.read(HELD_BODIES, days), complete)
+    ready, _ = cdr_pages.readiness(states)
+    parsed = cdr_pages.call_records(changes.read(HELD_BODIES, ready), states)
     records = changes.stage(with_evidence(parsed))
 
     def store() -> None:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringledger.functions.numbers import or_zero
-from ringledger.functions.times import epoch_micros
+from ringledger.operators.merge import time_literal
 from ringledger.runtime import run_together, scratch_folder
 from ringledger.schemas import Table
 from ringledger.streaming.batches import Inbox
@@ -23,11 +23,12 @@ Job = Callable[[Inbox], StreamingQuery]
 
 def arrival_waves(rows: DataFrame, arrived_at: str, n_waves: int = N_WAVES) -> list[DataFrame]:
     """Cut all rows, unchanged, into waves of similar size in the order they first arrived."""
-    time = or_zero(epoch_micros(arrived_at))
     shares = [n / n_waves for n in range(1, n_waves + 1)]
-    cuts = rows.select(F.percentile_approx(time, shares, 100)).first()[0] or []
-    wave = sum(((time > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    return [rows.where(wave == n) for n in range(n_waves)]
+    quantiles = rows.select(F.percentile_approx(arrived_at, shares, 100)).first()[0]
+    time = F.col(arrived_at)
+    cuts = [time_literal(cut) for cut in (quantiles or [datetime.max] * n_waves)[:-1]]
+    is_past = [F.lit(True), *[time.isNotNull() & (time > cut) for cut in cuts], F.lit(False)]
+    return [rows.where(is_past[n] & ~is_past[n + 1]) for n in range(n_waves)]
 
 
 def run_to_end(inbox: Inbox, *jobs: Job) -> None:

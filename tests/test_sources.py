@@ -36,8 +36,8 @@ def test_a_chain_stops_at_its_first_page_that_does_not_continue(spark):
         for account, (sent, _) in enumerate(CHAINS)
         for n, (page_no, body) in enumerate(sent)
     ]
-    summaries = cdr_pages.page_summaries(frame(spark, schemas.CDR_PAGES, pages + pages))
-    fetches = cdr_pages.fetch_status(cdr_pages.page_chains(summaries))
+    states = cdr_pages.check_pages(frame(spark, schemas.CDR_PAGES, pages + pages))
+    fetches = cdr_pages.fetch_status(states)
     assert rows(fetches, "account_id", "status", "stop_page", "n_records") == [
         (account, *outcome) for account, (_, outcome) in enumerate(CHAINS)
     ]
