@@ -18,6 +18,7 @@ from ringledger.plans.setup import set_up, update_settings
 from ringledger.plans.validation import validate
 from ringledger.reports import QUERIES
 from ringledger.runtime import build_session
+from ringledger.sources import landed
 from ringledger.streaming import boards, collector, pages, reports, sessions
 from ringledger.streaming.batches import Inbox
 from ringledger.warehouse import Warehouse
@@ -49,6 +50,13 @@ def _settings(warehouse: Warehouse, args: Namespace) -> None:
     update_settings(warehouse, Warehouse(warehouse.spark, args.source).snapshot())
 
 
+def _import_responses(warehouse: Warehouse, args: Namespace) -> None:
+    """Take in responses that were landed as Parquet tables elsewhere."""
+    source = Warehouse(warehouse.spark, args.source).snapshot()
+    with warehouse.transaction("import responses") as changes:
+        landed.store_responses(changes, landed.all_responses(source))
+
+
 def _bootstrap_queues(warehouse: Warehouse, args: Namespace) -> None:
     """Label the landed queue lists and merge them into the queue directory."""
     with warehouse.transaction("load queues") as changes:
@@ -120,7 +128,9 @@ def _print_outcomes(outcomes: DataFrame) -> int:
     dates = outcomes.collect()
     for row in dates:
         print(*filter(None, (row.call_date, row.outcome, row.drift_status, row.evidence)))
-    return FETCH_FAILED if any(row.outcome != "loaded" for row in dates) else 0
+    if not dates:
+        print("no call pages have landed")
+    return 0 if {row.outcome for row in dates} == {"loaded"} else FETCH_FAILED
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--source", help=f"take over the rows of {exports}")
     add("--database", help="the catalog database to create and keep current")
     command("settings", _settings)("--source", required=True, help=exports)
+    command("import-responses", _import_responses)("--source", required=True, help=exports)
     command("bootstrap-queues", _bootstrap_queues)
     command("daily", _daily)("date", nargs="?", **a_date)
     add = command("backfill", _backfill)

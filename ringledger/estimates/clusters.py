@@ -38,7 +38,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     n_centres, n_shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
     if n_shapes < 2:
         return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    grouped = _k_means(profiles, n_centres, n_clusters)
+    grouped = _k_means(profiles, n_centres, min(n_clusters, n_shapes))
     means = grouped.groupBy("group").agg(
         F.min("centre_id").alias("lowest"),
         F.array(*[F.avg(F.col("profile")[h]) for h in HOURS]).alias("mean"),
@@ -62,7 +62,11 @@ def _k_means(profiles: DataFrame, n_centres: int, n_clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     training = points.repartition(1 + n_centres // CENTRES_PER_TASK, "centre_id")
     training = training.sortWithinPartitions("centre_id")
-    starts = [KMeans(k=n_clusters, seed=seed, predictionCol="group") for seed in range(N_STARTS)]
+    # MLlib fails if its seeding finds fewer than k distinct points, so it gets a step for each.
+    starts = [
+        KMeans(k=n_clusters, initSteps=n_clusters, seed=seed, predictionCol="group")
+        for seed in range(N_STARTS)
+    ]
     models = run_together(profiles.sparkSession, *[partial(s.fit, training) for s in starts])
     best = min(models, key=lambda model: round(model.summary.trainingCost / n_centres, 12))
     return best.transform(points).drop("features")

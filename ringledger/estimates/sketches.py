@@ -13,7 +13,7 @@ from ringledger.plans.refresh import DailySummary
 from ringledger.schemas import RAW_CDRS, TRACKED_NUMBERS, Table
 from ringledger.sources.facts import BY_CENTRE_DAY
 
-# HyperLogLog with 2**13 registers: at most about 4 kB per sketch, for a standard error near 1%.
+# HyperLogLog with 2**13 registers: at most about 8 kB per sketch, for a standard error near 1%.
 HLL_LOG_REGISTERS = 13
 
 # Quantiles are within one part in this many of the true rank.

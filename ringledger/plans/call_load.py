@@ -42,41 +42,46 @@ def surviving_calls(records: DataFrame, loaded: Days, now: datetime) -> DataFram
     return conform(survivors, RAW_CDRS, now)
 
 
-def with_replaced(stored: DataFrame, records: DataFrame, loaded: Days) -> DataFrame:
-    """Add ``replaced``: whether a stored call goes, with its date or because its id was resent."""
-    resent = records.select("cdr_id").distinct().withColumn("resent", F.lit(True))
+def with_replaced(stored: DataFrame, resent: DataFrame, loaded: Days) -> DataFrame:
+    """Add ``replaced``: whether a stored call goes, with its date or as its id is ``resent``."""
+    ids = resent.select("cdr_id").distinct().withColumn("resent", F.lit(True))
     replaced = falls_on("start_time", loaded) | F.col("resent").isNotNull()
-    return stored.join(resent, "cdr_id", "left").select(*stored.columns, replaced.alias("replaced"))
+    return stored.join(ids, "cdr_id", "left").select(*stored.columns, replaced.alias("replaced"))
+
+
+def kept_calls(stored: DataFrame, resent: DataFrame, loaded: Days) -> DataFrame:
+    return with_replaced(stored, resent, loaded).where(~F.col("replaced")).drop("replaced")
 
 
 def replace_call_days(
     stored: DataFrame, records: DataFrame, loaded: Days, now: datetime
 ) -> DataFrame:
     """The call table after loading accepted ``records``, whose target dates are ``loaded``."""
-    kept = with_replaced(stored, records, loaded).where(~F.col("replaced")).drop("replaced")
-    return kept.unionByName(surviving_calls(records, loaded, now))
+    return kept_calls(stored, records, loaded).unionByName(surviving_calls(records, loaded, now))
 
 
-def days_holding(calls: DataFrame, records: DataFrame) -> Days:
-    """The start dates of the ``calls`` that share an id with ``records``.
-
-    A resent id may be stored on any date, so this reads the id and start of every call.
-    """
-    resent = calls.join(records.select("cdr_id").distinct(), "cdr_id", "left_semi")
-    return days_in(resent, "start_time")
+def resent_calls(calls: DataFrame, records: DataFrame) -> DataFrame:
+    """The id and start of the ``calls`` that share an id with ``records``."""
+    ids = records.select("cdr_id").distinct()
+    return calls.select("cdr_id", "start_time").join(ids, "cdr_id", "left_semi")
 
 
 def store_calls(changes: Transaction, records: DataFrame) -> None:
-    """Write accepted records, rewriting only the dates that gain or lose a call."""
-    loaded, started, resent = run_together(
-        changes.spark,
-        lambda: days_in(records, "target_date"),
-        lambda: days_in(records, "start_time"),
-        lambda: days_holding(changes.read(RAW_CDRS), records),
-    )
-    touched = loaded | started | resent
-    stored = changes.read(RAW_CDRS, touched - loaded)
-    changes.replace(RAW_CDRS, replace_call_days(stored, records, loaded, changes.now), touched)
+    """Write accepted records, rewriting only the dates that gain or lose a call.
+
+    A resent id may be stored on any date, so two columns of all other dates are searched. Only
+    the few ids found there, not all incoming ones, are then joined to whole stored rows.
+    """
+    dates = records.select("target_date", day_of("start_time")).distinct().collect()
+    if not dates:
+        return
+    loaded, started = map(set, zip(*dates))
+    elsewhere = changes.read(RAW_CDRS).where(~falls_on("start_time", loaded))
+    resent = changes.stage(resent_calls(elsewhere, records))
+    touched = loaded | started | days_in(resent, "start_time")
+    kept = kept_calls(changes.read(RAW_CDRS, touched - loaded), resent, loaded)
+    added = surviving_calls(records, loaded, changes.now)
+    changes.replace(RAW_CDRS, kept.unionByName(added), touched)
 
 
 def load_calls(changes: Transaction, days: Days | None = None) -> None:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.days import Days
+from ringledger.operators.days import Days, days_in
+from ringledger.operators.joins import stack
 from ringledger.schemas import FEEDS, Table
-from ringledger.warehouse import Snapshot
+from ringledger.warehouse import Snapshot, Transaction
 
 # The responses of all feeds that were collected from landed files, each stored once.
 RESPONSES = Table(
@@ -29,3 +30,16 @@ def responses(tables: Snapshot, feed: str, days: Days | None = None) -> DataFram
         return delivered
     collected = tables.read(RESPONSES, days).where(F.col("feed") == feed)
     return delivered.unionByName(collected.select(*table.columns))
+
+
+def all_responses(tables: Snapshot) -> DataFrame:
+    """The responses of all four feeds in one table, with the name of their ``feed``."""
+    return stack(*[responses(tables, feed).withColumn("feed", F.lit(feed)) for feed in FEEDS])
+
+
+def store_responses(changes: Transaction, deliveries: DataFrame) -> None:
+    """Add deliveries of any feed to ``responses``, unless it holds them already."""
+    key = ["feed", "response_id"]
+    # Copies of a response ask for the same date, so only those dates can hold it already.
+    held = changes.read(RESPONSES, days_in(deliveries, RESPONSES.dated_by))
+    changes.append(RESPONSES, deliveries.dropDuplicates(key).join(held, key, "left_anti"))

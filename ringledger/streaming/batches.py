@@ -34,7 +34,10 @@ class Inbox:
         return Folder(self.warehouse.spark, f"{self.folder}/{name}").create().path
 
     def reader(self, ddl: str) -> DataStreamReader:
-        reader = self.warehouse.spark.readStream.schema(ddl).option("recursiveFileLookup", True)
+        # By default Spark passes over a file whose time stamp is a week older than the newest.
+        reader = self.warehouse.spark.readStream.schema(ddl).options(
+            recursiveFileLookup=True, maxFileAge="36500d"
+        )
         return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
     def arrivals(self, table: Table) -> DataFrame:

@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.rules import any_of
 from ringledger.functions.times import day_of
-from ringledger.operators.days import days_in
 from ringledger.operators.joins import stack
 from ringledger.schemas import FEEDS, Table
-from ringledger.sources.landed import RESPONSES
+from ringledger.sources.landed import store_responses
 from ringledger.streaming.batches import Inbox
 from ringledger.warehouse import Transaction
 
@@ -57,10 +56,8 @@ def _deliveries(inbox: Inbox, feed: str, table: Table) -> DataFrame:
 
 
 def _store(changes: Transaction, batch: DataFrame) -> None:
-    key = ["feed", "response_id"]
     lines = changes.stage(batch)
-    deliveries, rejected = lines.where(F.isnull("line")), lines.where(~F.isnull("line"))
-    # Copies of a response ask for the same date, so only those dates can hold it already.
-    held = changes.read(RESPONSES, days_in(deliveries, RESPONSES.dated_by))
-    changes.append(RESPONSES, deliveries.dropDuplicates(key).join(held, key, "left_anti"))
-    changes.append(REJECTED_LINES, rejected)
+    store_responses(changes, lines.where(F.col("line").isNull()))
+    rejected = lines.where(F.col("line").isNotNull())
+    if not rejected.isEmpty():
+        changes.append(REJECTED_LINES, rejected)

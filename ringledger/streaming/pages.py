@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringledger.operators.days import Days, days_in, falls_on
 from ringledger.operators.joins import stack
 from ringledger.operators.merge import last_per_key
-from ringledger.plans.call_load import days_holding, replace_call_days
+from ringledger.plans.call_load import replace_call_days, resent_calls
 from ringledger.plans.quarantine import accepted, quarantine, with_evidence
 from ringledger.runtime import run_together
 from ringledger.schemas import CDR_PAGES, RAW_CDRS, Table
@@ -113,7 +113,7 @@ def _rederive_calls(changes: Transaction, baseline: Snapshot, changed: DataFrame
             changes.spark,
             lambda: days_in(changed, "target_date"),
             lambda: days_in(changed, "start_time"),
-            lambda: days_holding(every_version, changed),
+            lambda: days_in(resent_calls(every_version, changed), "start_time"),
         )
     )
     on_touched_day = falls_on("start_time", touched)

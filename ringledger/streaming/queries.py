@@ -39,10 +39,7 @@ def _replayed(
 
 def collect_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The response table after all four feeds have landed as JSON files and been collected."""
-    history = Warehouse(spark, folder).snapshot()
-    deliveries = stack(
-        *[landed.responses(history, feed).withColumn("feed", F.lit(feed)) for feed in schemas.FEEDS]
-    )
+    deliveries = landed.all_responses(Warehouse(spark, folder).snapshot())
     scratch = scratch_folder(spark).path
     inbox = Inbox(f"{scratch}/landing", Warehouse(spark, f"{scratch}/warehouse"))
     for wave in arrival_waves(deliveries, "fetched_at"):

@@ -6,6 +6,7 @@ newest manifest names. The views are ordinary catalog views, so they follow the
 
 from __future__ import annotations
 
+import threading
 from importlib import resources
 
 from pyspark.sql import SparkSession
@@ -21,14 +22,18 @@ DATABASE_MARK = "database"
 # The table property that holds the version a catalog table shows.
 _VERSION_PROPERTY = "ringledger.version"
 
+_SYNCING = threading.Lock()
+
 
 def sync(spark: SparkSession, history: History) -> None:
     """Create whatever the warehouse's database lacks, and point it at the newest version."""
-    newest = history.load()
-    name = newest.marks.get(DATABASE_MARK)
-    if not name:
-        return
-    database = "`" + name.replace("`", "``") + "`"
+    with _SYNCING:
+        newest = history.load()
+        if name := newest.marks.get(DATABASE_MARK):
+            _sync_database(spark, history, newest, "`" + name.replace("`", "``") + "`")
+
+
+def _sync_database(spark: SparkSession, history: History, newest: Manifest, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(history.root.path)}")
     for table in (*STORED_TABLES, *SETTINGS_TABLES):
         _sync_table(spark, history, newest, table, f"{database}.{table.name}")

@@ -14,8 +14,8 @@ from tests.compare import rows
 DELIVERIES = {
     "cdrs": page(1, "01-01", [record("a", "01-01T09:00", caller_name="Ada")]),
     "splits": response(1, "en", "01-01", [{"volume": 1}]),
-    "queues": delivery(1, [{"id": "en", "name": "English"}], account_id=1),
 }
+QUEUE_LIST = delivery(1, [{"id": "en", "name": "English"}], account_id=1)
 
 
 def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
@@ -27,6 +27,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
         ["setup"],
         ["settings", "--source", export(tmp_path / "settings")],
         ["stream", "collector", "--landing", str(landing)],
+        ["import-responses", "--source", export(tmp_path / "lists", queue_lists=[QUEUE_LIST])],
         ["bootstrap-queues"],
         ["daily", "2024-01-01"],
         ["resume"],

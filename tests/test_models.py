@@ -114,10 +114,15 @@ def test_clusters_are_tight_numbered_in_order_and_repeatable(spark, sample):
     ]
 
 
-def test_equal_profiles_share_a_cluster(spark):
-    centres = tuples(spark, "centre_id bigint, n_calls bigint", [(1, 100), (2, 200), (3, 300)])
-    profiles = centres.withColumn("profile", F.lit([0.5, 0.5] + [0.0] * 22))
-    assert set(rows(clusters.cluster_profiles(profiles), "cluster", "distance")) == {(0, 0.0)}
+@pytest.mark.parametrize("busy_hours", [(9,), (9, 9, 9), (15, 9), (15, 9, 15, 10, 9)])
+def test_equal_profiles_share_a_cluster_however_few_shapes_there_are(spark, busy_hours):
+    centres = tuples(spark, "centre_id bigint, hour int", list(enumerate(busy_hours)))
+    profile = F.array(*[(F.col("hour") == hour).cast("double") for hour in clusters.HOURS])
+    profiles = centres.select("centre_id", F.lit(100).alias("n_calls"), profile.alias("profile"))
+    shapes = list(dict.fromkeys(busy_hours))
+    assert rows(clusters.cluster_profiles(profiles)) == [
+        (centre, 100, shapes.index(hour), 0.0) for centre, hour in enumerate(busy_hours)
+    ]
 
 
 def test_learned_labels_are_mostly_right(spark, sample):
