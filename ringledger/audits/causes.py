@@ -16,7 +16,7 @@ from ringledger.functions.rules import has_kpi_label, in_business_hours
 from ringledger.functions.times import hour_of
 from ringledger.kpis.verdicts import CLEAN, fresh_verdicts
 from ringledger.operators.days import days_in
-from ringledger.operators.joins import join_summary, look_up, stack
+from ringledger.operators.joins import join_summary, stack
 from ringledger.runtime import materialize
 from ringledger.settings import OVERFLOW_LABEL
 from ringledger.sources.facts import BY_CENTRE_DAY, Facts
@@ -55,7 +55,7 @@ def _queue_days(facts: Facts) -> DataFrame:
     )
     # An empty statistics response is stored as zeros, so only a positive count is evidence.
     stats = facts.one_day_stats.where("calls_offered > 0").select(*queue_day, "calls_offered")
-    days = look_up(volumes.join(stats, queue_day, "full"), facts.tracked_queues, "queue_id", "left")
+    days = volumes.join(stats, queue_day, "full").join(facts.tracked_queues, "queue_id", "left")
     volume, counted = or_zero("volume"), or_zero("counted")
     real_calls = F.coalesce("calls_offered", volume)
     mismatch = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.numbers import or_zero, percent
 from ringledger.functions.rules import has_kpi_label, in_business_hours, is_answered
 from ringledger.functions.times import SECOND, micros_between
-from ringledger.sources.facts import BY_CENTRE_DAY, with_centre
+from ringledger.sources.facts import BY_CENTRE_DAY
 
 
 def explained_gaps(calls: DataFrame, splits: DataFrame, tracked_queues: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def explained_gaps(calls: DataFrame, splits: DataFrame, tracked_queues: DataFram
         F.bool_or(F.col("volume").isNotNull()).alias("has_reported"),
     )
     reported = (
-        with_centre(queue_days, tracked_queues)
+        queue_days.join(tracked_queues, "queue_id")
         .groupBy(*BY_CENTRE_DAY)
         .agg(F.sum("offered").alias("offered"), F.count_if("has_reported").alias("n_reports"))
     )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import percent
-from ringledger.functions.rules import names_that_hold
+from ringledger.functions.rules import is_abandoned, names_that_hold
 from ringledger.functions.times import day_of
 from ringledger.operators.joins import stack
 from ringledger.plans.call_load import pending_records, surviving_calls, with_replaced
 from ringledger.runtime import wall_clock
 from ringledger.sources.cdr_pages import CALL_COLUMNS
-from ringledger.sources.facts import BY_CENTRE_DAY, centre_calls
+from ringledger.sources.facts import BY_CENTRE_DAY
 
 
 def pending_load(raw_cdrs: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,18 +52,21 @@ def restated_counts(raw_cdrs: DataFrame, pages: DataFrame, tracked_numbers: Data
         incoming.withColumns({"old": F.lit(False), "new": F.lit(True)}),
     )
     last_reported = raw_cdrs.select(day_of(F.max("start_time"))).scalar()
-    old, new, abandoned = F.col("old"), F.col("new"), F.col("is_abandoned")
+    old, new = F.col("old"), F.col("new")
+    counts = {
+        "old_incoming": old,
+        "new_incoming": new,
+        "old_abandoned": old & is_abandoned(),
+        "new_abandoned": new & is_abandoned(),
+    }
     growth = F.col("new_incoming") - F.col("old_incoming")
     return (
-        centre_calls(sides, tracked_numbers)
+        sides.groupBy("to_id", day_of("start_time").alias("call_date"))
+        .agg(*[F.count_if(counted).alias(name) for name, counted in counts.items()])
         .where(F.col("call_date") <= last_reported)
+        .join(tracked_numbers, "to_id")
         .groupBy(*BY_CENTRE_DAY)
-        .agg(
-            F.count_if(old).alias("old_incoming"),
-            F.count_if(new).alias("new_incoming"),
-            F.count_if(old & abandoned).alias("old_abandoned"),
-            F.count_if(new & abandoned).alias("new_abandoned"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in counts])
         .where((growth != 0) | (F.col("new_abandoned") != F.col("old_abandoned")))
         .withColumn("change_pct", percent(growth, "old_incoming"))
     )

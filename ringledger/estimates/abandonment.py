@@ -45,14 +45,18 @@ def score(training: DataFrame, calls: DataFrame) -> DataFrame:
     by_hour = cells.where(F.col("hour").isNotNull())
     overall = F.lit(by_hour.select((total("n_lost") + 1) / (total("n_calls") + 2)).first()[0])
     rate = (F.col("n_lost") + overall * PRIOR_CALLS) / (F.col("n_calls") + PRIOR_CALLS)
-    scored, log_odds = _with_factors(calls), _log_odds(overall)
-    for name in FACTORS:
-        effect = (_log_odds(rate) - _log_odds(overall)).alias(f"{name}_effect")
-        effects = cells.where(F.col(name).isNotNull()).select(name, effect)
-        if name != "centre_id":  # There are only so many hours and weekdays.
-            effects = F.broadcast(effects)
-        scored = look_up(scored, effects, name, "left")
-        log_odds += or_zero(f"{name}_effect")
+    effect = _log_odds(rate) - _log_odds(overall)
+
+    def effects(name: str) -> DataFrame:
+        return cells.where(F.col(name).isNotNull()).select(name, effect.alias(f"{name}_effect"))
+
+    # There may be any number of centres, but only so many hours and weekdays.
+    scored = (
+        look_up(_with_factors(calls), effects("centre_id"), "centre_id", "left")
+        .join(F.broadcast(effects("hour")), "hour", "left")
+        .join(F.broadcast(effects("weekday")), "weekday", "left")
+    )
+    log_odds = _log_odds(overall) + sum(or_zero(f"{name}_effect") for name in FACTORS)
     bounded = F.least(F.greatest(log_odds, F.lit(-20.0)), F.lit(20.0))
     return scored.select(*calls.columns, (1 / (1 + F.exp(-bounded))).alias("probability"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.rules import is_answered, is_known_caller
 from ringledger.functions.times import hour_of, month_start
 from ringledger.plans.refresh import DailySummary
-from ringledger.schemas import RAW_CDRS, TRACKED_NUMBERS, Table
+from ringledger.schemas import RAW_CDRS, TRACKED_NUMBERS, DerivedTable
 from ringledger.sources.facts import BY_CENTRE_DAY
 
 # HyperLogLog with 2**13 registers: at most about 8 kB per sketch, for a standard error near 1%.
@@ -36,7 +36,7 @@ def caller_sketches(calls: DataFrame, *by: Column | str) -> DataFrame:
 
 
 DAILY_CALLERS = DailySummary(
-    Table(
+    DerivedTable(
         "daily_callers",
         "centre_id bigint, call_date date, n_calls bigint, sketch binary",
         dated_by="call_date",

@@ -7,6 +7,8 @@ shifts it near a daylight-saving change. Nothing here depends on the zone or the
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,16 @@ DAY = 24 * HOUR
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column. Unlike ``F.lit``, it takes placeholders such as the year 1."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def time_literal(time: datetime) -> Column:
+    """A wall-clock time as a column. ``F.lit`` would pass it through a time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 

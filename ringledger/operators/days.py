@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.times import day_of, each_day
+from ringledger.functions.times import date_literal, day_of, each_day
 
 # ``None`` stands for the rows that have no date.
 Days = Collection[date | None]
@@ -36,17 +36,17 @@ def falls_on(time: Column | str, days: Days) -> Column:
     The bounds repeat what the list says, in a form that Parquet statistics can answer.
     """
     day = day_of(time)
-    dates = sorted(d for d in days if d is not None)
+    dates = [date_literal(listed) for listed in sorted(set(days) - {None})]
     undated = day.isNull() if None in days else F.lit(False)
     if not dates:
         return undated
-    return undated | (day.isNotNull() & (day >= dates[0]) & (day <= dates[-1]) & day.isin(dates))
+    return undated | (day.isNotNull() & day.between(dates[0], dates[-1]) & day.isin(dates))
 
 
 def day_span(rows: DataFrame, time: Column | str) -> tuple[Column, Column]:
     """The first and last date of a column as literals, null if it has no value."""
     first, last = rows.agg(day_of(F.min(time)), day_of(F.max(time))).first()
-    return day_of(F.lit(first)), day_of(F.lit(last))
+    return date_literal(first), date_literal(last)
 
 
 def calendar(rows: DataFrame, time: Column | str, name: str) -> DataFrame:
@@ -55,10 +55,13 @@ def calendar(rows: DataFrame, time: Column | str, name: str) -> DataFrame:
     return span.select(each_day("first", "last").alias(name))
 
 
+def day_array(days: Collection[date]) -> Column:
+    return F.array(*map(date_literal, sorted(days))).cast("array<date>")
+
+
 def day_rows(spark: SparkSession, days: Collection[date], name: str) -> DataFrame:
     """The given dates as the column ``name``."""
-    listed = F.lit(sorted(days)).cast("array<date>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(name))
+    return spark.range(1, numPartitions=1).select(F.explode(day_array(days)).alias(name))
 
 
 def date_runs(days: DataFrame, key: Sequence[str], day: str, *measures: Column) -> DataFrame:

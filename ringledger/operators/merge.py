@@ -9,14 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.rules import any_of, names_that_hold
+from ringledger.functions.times import time_literal
 from ringledger.schemas import Table
 
 
-def time_literal(time: datetime) -> Column:
-    """A wall-clock time as a column, without passing through a time zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.types.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ringledger.kpis.daily import centre_kpis
 from ringledger.operators.days import Days
-from ringledger.schemas import FACT_TABLES, SETTINGS_TABLES, Table
+from ringledger.schemas import FACT_TABLES, SETTINGS_TABLES, DerivedTable, Table
 from ringledger.sources.facts import Facts
 from ringledger.warehouse import Snapshot, Warehouse
 
@@ -43,7 +43,7 @@ class DailySummary:
 
 # Each centre's daily KPIs, so that dashboards don't scan the calls.
 CENTRE_KPIS = DailySummary(
-    Table(
+    DerivedTable(
         "centre_kpis",
         "centre_id bigint, call_date date, kpi1_total_incoming bigint, kpi2_dropped_cdr bigint, "
         "kpi2_dropped_queue bigint, kpi3_english bigint, kpi4_french bigint, kpi5_ai bigint, "

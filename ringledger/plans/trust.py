@@ -8,10 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.times import week_start
+from ringledger.functions.times import time_literal, week_start
 from ringledger.kpis.verdicts import is_signed
 from ringledger.operators.days import days_in, falls_on
-from ringledger.operators.merge import conform, time_literal, update_where
+from ringledger.operators.merge import conform, update_where
 from ringledger.schemas import TRUST_STATE, VALIDATION_DAYS
 from ringledger.settings import TRUST_ROW_ID
 from ringledger.warehouse import Transaction

@@ -13,7 +13,7 @@ class Table:
     Attributes:
         name: Its name in the warehouse and the catalog.
         ddl: Its columns, as comma-separated ``name type`` pairs.
-        key: Its primary key, checked on every write. Derived tables have none to check.
+        key: Its primary key, if it has one that every write must be checked for.
         dated_by: The column whose date partitions it, if it is partitioned.
         required: Columns besides the key that may not be null.
         defaults: Values for columns that a writer leaves out.
@@ -37,6 +37,10 @@ class Table:
         return list(self.types)
 
 
+class DerivedTable(Table):
+    """A table that one incremental job builds up. A branch starts it afresh, along with the job."""
+
+
 QUEUE_CONFIG = Table(
     "queue_config",
     "queue_id string, queue_label string, description string, discovered_at timestamp_ntz",

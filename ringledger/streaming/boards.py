@@ -11,13 +11,19 @@ from ringledger.functions.rules import is_answered
 from ringledger.functions.times import hour_start
 from ringledger.kpis.verdicts import incoming_calls, offered_calls, reconcile
 from ringledger.operators.joins import stack
-from ringledger.schemas import RAW_CDRS, RAW_QUEUE_SPLITS, TRACKED_NUMBERS, TRACKED_QUEUES, Table
+from ringledger.schemas import (
+    RAW_CDRS,
+    RAW_QUEUE_SPLITS,
+    TRACKED_NUMBERS,
+    TRACKED_QUEUES,
+    DerivedTable,
+)
 from ringledger.sources.facts import BY_CENTRE_DAY, centre_calls, day_splits, with_centre
 from ringledger.streaming.batches import Inbox, add_counts
 from ringledger.warehouse import Snapshot, Transaction
 
 # The sum and count behind the mean duration are stored too, as a mean can't be added to.
-HOURLY_KPIS = Table(
+HOURLY_KPIS = DerivedTable(
     "hourly_kpis",
     "centre_id bigint, hour_start timestamp_ntz, incoming bigint, abandoned bigint, "
     "answered bigint, pct_dropped double, avg_duration_min double, talk_seconds bigint, "
@@ -28,9 +34,11 @@ _WINDOW = (
     "centre_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, incoming bigint, "
     "abandoned bigint"
 )
-SLIDING_HOURS = Table("sliding_hours", _WINDOW, dated_by="window_start")
-ABANDON_ALERTS = Table("abandon_alerts", f"{_WINDOW}, pct_dropped double", dated_by="window_start")
-CENTRE_LEDGER = Table(
+SLIDING_HOURS = DerivedTable("sliding_hours", _WINDOW, dated_by="window_start")
+ABANDON_ALERTS = DerivedTable(
+    "abandon_alerts", f"{_WINDOW}, pct_dropped double", dated_by="window_start"
+)
+CENTRE_LEDGER = DerivedTable(
     "centre_ledger",
     "centre_id bigint, call_date date, incoming bigint, offered bigint, drift_pct double, "
     "drift_status string, blocks_trust boolean",

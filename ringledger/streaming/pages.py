@@ -15,21 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 from ringledger.operators.days import Days, days_in, falls_on
 from ringledger.operators.joins import stack
 from ringledger.operators.merge import last_per_key
-from ringledger.plans.call_load import replace_call_days, resent_calls
+from ringledger.plans.call_load import RECORD_ORDER, replace_call_days, resent_calls
 from ringledger.plans.quarantine import accepted, quarantine, with_evidence
 from ringledger.runtime import run_together
-from ringledger.schemas import CDR_PAGES, RAW_CDRS, Table
+from ringledger.schemas import CDR_PAGES, RAW_CDRS, DerivedTable, Table
 from ringledger.sources import cdr_pages
 from ringledger.streaming.batches import Inbox
 from ringledger.warehouse import Snapshot, Transaction, WriteConflict
 
-TRACKED_PAGES = Table(
+TRACKED_PAGES = DerivedTable(
     "tracked_pages",
     "account_id bigint, target_date date, page_no int, response_id bigint, more boolean, "
     "n_records bigint",
     dated_by="target_date",
 )
-FETCH_STATUS = Table(
+FETCH_STATUS = DerivedTable(
     "fetch_status",
     "account_id bigint, target_date date, status string, stop_page int, n_records bigint",
     dated_by="target_date",
@@ -38,7 +38,7 @@ FETCH_STATUS = Table(
 # What the loading stream remembers: page bodies, their summaries and complete dates' records.
 HELD_BODIES = replace(CDR_PAGES, name="held_bodies")
 HELD_PAGES = replace(TRACKED_PAGES, name="held_pages")
-HELD_RECORDS = Table(
+HELD_RECORDS = DerivedTable(
     "held_records",
     "target_date date, account_id bigint, page_no int, pos int, cdr_id string, to_id string, "
     "start_time timestamp_ntz, answer_time timestamp_ntz, end_time timestamp_ntz, duration int, "
@@ -87,12 +87,15 @@ def _note_pages(changes: Transaction, table: Table, pages: DataFrame) -> tuple[D
 
 
 def _load_pages(changes: Transaction, baseline: Snapshot, pages: DataFrame) -> None:
-    (days, states), _ = run_together(
+    (_, states), _ = run_together(
         changes.spark,
         lambda: _note_pages(changes, HELD_PAGES, pages),
         lambda: changes.append(HELD_BODIES, pages),
     )
-    ready, _ = cdr_pages.readiness(states)
+    ready, held_back = cdr_pages.readiness(states)
+    days = ready | (held_back & changes.written_days(HELD_RECORDS))
+    if not days:
+        return
     parsed = cdr_pages.call_records(changes.read(HELD_BODIES, ready), states)
     records = changes.stage(with_evidence(parsed))
 
@@ -117,6 +120,9 @@ def _rederive_calls(changes: Transaction, baseline: Snapshot, changed: DataFrame
         )
     )
     on_touched_day = falls_on("start_time", touched)
+    # A record of another date matters only as a rival for its id, so the rest of it isn't read.
+    rivals = held.where(~on_touched_day).select("cdr_id", "start_time", *RECORD_ORDER)
     stored = baseline.read(RAW_CDRS, touched - loaded)
-    calls = replace_call_days(stored, held, loaded, changes.now)
+    records = stack(held.where(on_touched_day), rivals)
+    calls = replace_call_days(stored, records, loaded, changes.now)
     changes.replace(RAW_CDRS, calls.where(on_touched_day), touched)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringledger.operators.merge import time_literal
+from ringledger.functions.times import time_literal
 from ringledger.runtime import run_together, scratch_folder
 from ringledger.schemas import Table
 from ringledger.streaming.batches import Inbox

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringledger.plans.quarantine import accepted, quarantine
 from ringledger.plans.queue_load import QueueLoad
 from ringledger.runtime import run_together
-from ringledger.schemas import FEEDS, Table
+from ringledger.schemas import FEEDS, DerivedTable, Table
 from ringledger.streaming.batches import Inbox
 from ringledger.warehouse import Transaction
 
@@ -17,7 +17,7 @@ def provenance_table(load: QueueLoad) -> Table:
     """The table that says which response each stored row of a streamed feed came from."""
     types = {**load.table.types, **FEEDS[load.feed].types, "pos": "int"}
     ddl = ", ".join(f"{name} {types[name]}" for name in (*load.replaces, *load.order))
-    return Table(f"{load.feed}_provenance", ddl, dated_by=load.table.dated_by)
+    return DerivedTable(f"{load.feed}_provenance", ddl, dated_by=load.table.dated_by)
 
 
 def start_queue_load(inbox: Inbox, load: QueueLoad) -> StreamingQuery:

@@ -10,16 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.rules import is_answered, is_known_caller
 from ringledger.functions.times import MINUTE, day_of
-from ringledger.operators.days import Days, days_in
+from ringledger.operators.days import Days, day_array, days_in
 from ringledger.operators.intervals import merge_intervals
-from ringledger.schemas import Table
+from ringledger.schemas import DerivedTable
 from ringledger.streaming.batches import Inbox
 from ringledger.streaming.boards import arriving_calls, tracked_calls
 from ringledger.traffic.callers import CALLER
 from ringledger.warehouse import Snapshot, Transaction
 
 # Single calls are stored too, since a late call may turn them into a redial.
-CALLER_SESSIONS = Table(
+CALLER_SESSIONS = DerivedTable(
     "caller_sessions",
     "centre_id bigint, caller_name string, first_start timestamp_ntz, last_start timestamp_ntz, "
     "n_calls bigint, n_answered bigint, n_abandoned bigint",
@@ -72,5 +72,5 @@ def _days_within_reach(tables: Snapshot, arrived: Days) -> Days:
     earliest, gap = min(arrived), timedelta(microseconds=SESSION_GAP)
     recent = {day for day in tables.written_days(CALLER_SESSIONS) if (earliest - day).days <= 1}
     reach = day_of(F.col("first_start") - gap), day_of(F.col("last_start") + gap)
-    is_reached = F.exists(F.lit(sorted(arrived)), lambda day: day.between(*reach))
+    is_reached = F.exists(day_array(arrived), lambda day: day.between(*reach))
     return days_in(tables.read(CALLER_SESSIONS, recent).where(is_reached), "last_start")

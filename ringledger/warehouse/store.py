@@ -28,7 +28,7 @@ from ringledger.functions.times import day_of
 from ringledger.operators.days import Days, days_in, falls_on
 from ringledger.operators.merge import conform, key_violations, no_rows
 from ringledger.runtime import materialize, scratch_folder, wall_clock
-from ringledger.schemas import Table
+from ringledger.schemas import DerivedTable, Table
 from ringledger.warehouse import catalog
 from ringledger.warehouse.manifest import (
     PARTITION_COLUMN,
@@ -55,7 +55,7 @@ class Snapshot:
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table's rows. With ``days``, only the partitions of those dates are opened.
 
-        Derived tables start out empty, but a table with a primary key must have been set up.
+        A table with a primary key must have been set up. Any other starts out empty.
         """
         if table.key and not self.holds(table):
             raise LookupError(f"{self.root.path} has no table {table.name}; set it up first")
@@ -74,6 +74,7 @@ class Snapshot:
         return inherited.unionByName(self._scan(table, own))
 
     def holds(self, table: Table) -> bool:
+        """Whether the table exists here, written or inherited."""
         return table.name in self.manifest.parts or self._inherits(table)
 
     def owns(self, table: Table) -> bool:
@@ -81,6 +82,7 @@ class Snapshot:
         return WHOLE in self.manifest.parts.get(table.name, {})
 
     def mark(self, name: str, default=None):
+        """A value that a job saved together with its data, to know how far it has come."""
         return self.manifest.marks.get(name, default)
 
     def written_days(self, table: Table) -> set[date | None]:
@@ -113,7 +115,7 @@ class Snapshot:
 
     def _inherits(self, table: Table) -> bool:
         """Whether a base or an export supplies the dates that weren't written here."""
-        if self.owns(table):
+        if self.owns(table) or isinstance(table, DerivedTable):
             return False
         return self._base.holds(table) if self._base else self.root.has(f"{table.name}.parquet")
 

@@ -81,10 +81,12 @@ def warehouse_of(spark: SparkSession, folder: Path, **tables: list[dict]) -> War
 
 
 def land(folder: str, table: Table, rows: list[dict]) -> None:
-    """Drop one Parquet file where a streaming job looks for the table's arrivals."""
+    """Make one whole Parquet file appear where a streaming job looks for the table."""
     target = Path(folder) / table.name
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(table, rows), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def call(cdr_id: str, start: str | None, answer: str | None = None, duration=0, **others) -> dict:

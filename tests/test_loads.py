@@ -28,6 +28,10 @@ CALL_CASES = {
         [page(1, "01-01", [record("c8", "01-02")]), page(2, "01-02", [record("x", "01-01")])],
         "x",
     ),
+    "far-off times are stored like any other": (
+        [page(1, "01-01", [{"id": y, "start_time": f"{y}-01-01"} for y in ("0001", "9999")])],
+        "0001 9999 c6 c7 c8",
+    ),
     "one broken account holds the date back": (
         [page(1, "01-01", [record("x", "01-01")]), page(2, "01-01", "<html>", account_id=2)],
         "c1 c2 c3 c4 c5 c6 c7 c8",

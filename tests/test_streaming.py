@@ -4,7 +4,9 @@ All calls and responses, the corrupted ones included, are made up for the tests.
 """
 
 import json
+import os
 import random
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -19,6 +21,7 @@ from ringledger.sources.cdr_pages import date_progress
 from ringledger.sources.landed import RESPONSES
 from ringledger.streaming import boards, collector, pages, reports, sessions
 from ringledger.streaming.batches import Inbox
+from ringledger.streaming.queries import stream_hourly_kpis
 from ringledger.streaming.replay import run_to_end
 from ringledger.warehouse.manifest import History
 from tests.builders import NOW, at, call, day, land, page, record, response, split, warehouse_of
@@ -59,6 +62,33 @@ def test_a_batch_counts_once_wherever_the_job_died(inbox, monkeypatch, published
     ]
 
 
+def test_a_replay_starts_afresh_on_a_warehouse_where_the_stream_has_run(spark, inbox, tmp_path):
+    feed(inbox, boards.start_hourly_kpis, RAW_CDRS, *WEEK["raw_cdrs"])
+    replayed = stream_hourly_kpis(spark, inbox.warehouse.root.path)
+    assert_same(replayed, stated(tmp_path / "export", "stream_hourly_kpis"))
+
+
+def test_a_file_with_an_old_time_stamp_still_counts(inbox):
+    feed(inbox, boards.start_hourly_kpis, RAW_CDRS, call("a", "01-01 09:00"))
+    seen = set(Path(inbox.folder).rglob("*.parquet"))
+    land(inbox.folder, RAW_CDRS, [call("b", "01-01 09:00")])
+    (restored,) = set(Path(inbox.folder).rglob("*.parquet")) - seen
+    os.utime(restored, (NOW.timestamp(), NOW.timestamp()))
+    run_to_end(inbox, boards.start_hourly_kpis)
+    assert rows(inbox.warehouse.read(boards.HOURLY_KPIS), "incoming") == [(2,)]
+
+
+def test_a_running_job_picks_up_files_as_they_land(inbox):
+    job = boards.start_hourly_kpis(replace(inbox, every="100 milliseconds"))
+    try:
+        for n in (1, 2):
+            land(inbox.folder, RAW_CDRS, [call(str(n), "01-01 09:00")])
+            job.processAllAvailable()
+            assert rows(inbox.warehouse.read(boards.HOURLY_KPIS), "incoming") == [(n,)]
+    finally:
+        job.stop()
+
+
 def test_later_calls_withdraw_an_alert(inbox):
     lost = [call(f"lost{n}", "01-02 00:05") for n in range(3)]
     feed(inbox, boards.start_abandon_alerts, RAW_CDRS, *lost)
