@@ -17,6 +17,7 @@ from ringledger.runtime import materialize
 from ringledger.schemas import FEEDS
 from ringledger.settings import CLOSING_HOUR, OPENING_HOUR
 from ringledger.sources import cdr_pages, queue_feeds
+from ringledger.sources.fields import each_once
 
 
 def key_risks(records: DataFrame, raw_cdrs: DataFrame) -> DataFrame:
@@ -59,18 +60,16 @@ def report_requests(tracked_queues: DataFrame, span: tuple[Column, Column]) -> D
 def coverage(requests: DataFrame, stats: DataFrame, splits: DataFrame) -> DataFrame:
     """Each request once per feed, with its ``status``: ``ok``, ``failed`` or ``missing``."""
     request = ["queue_id", "target_date", "feed"]
+    reports = queue_feeds.stats_reports(each_once(stats))
+    listings = queue_feeds.with_records(each_once(splits))
     outcomes = {
-        "stats": queue_feeds.stats_reports(stats).withColumn("ok", F.isnull("problem")),
-        "splits": queue_feeds.with_records(splits).withColumn("ok", ~F.isnull("records")),
+        "stats": reports.withColumn("ok", F.col("problem").isNull()),
+        "splits": listings.withColumn("ok", F.col("records").isNotNull()),
     }
-    deliveries = [
-        rows.withColumn("feed", F.lit(feed)).select(*request, "response_id", "ok")
-        for feed, rows in outcomes.items()
-    ]
     answers = (
-        stack(*deliveries)
+        stack(*[rows.withColumn("feed", F.lit(feed)) for feed, rows in outcomes.items()])
         .groupBy(*request)
-        .agg(F.count_distinct("response_id").alias("n_responses"), F.bool_or("ok").alias("ok"))
+        .agg(F.count("*").alias("n_responses"), F.bool_or("ok").alias("ok"))
     )
     status = F.when(F.isnull("ok"), "missing").when(F.col("ok"), "ok").otherwise("failed")
     return (
@@ -122,7 +121,7 @@ def member_census(pages: DataFrame) -> DataFrame:
     """How many of each date's call records carry each member with each JSON type."""
     shape = ["member", "json_type"]
     members = (
-        cdr_pages.with_records(pages.dropDuplicates(["response_id"]))
+        cdr_pages.with_records(each_once(pages))
         .select("target_date", F.explode("records").alias("record"))
         .where(payload.is_object(F.col("record")))
         .select(

@@ -95,7 +95,7 @@ def as_text(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A number, or text that spells one, as a double."""
-    return F.regexp_substr(as_any_text(value), F.lit(_NUMBER)).try_cast("double")
+    return F.regexp_extract(as_any_text(value), _NUMBER, 0).try_cast("double")
 
 
 def as_int(value: Column) -> Column:

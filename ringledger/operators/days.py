@@ -30,17 +30,23 @@ def days_in(rows: DataFrame, time: Column | str) -> set[date | None]:
     return {day for (day,) in rows.select(day_of(time)).distinct().collect()}
 
 
-def falls_on(time: Column | str, days: Days) -> Column:
-    """Whether a time falls on one of ``days``; never null.
+def _listed(days: Collection[date]) -> str:
+    """Dates as SQL text, which reaches Spark in one call however many there are."""
+    return ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
+
+
+def falls_on(column: str, days: Days) -> Column:
+    """Whether a column's time falls on one of ``days``; never null.
 
     The bounds repeat what the list says, in a form that Parquet statistics can answer.
     """
-    day = day_of(time)
-    dates = [date_literal(listed) for listed in sorted(set(days) - {None})]
+    day, dates = day_of(column), set(days) - {None}
     undated = day.isNull() if None in days else F.lit(False)
     if not dates:
         return undated
-    return undated | (day.isNotNull() & day.between(dates[0], dates[-1]) & day.isin(dates))
+    in_bounds = day.between(date_literal(min(dates)), date_literal(max(dates)))
+    is_listed = F.expr(f"CAST(`{column}` AS DATE) IN ({_listed(dates)})")
+    return undated | (day.isNotNull() & in_bounds & is_listed)
 
 
 def day_span(rows: DataFrame, time: Column | str) -> tuple[Column, Column]:
@@ -56,7 +62,7 @@ def calendar(rows: DataFrame, time: Column | str, name: str) -> DataFrame:
 
 
 def day_array(days: Collection[date]) -> Column:
-    return F.array(*map(date_literal, sorted(days))).cast("array<date>")
+    return F.expr(f"array({_listed(days)})").cast("array<date>")
 
 
 def day_rows(spark: SparkSession, days: Collection[date], name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import floor_div
-from ringledger.functions.times import MINUTE, SECOND, day_of, epoch_micros, midnight
+from ringledger.functions.times import MINUTE, day_of, epoch_micros, midnight
 
 
 def merge_intervals(
@@ -25,10 +25,11 @@ def merge_intervals(
     by its aggregate, which must be associative, like sum, min or max. No interval may end
     before it starts.
 
-    Intervals that reach the same tick of a time grid certainly merge, so an aggregation joins
-    those before the shuffle. The window that follows sees about one row per tick of a key, a
-    number that the calendar limits even if the key holds most of the rows. Only an interval too
-    short to reach a tick, which takes a gap below one second, keeps a row for its own start.
+    Intervals that contain the same instant certainly merge. Each is anchored on the coarsest
+    tick of a binary time grid that it reaches, and an aggregation joins those with one anchor
+    before the shuffle. The window that follows sees one row per tick of a key, a number that the
+    calendar limits even if the key holds most of the rows: for calls that last minutes, about
+    one row a minute.
     """
     combined = [
         F.min(start).alias(start),
@@ -36,13 +37,11 @@ def merge_intervals(
         *[aggregate(name).alias(name) for name, aggregate in (measures or {}).items()],
     ]
     begins, reaches = epoch_micros(start), epoch_micros(end) + gap
-    next_tick = begins + F.pmod(-begins, F.lit(max(gap + 1, SECOND)))
-    anchor = F.when(next_tick <= reaches, next_tick).otherwise(begins)
     in_order = Window.partitionBy(*key).orderBy(start, "anchor")
     reached = F.max(reaches).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.groupBy(*key, anchor.alias("anchor"))
+        rows.groupBy(*key, _coarsest_tick(begins, reaches).alias("anchor"))
         .agg(*combined)
         .withColumn("after_gap", begins > reached)
         .withColumn("n_gaps", F.count_if("after_gap").over(so_far))
@@ -52,6 +51,14 @@ def merge_intervals(
     )
 
 
+def _coarsest_tick(first: Column, last: Column) -> Column:
+    """The number from ``first`` to ``last`` that the highest power of two divides, up to 2**40."""
+    # That power is the highest bit that changes along the range; across zero, all of them do.
+    changing = (first - 1).bitwiseXOR(last)
+    exponent = F.when(changing.between(1, 2**40), F.floor(F.log2(changing))).otherwise(40)
+    return last - F.pmod(last, F.pow(2.0, exponent).cast("bigint"))
+
+
 def daily_peaks(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
     """The most intervals open at one instant, per key and ``day``: ``peak`` and ``peak_at``.
 

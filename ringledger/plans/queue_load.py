@@ -20,12 +20,13 @@ from ringledger.operators.merge import conform, last_per_key, upsert
 from ringledger.plans.quarantine import accepted, quarantine, with_evidence
 from ringledger.runtime import run_together
 from ringledger.sources import landed, queue_feeds
+from ringledger.sources.fields import each_once
 from ringledger.warehouse import Snapshot, Transaction
 
 
 def _of_tracked_queues(tables: Snapshot, responses: DataFrame) -> DataFrame:
     labels = tables.read(schemas.TRACKED_QUEUES).select("queue_id", "queue_label")
-    return look_up(responses, labels, "queue_id")
+    return each_once(look_up(responses, labels, "queue_id"))
 
 
 def _stats_rows(tables: Snapshot, responses: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def _split_rows(tables: Snapshot, responses: DataFrame) -> DataFrame:
 
 
 def _directory_rows(tables: Snapshot, responses: DataFrame) -> DataFrame:
-    records = with_evidence(queue_feeds.directory_records(responses))
+    records = with_evidence(queue_feeds.directory_records(each_once(responses)))
     return records.withColumn("queue_label", label_from_description("description"))
 
 

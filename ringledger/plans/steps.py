@@ -21,10 +21,7 @@ from ringledger.plans.queue_load import DIRECTORY, SPLITS, STATS, QueueLoad
 from ringledger.runtime import wall_clock
 from ringledger.sources import cdr_pages, queue_feeds
 from ringledger.sources.facts import Facts
-
-
-def _responses(facts: Facts, feed: str) -> DataFrame:
-    return facts.landed(feed).dropDuplicates(["response_id"])
+from ringledger.sources.fields import each_once
 
 
 def scan_cdr_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,14 +33,14 @@ def scan_cdr_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_queue_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The report inside each statistics response that has one, as JSON."""
-    reports = queue_feeds.with_report(_responses(Facts.at(spark, folder), "stats"))
+    reports = queue_feeds.with_report(each_once(Facts.at(spark, folder).landed("stats")))
     return reports.where(payload.is_object(F.col("report"))).select(
         "response_id", "queue_id", "target_date", F.to_json("report").alias("report")
     )
 
 
 def _listed(spark: SparkSession, folder: str, feed: str, *origin: str) -> DataFrame:
-    records = queue_feeds.listed_records(_responses(Facts.at(spark, folder), feed))
+    records = queue_feeds.listed_records(each_once(Facts.at(spark, folder).landed(feed)))
     return records.where(F.col("pos").isNotNull()).select(
         "response_id", *origin, "pos", F.to_json("record").alias("record")
     )
@@ -68,9 +65,8 @@ def normalize_cdrs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _normalized(spark: SparkSession, folder: str, load: QueueLoad) -> DataFrame:
-    facts = Facts.at(spark, folder)
     columns = [name for name in load.table.columns if name != load.table.audit_time]
-    rows = accepted(load.parse(facts.tables, _responses(facts, load.feed)))
+    rows = accepted(load.landed_rows(Facts.at(spark, folder).tables))
     return rows.select(*columns, *load.order)
 
 

@@ -18,7 +18,7 @@ from ringledger.functions.payload import as_int, as_text, as_wall_time, member
 from ringledger.operators.days import Days, falls_on
 from ringledger.operators.joins import join_summary
 from ringledger.runtime import materialize
-from ringledger.sources.fields import Field, with_computed, with_fields, with_root
+from ringledger.sources.fields import Field, each_once, with_computed, with_fields, with_root
 
 FETCH = ("account_id", "target_date")
 
@@ -140,7 +140,7 @@ def page_records(pages: DataFrame, states: DataFrame, days: Days | None = None)
     """Each ``record`` of the complete fetches, of all dates or only ``days``, with its origin."""
     counted = _chains(states).where(F.col("outcome") == COMPLETE)
     wanted = pages if days is None else pages.where(falls_on("target_date", days))
-    bodies = wanted.dropDuplicates(["response_id"]).join(counted, "response_id", "left_semi")
+    bodies = each_once(wanted).join(counted, "response_id", "left_semi")
     return with_records(bodies).select(
         *FETCH, "page_no", "response_id", F.posexplode("records").alias("pos", "record")
     )

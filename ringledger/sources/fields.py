@@ -20,6 +20,15 @@ class Field(NamedTuple):
     if_absent: object = None
 
 
+def each_once(deliveries: DataFrame) -> DataFrame:
+    """One row per response.
+
+    Bodies compress so well that one input split can hold very many, so this shuffle also spreads
+    the costly parsing that follows.
+    """
+    return deliveries.dropDuplicates(["response_id"])
+
+
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

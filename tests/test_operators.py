@@ -5,6 +5,7 @@ Each generated example is a batch of independent groups, so one Spark job checks
 
 import math
 from datetime import datetime, time, timedelta
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +60,19 @@ def test_merged_intervals(spark, groups):
         assert rows(merged) == expected
 
 
+def test_intervals_a_microsecond_apart_stay_apart_at_any_grid_line(spark):
+    epoch, given_rows = datetime(1970, 1, 1), []
+    for key, (sign, power) in enumerate(product((1, -1), range(1, 55))):
+        line, length = epoch + sign * 2**power * MICROSECOND, (2**power - 2) * MICROSECOND
+        given_rows += [
+            (key, line - MICROSECOND - length, line - MICROSECOND),
+            (key, line, line),
+            (key, line + MICROSECOND, line + MICROSECOND + length),
+        ]
+    merged = merge_intervals(tuples(spark, INTERVALS, given_rows), ["key"], "start", "end")
+    assert rows(merged) == given_rows
+
+
 @few_examples
 @given(groups_of(intervals))
 def test_daily_peaks(spark, groups):
