@@ -16,18 +16,18 @@ from ringledger.plans import backfill, queue_load, trust
 from ringledger.plans.refresh import CENTRE_KPIS
 from ringledger.plans.setup import set_up, update_settings
 from ringledger.plans.validation import validate
-from ringledger.reports import QUERIES
+from ringledger.registry import QUERIES
 from ringledger.runtime import build_session
 from ringledger.sources import landed
-from ringledger.streaming import boards, collector, pages, reports, sessions
+from ringledger.streaming import boards, collector, pages, queues, sessions
 from ringledger.streaming.batches import Inbox
 from ringledger.warehouse import Warehouse
 
 STREAMS = {
     "collector": collector.start_collector,
     "calls": pages.start_call_load,
-    "stats": partial(reports.start_queue_load, load=queue_load.STATS),
-    "splits": partial(reports.start_queue_load, load=queue_load.SPLITS),
+    "stats": partial(queues.start_queue_load, load=queue_load.STATS),
+    "splits": partial(queues.start_queue_load, load=queue_load.SPLITS),
     "fetch-progress": pages.start_fetch_progress,
     "hourly-kpis": boards.start_hourly_kpis,
     "abandon-alerts": boards.start_abandon_alerts,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import or_zero
 from ringledger.functions.times import each_day, weekday_number
-from ringledger.kpis.verdicts import incoming_calls
+from ringledger.kpis.daily import incoming_calls
 from ringledger.runtime import materialize
 from ringledger.sources.facts import BY_CENTRE_DAY
 

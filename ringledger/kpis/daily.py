@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import as_column, or_zero, percent, rounded, total
-from ringledger.functions.rules import is_answered
+from ringledger.functions.rules import has_kpi_label, is_answered
 from ringledger.functions.times import month_start, weekday_name, weekday_number
 from ringledger.settings import LABELS
 from ringledger.sources.facts import BY_CENTRE_DAY, BY_DAY, Facts
@@ -102,6 +102,17 @@ def centre_kpis(facts: Facts) -> DataFrame:
     return daily_kpis(facts.centre_calls, facts.centre_splits, facts.centre_stats, BY_CENTRE_DAY)
 
 
+def incoming_calls(calls: DataFrame) -> DataFrame:
+    """The call records' side of the reconciliation: ``incoming`` per centre and day."""
+    return calls.groupBy(*BY_CENTRE_DAY).agg(F.count("*").alias("incoming"))
+
+
+def offered_calls(splits: DataFrame) -> DataFrame:
+    """The queues' side of the reconciliation: ``offered`` per centre and day."""
+    counted = splits.where(has_kpi_label())
+    return counted.groupBy(*BY_CENTRE_DAY).agg(total("volume").alias("offered"))
+
+
 def total_volumes(splits: DataFrame) -> DataFrame:
     """The calls offered each day to queues of any label; null if no volume is known."""
     return splits.groupBy("call_date").agg(F.sum("volume").alias("volume"))

@@ -7,15 +7,21 @@ a person has to look. A day without any call fails too, but doesn't block trust
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.numbers import or_zero, rounded, total
-from ringledger.functions.rules import has_kpi_label
+from ringledger.functions.numbers import or_zero, rounded
 from ringledger.functions.times import each_day, week_start
-from ringledger.kpis.daily import DRIFT, DROPPED, INCOMING, VOLUMES, drift_pct, overall_kpis
+from ringledger.kpis.daily import (
+    DRIFT,
+    DROPPED,
+    INCOMING,
+    VOLUMES,
+    drift_pct,
+    incoming_calls,
+    offered_calls,
+    overall_kpis,
+)
 from ringledger.operators.days import calendar, date_runs, day_rows, day_span
 from ringledger.runtime import materialize
 from ringledger.settings import DRIFT_THRESHOLD_PCT
@@ -124,14 +130,6 @@ def signoff_weeks(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def incoming_calls(calls: DataFrame, by: Sequence[str] = BY_CENTRE_DAY) -> DataFrame:
-    return calls.groupBy(*by).agg(F.count("*").alias("incoming"))
-
-
-def offered_calls(splits: DataFrame, by: Sequence[str] = BY_CENTRE_DAY) -> DataFrame:
-    return splits.where(has_kpi_label()).groupBy(*by).agg(total("volume").alias("offered"))
-
-
 def reconcile(totals: DataFrame, threshold: float = DRIFT_THRESHOLD_PCT) -> DataFrame:
     """Add the verdict to rows that hold both feeds' counts, ``incoming`` and ``offered``."""
     incoming, offered = F.col("incoming"), F.col("offered")

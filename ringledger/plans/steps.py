@@ -147,7 +147,9 @@ def upsert_validation_days(spark: SparkSession, folder: str) -> DataFrame:
 def block_trust_state(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the trust table, seeded if need be, once every stored day is judged again."""
     facts, now = Facts.at(spark, folder), wall_clock(spark)
-    state = trust.seeded(facts.tables.read(schemas.TRUST_STATE), now)
+    state = facts.tables.read(schemas.TRUST_STATE)
+    if trust.lacks_trust_row(state):
+        state = trust.seeded(state, now)
     if not fresh_verdicts(facts).where("blocks_trust").isEmpty():
         state = trust.blocked(state, now)
     return state.drop("updated_at")

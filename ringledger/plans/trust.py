@@ -27,10 +27,12 @@ def is_trust_row() -> Column:
     return F.col("id") == TRUST_ROW_ID
 
 
+def lacks_trust_row(state: DataFrame) -> bool:
+    return state.where(is_trust_row()).isEmpty()
+
+
 def seeded(state: DataFrame, now: datetime) -> DataFrame:
-    """The table with a blocked trust row added; the very same DataFrame if it has that row."""
-    if not state.where(is_trust_row()).isEmpty():
-        return state
+    """The table with a new trust row, which starts out blocked."""
     all_defaults = state.sparkSession.range(1, numPartitions=1).select()
     return state.unionByName(conform(all_defaults, TRUST_STATE, now))
 
@@ -44,9 +46,9 @@ def blocked(state: DataFrame, now: datetime) -> DataFrame:
 
 
 def ensure_trust_row(changes: Transaction) -> None:
-    stored = changes.read(TRUST_STATE)
-    if (state := seeded(stored, changes.now)) is not stored:
-        changes.replace(TRUST_STATE, state)
+    state = changes.read(TRUST_STATE)
+    if lacks_trust_row(state):
+        changes.replace(TRUST_STATE, seeded(state, changes.now))
 
 
 def block_on_failure(changes: Transaction, verdicts: DataFrame) -> int:

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ringledger.functions.numbers import percent, rounded
 from ringledger.functions.rules import is_answered
 from ringledger.functions.times import hour_start
-from ringledger.kpis.verdicts import incoming_calls, offered_calls, reconcile
+from ringledger.kpis.daily import incoming_calls, offered_calls
+from ringledger.kpis.verdicts import reconcile
 from ringledger.operators.joins import stack
 from ringledger.schemas import (
     RAW_CDRS,

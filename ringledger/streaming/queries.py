@@ -17,7 +17,7 @@ from ringledger.plans import queue_load
 from ringledger.runtime import scratch_folder
 from ringledger.sources import cdr_pages, landed
 from ringledger.sources.facts import day_splits
-from ringledger.streaming import boards, collector, pages, reports, sessions
+from ringledger.streaming import boards, collector, pages, queues, sessions
 from ringledger.streaming.batches import Inbox
 from ringledger.streaming.replay import Job, arrival_waves, replay, run_to_end
 from ringledger.warehouse import Snapshot, Warehouse
@@ -63,7 +63,7 @@ def stream_fetch_progress(spark: SparkSession, folder: str) -> DataFrame:
 def stream_queue_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Each queue's stored reports per date, after both feeds were merged as they arrived."""
     loads = (queue_load.STATS, queue_load.SPLITS)
-    jobs = [partial(reports.start_queue_load, load=load) for load in loads]
+    jobs = [partial(queues.start_queue_load, load=load) for load in loads]
     tables = _replayed(spark, folder, [schemas.FEEDS[load.feed] for load in loads], *jobs)
     return _reports_per_queue_day(
         tables.read(schemas.RAW_QUEUE_STATS), tables.read(schemas.RAW_QUEUE_SPLITS)

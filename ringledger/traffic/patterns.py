@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import percent
 from ringledger.functions.times import hour_of, hour_start, month_start, weekday_number
-from ringledger.kpis.verdicts import incoming_calls
+from ringledger.kpis.daily import incoming_calls
 from ringledger.sources.facts import BY_CENTRE_DAY
 
 

@@ -39,6 +39,8 @@ from ringledger.warehouse.manifest import (
     part_name,
 )
 
+MAX_FOLDERS_PER_DAY = 64
+
 
 class ConstraintViolation(ValueError):
     """A write held a null or repeated key, or a null in a required column."""
@@ -176,12 +178,20 @@ class Transaction(Snapshot):
         _audit(table, self.read(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table without a key, leaving its stored files as they are."""
+        """Add rows to a partitioned table without a key, leaving its stored files as they are.
+
+        Only a date that has gathered too many small folders is rewritten, into one.
+        """
         if table.key or self._inherits(table):
             self.insert(table, rows)
             return
-        for name, paths in self._write(table, rows).items():
-            self.manifest.parts.setdefault(table.name, {}).setdefault(name, []).extend(paths)
+        crowded = set()
+        for name, written in self._write(table, rows).items():
+            paths = self.manifest.parts.setdefault(table.name, {}).setdefault(name, [])
+            paths += written
+            if len(paths) > MAX_FOLDERS_PER_DAY:
+                crowded.add(part_day(name))
+        self.replace(table, self.read(table, crowded), crowded)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         """Write rows into a new folder, audit them and return their manifest entries."""

@@ -3,7 +3,7 @@
 import pytest
 
 from ringledger import plain_sql
-from ringledger.reports import QUERIES
+from ringledger.registry import QUERIES
 from tests.compare import assert_same, stated
 from tests.plans import assert_distributed
 

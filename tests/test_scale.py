@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringledger.audits.records import surplus_copies
 from ringledger.operators import joins
 from ringledger.plain_sql import names
-from ringledger.reports import QUERIES
+from ringledger.registry import QUERIES
 from ringledger.runtime import materialize, scratch_folder
 from ringledger.schemas import RAW_CDRS
 from ringledger.warehouse import Warehouse

@@ -6,7 +6,7 @@ import pytest
 
 from ringledger.plans.queries import setup_warehouse
 from ringledger.plans.setup import set_up, update_settings
-from ringledger.reports import QUERIES
+from ringledger.registry import QUERIES
 from ringledger.schemas import RAW_CDRS, STORED_TABLES, TRUST_STATE
 from ringledger.warehouse import Warehouse
 from ringledger.warehouse.catalog import VIEWS

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ringledger import schemas
-from ringledger.reports import QUERIES
+from ringledger.registry import QUERIES
 from ringledger.sources import cdr_pages, queue_feeds
 from tests.builders import at, delivery, frame, page, response
 from tests.compare import dicts, rows, stated

@@ -19,7 +19,7 @@ from ringledger.plans.call_load import load_calls
 from ringledger.schemas import CDR_PAGES, RAW_CDRS, RAW_QUEUE_SPLITS
 from ringledger.sources.cdr_pages import date_progress
 from ringledger.sources.landed import RESPONSES
-from ringledger.streaming import boards, collector, pages, reports, sessions
+from ringledger.streaming import boards, collector, pages, queues, sessions
 from ringledger.streaming.batches import Inbox
 from ringledger.streaming.queries import stream_hourly_kpis
 from ringledger.streaming.replay import run_to_end
@@ -153,7 +153,7 @@ def test_the_call_stream_does_not_undo_another_jobs_load(spark, tmp_path):
 
 
 def test_an_old_report_that_arrives_late_overwrites_nothing(inbox):
-    job = partial(reports.start_queue_load, load=queue_load.STATS)
+    job = partial(queues.start_queue_load, load=queue_load.STATS)
     for response_id, offered in [(2, 20), (1, 10), (3, "n/a")]:
         arrival = response(response_id, "en", "02-01", {"calls_offered": offered})
         feed(inbox, job, schemas.STATS_RESPONSES, arrival)
@@ -173,7 +173,7 @@ def test_results_do_not_depend_on_the_order_or_batching_of_files(spark, tmp_path
         inbox,
         pages.start_call_load,
         pages.start_fetch_progress,
-        partial(reports.start_queue_load, load=queue_load.SPLITS),
+        partial(queues.start_queue_load, load=queue_load.SPLITS),
         sessions.start_redial_sessions,
     )
     final = warehouse.snapshot()

@@ -6,7 +6,7 @@ import pytest
 
 from ringledger.plans.setup import set_up
 from ringledger.schemas import RAW_CDRS, RAW_QUEUE_SPLITS, TRUST_STATE, Table
-from ringledger.warehouse import ConstraintViolation, Warehouse, WriteConflict
+from ringledger.warehouse import ConstraintViolation, Warehouse, WriteConflict, store
 from tests.builders import NOW, call, day, frame, split, tuples, warehouse_of
 from tests.compare import rows
 
@@ -87,15 +87,17 @@ def test_omitted_columns_get_defaults_but_given_nulls_stay(spark, tmp_path):
     ]
 
 
-def test_appending_keeps_the_stored_files(spark, tmp_path):
+def test_appending_keeps_the_stored_files_until_they_are_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_DAY", 2)
     log = Table("log", "logged_on date, n int", dated_by="logged_on")
     warehouse, files = Warehouse(spark, tmp_path), []
-    for n in range(2):
+    for n in range(3):
         with warehouse.transaction("test") as changes:
             changes.append(log, tuples(spark, log.ddl, [(day("01-01"), n)]))
         files.append(set(warehouse.read(log).inputFiles()))
     assert files[0] < files[1]
-    assert rows(warehouse.read(log), "n") == [(0,), (1,)]
+    assert len(files[2]) == 1
+    assert rows(warehouse.read(log), "n") == [(0,), (1,), (2,)]
 
 
 def test_of_two_jobs_on_one_table_the_later_fails(spark, tmp_path):
