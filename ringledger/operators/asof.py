@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import floor_div
-from ringledger.functions.times import MINUTE, epoch_micros
-from ringledger.operators.joins import join_summary
+from ringledger.functions.times import DAY, MINUTE, day_of, epoch_micros
+from ringledger.operators.joins import join_summary, look_up
+from ringledger.runtime import materialize
 
 
 def next_event(
@@ -51,34 +52,75 @@ def next_event(
     return probes.select(*rows.columns, F.coalesce("near", "far").alias("next_event"))
 
 
-def followed_within(
-    probes: DataFrame, events: DataFrame, key: Sequence[str], time: str, after: int, until: int
+def count_followed(
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    is_probe: Column,
+    between: tuple[int, int],
+    by: Sequence[str],
+) -> DataFrame:
+    """Count probes by whether another row of their key ``followed`` within a range of delays.
+
+    ``between`` is in microseconds and excludes its lower end. Returns ``by``, which is part of
+    the key, with ``day``, ``followed`` and partial counts ``n_probes`` for the caller to add up.
+
+    Rows are reduced to cells as long as the shortest delay, and nearly every cell is settled as a
+    whole by its neighbours. Only the probes of the few that aren't are looked at one by one.
+    """
+    after, until = between
+    if DAY % after or until < 2 * after:
+        raise ValueError("the shortest delay must divide a day and be at most half the longest")
+    placed = rows.withColumns({"day": day_of(time), "at": epoch_micros(time)})
+    placed = placed.withColumn("cell", floor_div(F.col("at"), after))
+    place = F.struct(*key, "cell").alias("place")
+    unsettled = F.when(F.isnull("followed"), F.struct(place, "alone_from", "alone_to"))
+    counts = materialize(
+        _judged_cells(placed, key, is_probe, between)
+        .groupBy(*by, "day", "followed", unsettled.alias("unsettled"))
+        .agg(F.sum("n_probes").alias("n_probes"))
+    )
+    open_cells = materialize(counts.where(F.isnull("followed")).select("unsettled.*"))
+    is_alone = F.col("at").between(F.col("alone_from"), F.col("alone_to"))
+    one_by_one = look_up(placed.where(is_probe).select("*", place), open_cells, "place").select(
+        *by, "day", (~is_alone).alias("followed"), F.lit(1).alias("n_probes")
+    )
+    return counts.where(F.col("followed").isNotNull()).drop("unsettled").unionByName(one_by_one)
+
+
+def _judged_cells(
+    placed: DataFrame, key: Sequence[str], is_probe: Column, between: tuple[int, int]
 ) -> DataFrame:
-    """Add ``followed``: whether the key has an event over ``after`` and up to ``until`` later.
+    """The cells with probes, and whether those are ``followed``; null if only some may be.
 
-    Both bounds are in microseconds. Time is cut into cells as long as that range, so a probe's
-    range covers the end of one cell and the beginning of the next. The last event of the one
-    and the first event of the other settle the question, however many events there are.
+    A probe is alone if it is too late for the last row of the adjoining cell and too early for the
+    first row beyond that cell. Those two rows give each cell its ``alone_from`` and ``alone_to``.
     """
-    width = until - after
-    at, cell = F.col("at"), F.col("cell")
+    after, until = between
+    probed_at, earliest, latest = F.when(is_probe, F.col("at")), F.col("earliest"), F.col("latest")
 
-    def offer(to_cell: Column, inside: Column, following: Column) -> Column:
-        return F.struct(to_cell.alias("cell"), inside.alias("inside"), following.alias("following"))
+    def ahead(name: str, n_cells: int = 1) -> Column:
+        return F.lead(name, n_cells).over(Window.partitionBy(*key).orderBy("cell"))
 
-    bounds = (
-        events.select(*key, epoch_micros(time).alias("at"))
-        .withColumn("cell", floor_div(at, width))
-        .select(
-            *key, F.inline(F.array(offer(cell, at, F.lit(None)), offer(cell - 1, F.lit(None), at)))
+    adjoins = ahead("cell") == F.col("cell") + 1
+    beyond = F.when(adjoins, ahead("first", 2)).otherwise(ahead("first"))
+    alone_from, alone_to = F.col("alone_from"), F.col("alone_to")
+    all_alone = (alone_from == earliest) & (alone_to == latest)
+    return (
+        placed.groupBy(*key, "day", "cell")
+        .agg(
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
+            F.min(probed_at).alias("earliest"),
+            F.max(probed_at).alias("latest"),
+            F.count(probed_at).alias("n_probes"),
         )
-        .groupBy(*key, "cell")
-        .agg(F.max("inside").alias("last_inside"), F.min("following").alias("first_following"))
-    )
-    opens = F.col("opens")
-    placed = probes.withColumn("opens", epoch_micros(time) + after)
-    placed = placed.withColumn("cell", floor_div(opens, width))
-    followed = (F.col("last_inside") > opens) | (F.col("first_following") <= opens + width)
-    return join_summary(placed, bounds, [*key, "cell"], "left").select(
-        *probes.columns, followed.eqNullSafe(True).alias("followed")
+        .withColumns(
+            {
+                "alone_from": F.greatest(earliest, F.when(adjoins, ahead("last") - after)),
+                "alone_to": F.least(latest, beyond - until - 1),
+            }
+        )
+        .where(F.col("n_probes") > 0)
+        .withColumn("followed", F.when(alone_from > alone_to, True).when(all_alone, False))
     )

@@ -28,7 +28,7 @@ def stack(*frames: DataFrame) -> DataFrame:
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach to each row the one summary row of its group. Null keys match each other.
+    """Attach to each row the summary of its group. Null keys match each other.
 
     This stands in for a window over the group, which would sort a hot group in one task. A plain
     join wouldn't help: it reuses the summary's partitioning, and adaptive execution then can't

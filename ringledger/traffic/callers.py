@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.numbers import or_zero, percent
+from ringledger.functions.numbers import or_zero, percent, total
 from ringledger.functions.rules import is_answered, is_known_caller
 from ringledger.functions.times import DAY, HOUR, SECOND, micros_between, week_start
-from ringledger.operators.asof import followed_within, next_event
+from ringledger.operators.asof import count_followed, next_event
 from ringledger.operators.intervals import merge_intervals
 
 CALLER = ("centre_id", "caller_name")
@@ -81,11 +81,15 @@ def repeat_contacts(calls: DataFrame, after: int = HOUR, until: int = 7 * DAY) -
     Calls within ``after`` are mostly transfers and redials of the same matter and don't count.
     """
     known = calls.where(is_known_caller())
-    contacts = followed_within(
-        known.where(is_answered()), known, CALLER, "start_time", after, until
+    counts = count_followed(
+        known, CALLER, "start_time", is_answered(), between=(after, until), by=["centre_id"]
     )
+    n_contacts = F.col("n_probes")
     return (
-        contacts.groupBy("centre_id", week_start("call_date").alias("week_start"))
-        .agg(F.count("*").alias("n_contacts"), F.count_if("followed").alias("n_repeated"))
+        counts.groupBy("centre_id", week_start("day").alias("week_start"))
+        .agg(
+            F.sum(n_contacts).alias("n_contacts"),
+            total(F.when(F.col("followed"), n_contacts)).alias("n_repeated"),
+        )
         .withColumn("repeat_pct", percent("n_repeated", "n_contacts"))
     )

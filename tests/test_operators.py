@@ -4,6 +4,7 @@ Each generated example is a batch of independent groups, so one Spark job checks
 """
 
 import math
+from collections import Counter
 from datetime import datetime, time, timedelta
 from itertools import product
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import DAY, HOUR, MINUTE, SECOND
-from ringledger.operators.asof import followed_within, next_event
+from ringledger.operators.asof import count_followed, next_event
 from ringledger.operators.graph import both_ways, connected_components
 from ringledger.operators.intervals import daily_peaks, merge_intervals
 from ringledger.operators.quantiles import exact_quantiles
@@ -111,15 +112,20 @@ def test_next_event(spark, groups):
 
 
 @few_examples
-@given(groups_of(st.tuples(moments)), st.sampled_from([(SECOND, 5 * SECOND), (HOUR, DAY)]))
-def test_followed_within(spark, groups, bounds):
-    after, until = bounds
-    expected = [
-        (key, at, any(after < (other - at) // MICROSECOND <= until for (other,) in groups[key]))
-        for key, at in sorted(keyed(groups))
-    ]
-    events = tuples(spark, "key int, moment timestamp_ntz", keyed(groups))
-    assert rows(followed_within(events, events, ["key"], "moment", after, until)) == expected
+@given(groups_of(st.tuples(moments, st.booleans())))
+def test_count_followed(spark, groups):
+    given_rows = tuples(spark, "key int, moment timestamp_ntz, probes boolean", keyed(groups))
+    for after, until in [(SECOND, 2 * SECOND), (HOUR, DAY)]:
+        expected = Counter(
+            (key, at.date(), any(after < (t - at) // MICROSECOND <= until for t, _ in groups[key]))
+            for key, at, probes in keyed(groups)
+            if probes
+        )
+        counts = count_followed(
+            given_rows, ["key"], "moment", F.col("probes"), (after, until), by=["key"]
+        )
+        totals = counts.groupBy("key", "day", "followed").sum("n_probes")
+        assert rows(totals) == sorted((*group, n) for group, n in expected.items())
 
 
 @few_examples
