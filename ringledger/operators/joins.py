@@ -42,7 +42,7 @@ def join_summary(
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a stored table with one row per ``key``: ``inner``, ``left`` or ``left_semi``.
+    """Join rows to a stored table with one row per ``key``, by an inner or any left join.
 
     Even the settings grow with the number of centres, so the table is broadcast only while its
     files are small. Beyond that, a sample names the busiest keys. Their few table rows are

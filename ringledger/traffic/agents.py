@@ -1,18 +1,13 @@
-"""The agents behind the extensions: how busy they are and who hands calls to whom."""
+"""How busy the agents behind the extensions are."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.numbers import floor_div, or_zero
-from ringledger.functions.rules import is_answered, is_known_caller
-from ringledger.functions.times import SECOND, day_of, epoch_micros, micros_between
-from ringledger.operators.graph import both_ways, connected_components
+from ringledger.functions.rules import is_answered
+from ringledger.functions.times import SECOND, day_of, micros_between
 from ringledger.operators.intervals import merge_intervals
-from ringledger.operators.joins import join_summary
-from ringledger.runtime import materialize
-from ringledger.traffic.callers import TRANSFER_GAP
 
 
 def agent_legs(raw_cdrs: DataFrame) -> DataFrame:
@@ -41,61 +36,3 @@ def daily_workload(raw_cdrs: DataFrame) -> DataFrame:
         F.max("last_answer").alias("last_answer"),
         (F.sum(micros_between("answer_time", "end_time")) / SECOND).alias("busy_seconds"),
     )
-
-
-def transfer_links(legs: DataFrame, gap: int = TRANSFER_GAP) -> DataFrame:
-    """Edges between extensions where one's leg starts within ``gap`` of the other's end.
-
-    Both legs must have the same known caller and number. Each end opens a window of twice the
-    gap. Starts and windows are reduced to their first and last per extension in cells of that
-    width, and only neighbouring cells meet. A caller's legs are thus never paired with each
-    other, and a thousand copies of a leg cost what one does.
-    """
-    line, width = ["caller_name", "to_id"], 2 * gap
-    traceable = legs.where(is_known_caller() & F.col("to_id").isNotNull())
-
-    def cells(time: str, shift: int, side: str) -> DataFrame:
-        return (
-            traceable.where(F.col(time).isNotNull())
-            .withColumn("at", epoch_micros(time) + shift)
-            .groupBy(
-                *line,
-                floor_div(F.col("at"), width).alias("cell"),
-                F.col("user_extension").alias(side),
-            )
-            .agg(F.min("at").alias(f"{side}_first"), F.max("at").alias(f"{side}_last"))
-        )
-
-    windows = cells("end_time", -gap, "giver").withColumn(
-        "cell", F.explode(F.array("cell", F.col("cell") + 1))
-    )
-    transfers = (
-        cells("start_time", 0, "taker")
-        .join(windows, [*line, "cell"])
-        .where(F.col("taker_last") >= F.col("giver_first"))
-        .where(F.col("taker_first") <= F.col("giver_last") + width)
-    )
-    return both_ways(transfers, "giver", "taker")
-
-
-def teams(raw_cdrs: DataFrame) -> DataFrame:
-    """Each extension's team: those it is connected to by any chain of transfers."""
-    legs = agent_legs(raw_cdrs)
-    links = materialize(transfer_links(legs))
-    members = materialize(
-        legs.select(F.col("user_extension").alias("node"))
-        .distinct()
-        .join(connected_components(links), "node", "left")
-        .join(links.groupBy("node").count(), "node", "left")
-        .select(
-            F.col("node").alias("user_extension"),
-            F.coalesce("component", "node").alias("component"),
-            or_zero("count").alias("n_partners"),
-        )
-    )
-    rosters = members.groupBy("component").agg(
-        F.min("user_extension").alias("team"), F.count("*").alias("team_size")
-    )
-    return join_summary(members, rosters, ["component"]).select(
-        "user_extension", "team", "team_size", "n_partners"
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.sources.facts import Facts
-from ringledger.traffic import agents, callers, patterns, service
+from ringledger.traffic import agents, callers, patterns, service, teams
 
 
 def merge_call_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def extension_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfer_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Teams of agents, found as the groups of extensions that transfers connect."""
-    return agents.teams(Facts.at(spark, folder).raw_cdrs)
+    return teams.transfer_teams(Facts.at(spark, folder).raw_cdrs)
 
 
 def hour_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
