@@ -26,7 +26,7 @@ from ringledger.traffic.callers import TRANSFER_GAP
 CELL = ["caller_name", "to_id", "cell"]
 
 # A cell that more ends than this reach is crowded. It only decides the method, not the result.
-CROWD = 32
+CROWD = 128
 
 # The links of a crowded cell are worked out in one part per so many ends, up to a limit of parts.
 ENDS_PER_PART = 256
