@@ -41,6 +41,8 @@ DIMENSIONS = ("queue_id", "to_id", "centre_id", "call_hour", "queue_label")
 # A slice stands for its cause if it holds at least this share of the cause's calls.
 CONCENTRATION = 0.5
 
+_DAY_CAUSE = ("call_date", "cause")
+
 
 def _effect(cause: Column | str, calls: Column) -> Column:
     return F.struct(F.lit(cause).alias("cause"), calls.cast("bigint").alias("effect"))
@@ -108,9 +110,21 @@ def root_causes(tables: Snapshot, top: int = 3) -> DataFrame:
     """The ``top`` causes of every day that isn't clean, each with its slice and a sentence."""
     verdicts = materialize(fresh_verdicts(Facts(tables)).where(F.col("drift_status") != CLEAN))
     effects = materialize(gap_effects(Facts(tables, days_in(verdicts, "call_date"))))
-    day, day_cause = Window.partitionBy("call_date"), ["call_date", "cause"]
-    causes = (
-        effects.groupBy(*day_cause)
+    findings = _with_best_slice(_leading_causes(effects, top), effects)
+    return (
+        verdicts.select("call_date", "drift_status")
+        .join(findings, "call_date", "left")
+        .fillna({"gap": 0, "place": 1, "cause": "no_data"})
+        .withColumn("explanation", _sentence())
+        .orderBy("call_date", "place")
+    )
+
+
+def _leading_causes(effects: DataFrame, top: int) -> DataFrame:
+    """The causes that push each day's gap furthest, with their ``place``."""
+    day = Window.partitionBy("call_date")
+    return (
+        effects.groupBy(*_DAY_CAUSE)
         .agg(F.sum("effect").alias("net"), F.count_distinct("centre_id").alias("n_centres"))
         .withColumn("gap", F.sum("net").over(day))
         .withColumn("direction", F.signum("gap").cast("int"))
@@ -118,11 +132,15 @@ def root_causes(tables: Snapshot, top: int = 3) -> DataFrame:
         .withColumn("place", F.row_number().over(day.orderBy(F.desc("cause_calls"), "cause")))
         .where((F.col("cause_calls") > 0) & (F.col("place") <= top))
     )
+
+
+def _with_best_slice(causes: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add the narrowest slice in which a cause is concentrated, or else its largest slice."""
     values = F.array(*[F.col(name).cast("string") for name in DIMENSIONS])
     slices = (
-        effects.select(*day_cause, "effect", F.posexplode(values).alias("breadth", "slice_value"))
+        effects.select(*_DAY_CAUSE, "effect", F.posexplode(values).alias("breadth", "slice_value"))
         .where(F.col("slice_value").isNotNull())
-        .groupBy(*day_cause, "breadth", "slice_value")
+        .groupBy(*_DAY_CAUSE, "breadth", "slice_value")
         .agg(F.sum("effect").alias("effect"))
     )
     slice_calls = F.col("effect") * F.col("direction")
@@ -138,20 +156,14 @@ def root_causes(tables: Snapshot, top: int = 3) -> DataFrame:
         "slice_value",
         slice_calls.alias("slice_calls"),
     )
-    findings = (
-        join_summary(slices, causes, day_cause)
+    return (
+        join_summary(slices, causes, _DAY_CAUSE)
         .groupBy("call_date", "gap", "place", "cause", "cause_calls", "n_centres")
         .agg(F.min_by(chosen, narrowest_else_largest).alias("slice"))
         .withColumn("pct_of_gap", percent("cause_calls", F.abs("gap")))
         .select("*", "slice.*")
         .drop("slice")
     )
-    return (
-        verdicts.select("call_date", "drift_status")
-        .join(findings, "call_date", "left")
-        .fillna({"gap": 0, "place": 1, "cause": "no_data"})
-        .withColumn("explanation", _sentence())
-    )
 
 
 def _sentence() -> Column:

@@ -69,6 +69,7 @@ def json_type(value: Column) -> Column:
 
 
 def as_array(value: Column) -> Column:
+    """An array's elements, each still a variant."""
     return value.try_cast("array<variant>")
 
 

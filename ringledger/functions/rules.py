@@ -36,11 +36,13 @@ def is_abandoned() -> Column:
 
 
 def is_known_caller() -> Column:
+    """Whether the name identifies a caller. Names are compared exactly; never null."""
     name = F.col("caller_name")
     return name.isNotNull() & ~name.isin(*settings.WITHHELD_NAMES)
 
 
 def has_kpi_label() -> Column:
+    """Whether a queue row's stored label is exactly one that the KPIs count."""
     return F.col("queue_label").isin(*settings.LABELS)
 
 
@@ -50,6 +52,7 @@ def in_business_hours(time: Column | str = "start_time") -> Column:
 
 
 def batch_name(day: Column | str) -> Column:
+    """The name of the load batch that asks for a date."""
     return F.concat(F.lit(settings.BATCH_PREFIX), as_column(day).cast("string"))
 
 

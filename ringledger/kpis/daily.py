@@ -26,6 +26,7 @@ VOLUMES = {"english": "kpi3_english", "french": "kpi4_french", "ai": "kpi5_ai"}
 
 
 def of_label(label: str, measure: str) -> Column:
+    """A measure on the rows of one queue label, and null on all others."""
     return F.when(F.col("queue_label") == label, F.col(measure))
 
 

@@ -35,6 +35,7 @@ DROPPED_EVIDENCE = "dropped(%d) > total_incoming(%d)"
 
 
 def drift_status(fails: Column, drift: Column, threshold: float = DRIFT_THRESHOLD_PCT) -> Column:
+    """A failure outranks drift, and drift must be strictly above the threshold to matter."""
     return F.when(fails, FAILED).when(drift > threshold, REVIEW_REQUIRED).otherwise(CLEAN)
 
 
@@ -111,6 +112,7 @@ def merge_verdicts(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def is_signed() -> Column:
+    """Whether both approvers have signed a ledger row."""
     return F.col("tech_signoff_at").isNotNull() & F.col("ops_signoff_at").isNotNull()
 
 

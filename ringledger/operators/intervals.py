@@ -67,23 +67,8 @@ def daily_peaks(rows: DataFrame, key: Sequence[str], start: str, end: str) -> Da
     the level at which each began. No task sorts more than one minute of a key's instants, and
     an interval costs two rows however many dates it spans.
     """
-    edges = F.array(
-        F.struct(F.col(start).alias("at"), F.lit(1).alias("step")),
-        F.struct(F.col(end).alias("at"), F.lit(-1).alias("step")),
-    )
-    within_minute = Window.partitionBy(*key, "minute").orderBy("at")
-    minutes = (
-        rows.where(F.col(end) > F.col(start))
-        .select(*key, F.inline(edges))
-        .groupBy(*key, "at")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("minute", floor_div(epoch_micros("at"), MINUTE))
-        .withColumn("level", F.sum("step").over(within_minute))
-        .groupBy(*key, "minute")
-        .agg(F.min("at").alias("first_at"), F.sum("step").alias("net"), *_earliest_peak())
-    )
     across_minutes = Window.partitionBy(*key).orderBy("minute")
-    minutes = minutes.withColumns(
+    minutes = _minute_summaries(rows, key, start, end).withColumns(
         {
             "closing": F.sum("net").over(across_minutes),
             "next_at": F.lead("first_at").over(across_minutes),
@@ -111,6 +96,25 @@ def daily_peaks(rows: DataFrame, key: Sequence[str], start: str, end: str) -> Da
     )
 
 
+def _minute_summaries(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+    """For each minute in which something opens or closes, its ``net`` and highest change."""
+    edges = F.array(
+        F.struct(F.col(start).alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col(end).alias("at"), F.lit(-1).alias("step")),
+    )
+    within_minute = Window.partitionBy(*key, "minute").orderBy("at")
+    return (
+        rows.where(F.col(end) > F.col(start))
+        .select(*key, F.inline(edges))
+        .groupBy(*key, "at")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("minute", floor_div(epoch_micros("at"), MINUTE))
+        .withColumn("level", F.sum("step").over(within_minute))
+        .groupBy(*key, "minute")
+        .agg(F.min("at").alias("first_at"), F.sum("step").alias("net"), *_earliest_peak())
+    )
+
+
 def _earliest_peak() -> list[Column]:
     return [
         F.max("level").alias("peak"),

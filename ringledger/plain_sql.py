@@ -19,6 +19,7 @@ def _texts() -> dict[str, str]:
 
 
 def names() -> list[str]:
+    """The names of all statements, including those that only others build on."""
     return sorted(_texts())
 
 

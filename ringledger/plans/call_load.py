@@ -50,6 +50,7 @@ def with_replaced(stored: DataFrame, resent: DataFrame, loaded: Days) -> DataFra
 
 
 def kept_calls(stored: DataFrame, resent: DataFrame, loaded: Days) -> DataFrame:
+    """The stored calls that a load leaves as they are."""
     return with_replaced(stored, resent, loaded).where(~F.col("replaced")).drop("replaced")
 
 

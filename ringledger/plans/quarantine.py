@@ -21,6 +21,7 @@ def with_evidence(parsed: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed rows without a problem, less their raw text."""
     return parsed.where(F.isnull("problem")).drop("problem", "payload", "record", "body")
 
 

@@ -62,9 +62,11 @@ class QueueLoad:
     order: tuple[str, ...]
 
     def landed_rows(self, tables: Snapshot, days: Days | None = None) -> DataFrame:
+        """The parsed rows of the landed responses, refused and superseded ones included."""
         return self.parse(tables, landed.responses(tables, self.feed, days))
 
     def winners(self, rows: DataFrame) -> DataFrame:
+        """The one row that counts among those that would replace the same stored rows."""
         return last_per_key(rows, self.replaces, self.order)
 
     def merged(self, tables: Snapshot, now: datetime) -> DataFrame:

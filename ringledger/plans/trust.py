@@ -42,10 +42,12 @@ def _updated(state: DataFrame, values: dict[str, Column], now: datetime) -> Data
 
 
 def blocked(state: DataFrame, now: datetime) -> DataFrame:
+    """The table with its trust row blocked as of ``now``."""
     return _updated(state, {"state": F.lit(BLOCKED)}, now)
 
 
 def ensure_trust_row(changes: Transaction) -> None:
+    """Add the trust row if it is absent, and otherwise write nothing."""
     state = changes.read(TRUST_STATE)
     if lacks_trust_row(state):
         changes.replace(TRUST_STATE, seeded(state, changes.now))

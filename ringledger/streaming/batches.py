@@ -31,9 +31,11 @@ class Inbox:
     max_files: int | None = None
 
     def subfolder(self, name: str) -> str:
+        """An input's folder, created if need be, since a stream can't start on a missing one."""
         return Folder(self.warehouse.spark, f"{self.folder}/{name}").create().path
 
     def reader(self, ddl: str) -> DataStreamReader:
+        """A stream reader with a declared schema that takes every file below its folder."""
         # By default Spark passes over a file whose time stamp is a week older than the newest.
         reader = self.warehouse.spark.readStream.schema(ddl).options(
             recursiveFileLookup=True, maxFileAge="36500d"

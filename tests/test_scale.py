@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert made.parent.exists() and not made.exists()
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - names()))
 def test_queries_cope_with_empty_tables(spark, empty, name):
     result = QUERIES[name](spark, empty)
