@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.files import Folder
+from ringledger.operators.joins import join_summary
 from ringledger.runtime import materialize, scratch_folder
 
+# The first passes follow the order of the nodes themselves, which settles any star at once.
+_ORDERED_PASSES = 3
+
 
 def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Pairs as distinct edges ``(node, neighbour)`` in both directions, without loops."""
@@ -19,32 +24,37 @@ def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of ``both_ways`` edges with its ``component``, named after one member.
+    """Each ``node`` of ``both_ways`` edges with its ``component``: the smallest node it reaches.
 
-    In every pass each node joins the lowest-hashing node among itself and its neighbours, and
-    the edges are redrawn between the resulting groups. A constant share of nodes is expected to
-    vanish per pass, so even a long chain takes a logarithmic number of passes. See Bögeholz,
-    Brand and Todor, "In-database connected component analysis" (2020).
+    In every pass each node joins the lowest node among itself and its neighbours, and the edges
+    are redrawn between the resulting groups. Later passes rank the nodes by a fresh hash, so a
+    constant share of them is expected to vanish and even a long chain takes a logarithmic number
+    of passes. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
-    scratch = scratch_folder(edges.sparkSession)
-    passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        groups = materialize(_join_lowest_neighbour(edges, seed=len(passes)), scratch)
-        passes.append(groups)
-        edges = materialize(_between_groups(edges, groups), scratch)
-    components = passes.pop()
-    for groups in reversed(passes):
-        components = groups.join(components.toDF("component", "merged"), "component", "left")
-        components = components.select("node", F.coalesce("merged", "component").alias("component"))
-    return components
+    return _contract(edges, 0, scratch_folder(edges.sparkSession))
+
+
+def _contract(edges: DataFrame, n_passes: int, scratch: Folder) -> DataFrame:
+    groups = materialize(_join_lowest_neighbour(edges, n_passes), scratch)
+    remaining = materialize(_between_groups(edges, groups), scratch)
+    if not remaining.isEmpty():
+        merged = _contract(remaining, n_passes + 1, scratch).toDF("component", "merged")
+        groups = groups.join(merged, "component", "left")
+        groups = groups.select("node", F.coalesce("merged", "component").alias("component"))
+    if n_passes == _ORDERED_PASSES:
+        return _named_after_smallest(materialize(groups, scratch))
+    return groups
 
 
-def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+def _join_lowest_neighbour(edges: DataFrame, n_passes: int) -> DataFrame:
+    def hashed(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(n_passes)).alias("hash"), F.col(node).alias("id"))
 
-    lowest = F.least(ranked("node"), F.min(ranked("neighbour")))
-    return edges.groupBy("node").agg(lowest["id"].alias("component"))
+    if n_passes < _ORDERED_PASSES:
+        lowest = F.least("node", F.min("neighbour"))
+    else:
+        lowest = F.least(hashed("node"), F.min(hashed("neighbour")))["id"]
+    return edges.groupBy("node").agg(lowest.alias("component"))
 
 
 def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -55,3 +65,9 @@ def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
         .select(F.col("component").alias("node"), F.col("other").alias("neighbour"))
         .distinct()
     )
+
+
+def _named_after_smallest(groups: DataFrame) -> DataFrame:
+    names = groups.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = join_summary(groups, names, ["component"])
+    return named.select("node", F.col("smallest").alias("component"))
