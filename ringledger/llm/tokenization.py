@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
@@ -10,12 +11,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ringledger.llm.arrays import byte_strings, flat_bytes, offsets_of, text_slices
 
-_SLICE_BYTES = 2**22
-_CALL_SIZE = 10_000
+_SLICE_BYTES = 2**23
+_CALL_SIZE = 500
+
+# Latin, Greek or Cyrillic letters, perhaps after a space, which a byte-level tokenizer keeps whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώА-я]+$"
 
 # A task remembers the ids of so many distinct words. The common ones come early.
 _REMEMBERED_WORDS = 750_000
@@ -66,40 +71,56 @@ class Vocabulary:
 class _Encoder:
     """Encodes each distinct word once, where that provably gives the ids of the whole text.
 
-    A byte-level tokenizer never merges across the point where white space follows something else,
-    and never looks back past it. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never merges across one of the ``_word_bounds``, and never looks back
+    past it. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.by_word = _splits_before_white_space(tokenizer)
+        self.by_word = _splits_at_word_bounds(tokenizer)
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.is_mark = np.isin(range(256), [ord(x) for x in string.punctuation if x not in added])
         self.words = pa.array([], pa.binary())
-        self.ids = pa.array([], pa.list_(pa.uint32()))
+        self.ids = _as_lists([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets among them."""
         if not self.by_word:
-            encoded = self._each(texts)
+            encoded = _as_lists(list(self._of_texts(texts.to_pylist())))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         data, offsets = flat_bytes(texts)
-        cuts = _word_bounds(data, offsets)
+        cuts = _word_bounds(data, offsets, self.is_mark)
         coded = pa.concat_arrays([self.words, byte_strings(data, cuts)]).dictionary_encode()
-        new_words = coded.dictionary[len(self.words) :]
-        ids = pa.concat_arrays([self.ids, self._each(new_words.cast(pa.string()))])
+        new = coded.dictionary[len(self.words) :].cast(pa.string())
+        calls = (new.slice(at, _CALL_SIZE) for at in range(0, len(new), _CALL_SIZE))
+        ids = pa.concat_arrays([self.ids, *map(self._of_words, calls)])
         encoded = ids.take(coded.indices[len(self.words) :])
         self.words, self.ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _each(self, texts: pa.Array) -> pa.ListArray:
-        ids: list[list[int]] = []
-        for start in range(0, len(texts), _CALL_SIZE):
-            some = texts[start : start + _CALL_SIZE].to_numpy(zero_copy_only=False).tolist()
-            ids += [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+    def _of_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        strings = words.to_numpy(zero_copy_only=False)
+        plain = self._of_plain_words(strings[is_plain].tolist())
+        others = self._of_texts(strings[~is_plain].tolist())
+        return _as_lists([next(plain if flag else others) for flag in is_plain.tolist()])
+
+    def _of_plain_words(self, words: list[str]) -> Iterator[list[int]]:
+        """These go straight to the model, since splitting costs more than merging."""
+        spell, tokenize = normalizers.ByteLevel().normalize_str, self.tokenizer.model.tokenize
+        spelled = spell("\n".join(words)).split(spell("\n"))
+        return ([token.id for token in tokenize(word)] for word in spelled)
+
+    def _of_texts(self, texts: list[str]) -> Iterator[list[int]]:
+        return (x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
+def _as_lists(ids: list[list[int]]) -> pa.ListArray:
+    offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
 
 
-def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
+def _splits_at_word_bounds(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
@@ -107,18 +128,19 @@ def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not getattr(tokenizer.model, "dropout", None)
-        and all(x.content.split() == [x.content] and not x.rstrip for x in added)
+        and all(x.content.split() == [x.content] and not (x.rstrip or x.single_word) for x in added)
     )
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' own offsets, and every space or line feed that follows a visible character.
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Where a text starts, white space follows a visible character, or a mark an ASCII letter.
 
     Visible means printable ASCII, or two bytes from U+00C0 on, none of which is white space.
     """
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_visible, is_letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_space = (data == ord(" ")) | (data == ord("\n"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] = is_visible[:-1] & is_space[1:] | is_letter[:-1] & is_mark[data[1:]]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -40,7 +40,7 @@ def ids_of(data: bytes) -> list[int]:
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch, name, special_as_text):
     monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 300)
     draw = random.Random(0)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0 　", "  ", *"aé1.'😀中", "'s", "the", "<|endoftext|>"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0 　", "  ", *"aZéя×1.!'😀中", "'s", "the", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     vocabulary = Vocabulary.load(name, end_id=0, special_as_text=special_as_text)
