@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count, islice
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ringledger.llm.frames import block_of, per_group, stage, texts_by_id
-from ringledger.llm.tokenization import Vocabulary
+from ringledger.llm.tokenization import Encoded, Vocabulary
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
@@ -66,7 +66,8 @@ def pack(
         raise ValueError("length and n_open must be positive, and max_padding not negative.")
     shape = _Shape(length, n_open, max_padding, pad_id)
     schema = from_arrow_schema(_SEQUENCES)
-    packed = stage(texts_by_id(docs).mapInArrow(partial(_pack_partition, shape, vocabulary), schema))
+    pack_partition = partial(_pack_partition, shape, vocabulary.for_tasks(docs.sparkSession))
+    packed = stage(texts_by_id(docs).mapInArrow(pack_partition, schema))
     leftovers = packed.where("is_open")
     n_groups = max(1, math.ceil(leftovers.count() * length / _BATCH_IDS))
     groups = leftovers.withColumn("group", block_of("sequence_id", n_groups)).groupBy("group")
@@ -156,10 +157,10 @@ class _Packer:
 
 
 def _pack_partition(
-    shape: _Shape, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+    shape: _Shape, encode: Callable[..., Encoded], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     packer, sequence_ids = _Packer(shape), count(TaskContext.get().partitionId() << 32)
-    pieces = (_Piece(doc_id, len(ids), 0, ids) for doc_id, ids in vocabulary.encode(batches))
+    pieces = (_Piece(doc_id, len(ids), 0, ids) for doc_id, ids in encode(batches))
     complete = (window for piece in pieces for window in packer.place(piece))
     while windows := list(islice(complete, math.ceil(_BATCH_IDS / shape.length))):
         yield _as_batch(shape, windows, sequence_ids, is_open=False)

@@ -82,10 +82,11 @@ def write_records(
     from the files themselves, so a store that has one is complete.
     """
     width = 2 if vocabulary.greatest_id() < 2**16 else 4
+    encode = vocabulary.for_tasks(docs.sparkSession)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = bytearray()
-        for doc_id, ids in vocabulary.encode(batches):
+        for doc_id, ids in encode(batches):
             content += frame(doc_id, ids, width)
             if len(content) >= file_bytes:
                 yield pa.record_batch({"content": [bytes(content)]})

@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ringledger.llm.arrays import byte_strings, flat_bytes, offsets_of, text_slices
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**21
 _CALL_SIZE = 500
 
 # Latin, Greek or Cyrillic letters, perhaps after a space, which a byte-level tokenizer keeps whole.
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώА-я]+$"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώА-я]+")
 
-# A task remembers the ids of so many distinct words. The common ones come early.
-_REMEMBERED_WORDS = 750_000
+# A worker remembers the ids of about so many words, up to so many bytes. Common ones come early.
+_REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 40
+
+Encoded = Iterator[tuple[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -55,11 +60,16 @@ class Vocabulary:
         """The greatest id that an encoded document can hold."""
         return max(self.end_id, *self.tokenizer().get_vocab().values())
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        """Inside a task: each row's ``doc_id`` and the ids of its ``text``, with the end id."""
+    def for_tasks(self, spark: SparkSession) -> Callable[[Iterable[pa.RecordBatch]], Encoded]:
+        """``encode`` with one memory of words per Python worker, which outlasts a task."""
+        memory = spark.sparkContext.broadcast({})
+        return lambda batches: self.encode(batches, memory.value)
+
+    def encode(self, batches: Iterable[pa.RecordBatch], memory: dict | None = None) -> Encoded:
+        """Each row's ``doc_id`` and the ids of its ``text``, followed by the end id."""
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(self.tokenizer())
+        encoder = _Encoder(self.tokenizer(), {} if memory is None else memory)
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], self.end_id)
@@ -75,49 +85,49 @@ class _Encoder:
     past it. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, memory: dict[bytes, bytes]):
+        self.tokenizer, self.memory = tokenizer, memory
         self.by_word = _splits_at_word_bounds(tokenizer)
         added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         self.is_mark = np.isin(range(256), [ord(x) for x in string.punctuation if x not in added])
-        self.words = pa.array([], pa.binary())
-        self.ids = _as_lists([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets among them."""
         if not self.by_word:
-            encoded = _as_lists(list(self._of_texts(texts.to_pylist())))
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+            return _flat_ids(pa.array(self._of_texts(texts.to_pylist()), pa.binary()))
         data, offsets = flat_bytes(texts)
         cuts = _word_bounds(data, offsets, self.is_mark)
-        coded = pa.concat_arrays([self.words, byte_strings(data, cuts)]).dictionary_encode()
-        new = coded.dictionary[len(self.words) :].cast(pa.string())
-        calls = (new.slice(at, _CALL_SIZE) for at in range(0, len(new), _CALL_SIZE))
-        ids = pa.concat_arrays([self.ids, *map(self._of_words, calls)])
-        encoded = ids.take(coded.indices[len(self.words) :])
-        self.words, self.ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-    def _of_words(self, words: pa.Array) -> pa.ListArray:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        strings = words.to_numpy(zero_copy_only=False)
-        plain = self._of_plain_words(strings[is_plain].tolist())
-        others = self._of_texts(strings[~is_plain].tolist())
-        return _as_lists([next(plain if flag else others) for flag in is_plain.tolist()])
-
-    def _of_plain_words(self, words: list[str]) -> Iterator[list[int]]:
+        coded = byte_strings(data, cuts).dictionary_encode()
+        distinct = self._of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, word_offsets = _flat_ids(pa.array(distinct, pa.binary()).take(coded.indices))
+        return ids, word_offsets[np.searchsorted(cuts, offsets)]
+
+    def _of_words(self, words: list[bytes]) -> list[bytes]:
+        known = list(map(self.memory.get, words))
+        plain, others = [], []
+        for word in (word.decode() for word, ids in zip(words, known) if ids is None):
+            (plain if _PLAIN_WORD.fullmatch(word) else others).append(word)
+        encoded = self._of_plain_words(plain) + self._of_texts(others)
+        new = dict(zip(map(str.encode, plain + others), encoded))
+        if len(self.memory) < _REMEMBERED_WORDS:
+            self.memory.update(item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
+        return [new[word] if ids is None else ids for word, ids in zip(words, known)]
+
+    def _of_plain_words(self, words: list[str]) -> list[bytes]:
         """These go straight to the model, since splitting costs more than merging."""
         spell, tokenize = normalizers.ByteLevel().normalize_str, self.tokenizer.model.tokenize
-        spelled = spell("\n".join(words)).split(spell("\n"))
-        return ([token.id for token in tokenize(word)] for word in spelled)
+        spelled = spell("\n".join(words)).split(spell("\n")) if words else []
+        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled]
 
-    def _of_texts(self, texts: list[str]) -> Iterator[list[int]]:
-        return (x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def _of_texts(self, texts: list[str]) -> list[bytes]:
+        calls = (texts[at : at + _CALL_SIZE] for at in range(0, len(texts), _CALL_SIZE))
+        encoded = (self.tokenizer.encode_batch_fast(x, add_special_tokens=False) for x in calls)
+        return [array("I", encoding.ids).tobytes() for some in encoded for encoding in some]
 
 
-def _as_lists(ids: list[list[int]]) -> pa.ListArray:
-    offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+def _flat_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(encoded)
+    return data.view(np.uint32), offsets // 4
 
 
 def _splits_at_word_bounds(tokenizer: Tokenizer) -> bool:
@@ -141,6 +151,6 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray, is_mark: np.ndarray) ->
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_space = (data == ord(" ")) | (data == ord("\n"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & is_space[1:] | is_letter[:-1] & is_mark[data[1:]]
+    is_cut[1:-1] = is_visible[:-1] & is_space[1:] | is_letter[:-1] & is_mark.take(data[1:])
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
