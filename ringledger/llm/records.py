@@ -71,7 +71,7 @@ def _checked(data: bytes, offset: int, size: int) -> tuple[bytes, int]:
 
 
 def write_records(
-    docs: DataFrame, path: str, vocabulary: Vocabulary, file_bytes: int = 2**23
+    docs: DataFrame, path: str, vocabulary: Vocabulary, file_bytes: int = 2**22
 ) -> DataFrame:
     """Encode each ``text`` into a new store at ``path``, by ascending ``doc_id``; return the index.
 

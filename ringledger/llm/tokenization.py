@@ -18,14 +18,14 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ringledger.llm.arrays import byte_strings, flat_bytes, offsets_of, text_slices
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 _CALL_SIZE = 500
 
 # Latin, Greek or Cyrillic letters, perhaps after a space, which a byte-level tokenizer keeps whole.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώА-я]+")
 
 # A worker remembers the ids of about so many words, up to so many bytes. Common ones come early.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 40
 
 Encoded = Iterator[tuple[int, np.ndarray]]
