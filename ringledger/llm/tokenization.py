@@ -61,37 +61,47 @@ class Vocabulary:
         return max(self.end_id, *self.tokenizer().get_vocab().values())
 
     def for_tasks(self, spark: SparkSession) -> Callable[[Iterable[pa.RecordBatch]], Encoded]:
-        """``encode`` with one memory of words per Python worker, which outlasts a task."""
-        memory = spark.sparkContext.broadcast({})
-        return lambda batches: self.encode(batches, memory.value)
+        """``Encoder.encode`` for the tasks of one job, with one encoder per Python worker.
 
-    def encode(self, batches: Iterable[pa.RecordBatch], memory: dict | None = None) -> Encoded:
-        """Each row's ``doc_id`` and the ids of its ``text``, followed by the end id."""
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(self.tokenizer(), {} if memory is None else memory)
-        for batch in text_slices(batches, _SLICE_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
-            ended = np.insert(ids, offsets[1:], self.end_id)
-            bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
-            for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), bounds):
-                yield doc_id, ended[start:end].copy()
+        A worker keeps a broadcast from task to task. So it keeps the words it has met, and loads
+        the tokenizer only once, which matters as each load leaves a cache behind.
+        """
+        slot = spark.sparkContext.broadcast([])
+
+        def encode(batches: Iterable[pa.RecordBatch]) -> Encoded:
+            if not slot.value:
+                slot.value.append(Encoder(self))
+            return slot.value[0].encode(batches)
+
+        return encode
 
 
-class _Encoder:
+class Encoder:
     """Encodes each distinct word once, where that provably gives the ids of the whole text.
 
     A byte-level tokenizer never merges across one of the ``_word_bounds``, and never looks back
     past it. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memory: dict[bytes, bytes]):
-        self.tokenizer, self.memory = tokenizer, memory
-        self.by_word = _splits_at_word_bounds(tokenizer)
-        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.end_id = vocabulary.tokenizer(), vocabulary.end_id
+        self.by_word = _splits_at_word_bounds(self.tokenizer)
+        added = "".join(x.content for x in self.tokenizer.get_added_tokens_decoder().values())
         self.is_mark = np.isin(range(256), [ord(x) for x in string.punctuation if x not in added])
+        self.memory: dict[bytes, bytes] = {}
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Encoded:
+        """Each row's ``doc_id`` and the ids of its ``text``, followed by the end id."""
+        for batch in text_slices(batches, _SLICE_BYTES):
+            ids, offsets = self._of_slice(batch["text"])
+            ended = np.insert(ids, offsets[1:], self.end_id)
+            bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
+            for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), bounds):
+                yield doc_id, ended[start:end].copy()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _of_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets among them."""
         if not self.by_word:
             return _flat_ids(pa.array(self._of_texts(texts.to_pylist()), pa.binary()))

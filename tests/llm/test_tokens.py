@@ -11,7 +11,7 @@ import pytest
 
 from ringledger.llm import packing, queries, records, tokenization
 from ringledger.llm.frames import read_table
-from ringledger.llm.tokenization import Vocabulary
+from ringledger.llm.tokenization import Encoder, Vocabulary
 from tests.compare import dicts, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -44,7 +44,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch, name, s
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     vocabulary = Vocabulary.load(name, end_id=0, special_as_text=special_as_text)
-    found = [ids.tolist() for _, ids in vocabulary.encode(table.to_batches(700))]
+    found = [ids.tolist() for _, ids in Encoder(vocabulary).encode(table.to_batches(700))]
     assert found == encoded(texts, vocabulary)
 
 
