@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.numbers import or_zero, percent
+from ringledger.functions.numbers import floor_div, or_zero, percent, total
 from ringledger.functions.rules import has_kpi_label, in_business_hours, is_answered
 from ringledger.functions.times import SECOND, micros_between
+from ringledger.operators.joins import stack
+from ringledger.runtime import materialize
 from ringledger.sources.facts import BY_CENTRE_DAY
 
 
@@ -60,30 +62,42 @@ def abandonment_gaps(calls: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def hangup_cutoffs(calls: DataFrame, stats: DataFrame, longest: int = 15) -> DataFrame:
+def hangup_cutoffs(calls: DataFrame, stats: DataFrame) -> DataFrame:
     """How well KPI 2's two sides agree if hang-ups shorter than each cut-off are left out.
 
     Phone systems don't count a very short hang-up as abandoned, and don't say where they draw the
-    line. The cut-off with the smallest ``total_error`` over all reported days is that line.
+    line. Every whole second that a hang-up lasted is tried, and ``is_best`` marks the smallest
+    ``total_error`` over all reported days. A hang-up of unknown length always counts.
+
+    Lowering the cut-off changes a day's error only at that day's own lengths, so just those
+    changes are summed, and the last window holds one row per distinct second.
     """
-    lasted = micros_between("start_time", "end_time")
-    counted = [F.count_if(~(lasted < n * SECOND).eqNullSafe(True)) for n in range(longest + 1)]
-    by_records = (
-        calls.where(F.col("is_abandoned") & in_business_hours())
-        .groupBy(*BY_CENTRE_DAY)
-        .agg(F.array(*counted).alias("counted"))
+    longest_first = F.desc_nulls_first("cutoff_seconds")
+    day, is_start = Window.partitionBy(*BY_CENTRE_DAY), F.isnull("cutoff_seconds")
+    excess = F.sum("n").over(day.orderBy(longest_first)) - F.sum("reported").over(day)
+    steps = _hangups_by_length(calls, stats).withColumn("excess", excess).dropna(subset="excess")
+    after, before = F.abs("excess"), F.when(~is_start, F.abs(F.col("excess") - F.col("n")))
+
+    def agrees(error: Column) -> Column:
+        return F.count_if(error == 0)
+
+    changes = steps.groupBy("cutoff_seconds").agg(
+        F.count_if(is_start).alias("n_centre_days"),
+        (agrees(after) - agrees(before)).alias("n_agreeing"),
+        (total(after) - total(before)).alias("total_error"),
     )
-    error = F.abs(or_zero(F.get("counted", "cutoff_seconds")) - F.col("reported"))
+    so_far = {name: F.sum(name).over(Window.orderBy(longest_first)) for name in changes.columns[1:]}
+    cutoffs = materialize(changes.withColumns(so_far).where(~is_start))
+    least_error = cutoffs.select(F.min("total_error")).scalar()
+    return cutoffs.withColumn("is_best", F.col("total_error") == least_error)
+
+
+def _hangups_by_length(calls: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per centre, day and second, ``n`` hang-ups. The row without a second has those ``reported``."""
+    lasted = floor_div(micros_between("start_time", "end_time"), SECOND)
+    hangups = calls.where(F.col("is_abandoned") & in_business_hours() & (or_zero(lasted) >= 0))
     return (
-        stats.where(F.col("abandoned_calls").isNotNull())
-        .groupBy(*BY_CENTRE_DAY)
-        .agg(F.sum("abandoned_calls").alias("reported"))
-        .join(by_records, list(BY_CENTRE_DAY), "left")
-        .withColumn("cutoff_seconds", F.explode(F.sequence(F.lit(0), F.lit(longest))))
-        .groupBy("cutoff_seconds")
-        .agg(
-            F.count("*").alias("n_centre_days"),
-            F.count_if(error == 0).alias("n_agreeing"),
-            F.sum(error).alias("total_error"),
-        )
+        stack(hangups.withColumn("cutoff_seconds", lasted), stats)
+        .groupBy(*BY_CENTRE_DAY, "cutoff_seconds")
+        .agg(F.count("start_time").alias("n"), F.sum("abandoned_calls").alias("reported"))
     )
