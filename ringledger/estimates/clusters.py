@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
+import json
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import total
-from ringledger.runtime import materialize, run_together
+from ringledger.runtime import materialize
 
 HOURS = range(24)
 
 # k-means can settle in a poor optimum, so the best of this many seeds is kept.
 N_STARTS = 4
 
-CENTRES_PER_TASK = 100_000
+MAX_ITERATIONS = 20
+
+# Shares are summed as whole multiples of this, which no order of the rows can change.
+_GRAIN = 2.0**-32
+
+# For each start, the mean profile of each group.
+Means = list[list[list[float]]]
 
 
 def day_profiles(calls: DataFrame, min_calls: int = 100) -> DataFrame:
@@ -35,10 +39,10 @@ def day_profiles(calls: DataFrame, min_calls: int = 100) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Each centre's ``cluster``, numbered by lowest centre, and ``distance`` to its mean."""
     profiles = materialize(profiles)
-    n_centres, n_shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    n_shapes = profiles.select("profile").distinct().count()
     if n_shapes < 2:
         return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    grouped = _k_means(profiles, n_centres, min(n_clusters, n_shapes))
+    grouped = _k_means(profiles, min(n_clusters, n_shapes))
     means = grouped.groupBy("group").agg(
         F.min("centre_id").alias("lowest"),
         F.array(*[F.avg(F.col("profile")[h]) for h in HOURS]).alias("mean"),
@@ -50,23 +54,50 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
         .select(F.posexplode("clusters").alias("cluster", "entry"))
         .select("cluster", "entry.group", "entry.mean")
     )
-    squares = F.zip_with("profile", "mean", lambda share, mean: F.pow(share - mean, 2))
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
     return grouped.join(F.broadcast(numbered), "group").select(
-        "centre_id", "n_calls", "cluster", distance.alias("distance")
+        "centre_id", "n_calls", "cluster", _distance_to(F.col("mean")).alias("distance")
     )
 
 
-def _k_means(profiles: DataFrame, n_centres: int, n_clusters: int) -> DataFrame:
-    """Add ``group``. Seeding depends on the order of the rows, so that order is fixed first."""
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    training = points.repartition(1 + n_centres // CENTRES_PER_TASK, "centre_id")
-    training = training.sortWithinPartitions("centre_id")
-    # MLlib fails if its seeding finds fewer than k distinct points, so it gets a step for each.
-    starts = [
-        KMeans(k=n_clusters, initSteps=n_clusters, seed=seed, predictionCol="group")
-        for seed in range(N_STARTS)
-    ]
-    models = run_together(profiles.sparkSession, *[partial(s.fit, training) for s in starts])
-    best = min(models, key=lambda model: round(model.summary.trainingCost / n_centres, 12))
-    return best.transform(points).drop("features")
+def _distance_to(mean: Column) -> Column:
+    squares = F.zip_with("profile", mean, lambda share, other: F.pow(share - other, 2))
+    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+
+def _assigned(profiles: DataFrame, means: Means) -> DataFrame:
+    """Each centre once per ``start``, with its nearest ``group`` and the ``gap`` to its mean."""
+    listed = F.from_json(F.lit(json.dumps(means)), "array<array<array<double>>>")
+    tried = profiles.select("*", F.posexplode(listed).alias("start", "means"))
+    gaps = F.transform("means", lambda x, at: F.struct(_distance_to(x).alias("gap"), at.alias("group")))
+    return tried.select(*profiles.columns, "start", F.inline(F.array(F.array_min(gaps))))
+
+
+def _exact_mean(value: Column) -> Column:
+    return F.sum(F.rint(value / _GRAIN).cast("bigint")) * _GRAIN / F.count("*")
+
+
+def _seeds(profiles: DataFrame, n_clusters: int) -> Means:
+    """k-means++, with hashes of the centres' ids for chance. Far profiles are likelier picks."""
+    means: Means = [[] for _ in range(N_STARTS)]
+    for number in range(n_clusters):
+        wait = -F.log(F.xxhash64("centre_id", "start", F.lit(number)) / 2.0**64 + 0.5)
+        urge = F.struct(F.coalesce("gap", F.lit(1.0)) / wait, "centre_id")
+        picks = _assigned(profiles, means).groupBy("start").agg(F.max_by("profile", urge))
+        for start, profile in picks.collect():
+            means[start].append(profile)
+    return means
+
+
+def _k_means(profiles: DataFrame, n_clusters: int) -> DataFrame:
+    """Add ``group``. All starts iterate together, and only their means are collected."""
+    means = _seeds(profiles, n_clusters)
+    mean = F.array(*[_exact_mean(F.col("profile")[hour]) for hour in HOURS])
+    for _ in range(MAX_ITERATIONS):
+        moved = _assigned(profiles, means).groupBy("start", "group").agg(mean).collect()
+        if all(means[start][group] == new for start, group, new in moved):
+            break
+        for start, group, new in moved:
+            means[start][group] = new
+    costs = _assigned(profiles, means).groupBy("start").agg(_exact_mean(F.col("gap")))
+    _, best = min((cost, start) for start, cost in costs.collect())
+    return _assigned(profiles, [means[best]])

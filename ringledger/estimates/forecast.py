@@ -6,6 +6,7 @@ Most centres are too small for a model of their own, so the forecast borrows fro
              x the centre's recent share of that total
              x how much the centre leans towards that weekday
 
+Every earlier date counts, less with age.
 The usual total is a median, and a share is unmoved when all centres surge or lose records
 together, so neither surges nor half-loaded days leak into the forecast.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import or_zero
@@ -26,24 +27,31 @@ from ringledger.sources.facts import BY_CENTRE_DAY
 # A day's weight in a centre's share halves with every so many days of age.
 HALF_LIFE_DAYS = 14
 
-# The usual total of a weekday is the median of its latest so many dates.
-RECENT_WEEKS = 8
+# A weekday's usual total rests on a seventh of the dates, so they fade more slowly.
+WEEKDAY_HALF_LIFE_DAYS = 28
 
 # A centre's own weekday pattern gets half the say once it rests on this many calls.
 WEEKDAY_PRIOR_CALLS = 50
 
 
+def _weight(cut_off: date, half_life: int) -> Column:
+    """A date's weight. Whole numbers make sums exact, whatever the order of the rows."""
+    return F.ceil(F.pow(0.5, F.datediff(F.lit(cut_off), "call_date") / half_life) * 4096)
+
+
+def _usual_totals(network: DataFrame, cut_off: date) -> DataFrame:
+    """For each weekday, the weighted median of its dates' totals."""
+    weight, weekday = _weight(cut_off, WEEKDAY_HALF_LIFE_DAYS), Window.partitionBy("weekday")
+    is_past_half = 2 * F.sum(weight).over(weekday.orderBy("network")) >= F.sum(weight).over(weekday)
+    upper = network.withColumn("is_upper", is_past_half).where("is_upper")
+    return upper.groupBy("weekday").agg(F.min("network").alias("usual"))
+
+
 def predict_days(history: DataFrame, cut_off: date, horizon: int) -> DataFrame:
     """The ``forecast`` per centre and date from ``cut_off`` on, given earlier daily counts."""
     network = history.groupBy("call_date").agg(F.sum("incoming").alias("network"))
     network = network.withColumn("weekday", weekday_number("call_date"))
-    recency = F.row_number().over(Window.partitionBy("weekday").orderBy(F.desc("call_date")))
-    usual = (
-        network.withColumn("recency", recency)
-        .where(F.col("recency") <= RECENT_WEEKS)
-        .groupBy("weekday")
-        .agg(F.median("network").alias("usual"))
-    )
+    usual = _usual_totals(network, cut_off)
     last_date = cut_off + timedelta(days=horizon - 1)
     timeline = (
         history.groupBy("centre_id")
@@ -53,9 +61,7 @@ def predict_days(history: DataFrame, cut_off: date, horizon: int) -> DataFrame:
         .withColumn("weekday", weekday_number("call_date"))
         .join(history, list(BY_CENTRE_DAY), "left")
     )
-    # Whole-number weights make the sums exact, so they don't depend on the order of the rows.
-    age = F.datediff(F.lit(cut_off), "call_date")
-    weight = F.ceil(F.pow(0.5, age / HALF_LIFE_DAYS) * 4096)
+    weight = _weight(cut_off, HALF_LIFE_DAYS)
     centre = Window.partitionBy("centre_id")
     centre_weekday = Window.partitionBy("centre_id", "weekday")
     incoming, everyone = F.col("incoming"), F.col("network")
