@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.functions.numbers import total
 from ringledger.functions.rules import is_answered
 from ringledger.functions.times import SECOND, day_of, micros_between
 from ringledger.operators.intervals import merge_intervals
+from ringledger.operators.joins import stack
 
 
 def agent_legs(raw_cdrs: DataFrame) -> DataFrame:
@@ -28,11 +30,13 @@ def daily_workload(raw_cdrs: DataFrame) -> DataFrame:
         F.col("answer_time").alias("last_answer"),
     )
     measures = {"n_calls": F.sum, "talk_seconds": F.sum, "last_answer": F.max}
-    stretches = merge_intervals(legs, shift, "answer_time", "end_time", measures=measures)
-    return stretches.groupBy(*shift).agg(
+    # Legs without a length would merge with nothing and crowd the window, so they go round it.
+    lasts = F.col("end_time") > F.col("answer_time")
+    busy = merge_intervals(legs.where(lasts), shift, "answer_time", "end_time", measures=measures)
+    return stack(busy, legs.where(~lasts)).groupBy(*shift).agg(
         F.sum("n_calls").alias("n_calls"),
         F.sum("talk_seconds").alias("talk_seconds"),
         F.min("answer_time").alias("first_answer"),
         F.max("last_answer").alias("last_answer"),
-        (F.sum(micros_between("answer_time", "end_time")) / SECOND).alias("busy_seconds"),
+        (total(micros_between("answer_time", "end_time")) / SECOND).alias("busy_seconds"),
     )

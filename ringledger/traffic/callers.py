@@ -14,6 +14,7 @@ from ringledger.functions.rules import is_answered, is_known_caller
 from ringledger.functions.times import DAY, HOUR, SECOND, micros_between, week_start
 from ringledger.operators.asof import count_followed, next_event
 from ringledger.operators.intervals import merge_intervals
+from ringledger.runtime import materialize
 
 CALLER = ("centre_id", "caller_name")
 
@@ -57,8 +58,9 @@ def merged_calls(calls: DataFrame, gap: int = TRANSFER_GAP) -> DataFrame:
 
 def recoveries(calls: DataFrame, patience: int = DAY) -> DataFrame:
     """Each abandoned call of a known caller, with their next answered call if it came in time."""
+    relevant = calls.where(is_known_caller() & (F.col("is_abandoned") | is_answered()))
     abandoned = next_event(
-        calls.where(is_known_caller()),
+        materialize(relevant.select(*CALLER, "cdr_id", "start_time", "answer_time", "is_abandoned")),
         CALLER,
         time="start_time",
         tie_break="cdr_id",

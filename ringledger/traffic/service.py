@@ -9,6 +9,7 @@ from ringledger.functions.numbers import floor_div, percent, total
 from ringledger.functions.rules import is_answered
 from ringledger.functions.times import SECOND, hour_start, micros_between
 from ringledger.operators.intervals import daily_peaks
+from ringledger.operators.joins import join_summary
 from ringledger.operators.quantiles import exact_quantiles
 from ringledger.runtime import materialize
 from ringledger.sources.facts import BY_CENTRE_DAY
@@ -50,18 +51,30 @@ def patience_curves(calls: DataFrame, step_seconds: int = 10) -> DataFrame:
     The waits of abandoned calls alone understate patience, since patient callers get answered.
     The Kaplan-Meier estimate counts every other call as patient for as long as it was seen
     waiting, which for a call that went to voicemail is until the message began.
+
+    The product runs over the exact waits, first within each step and then across steps, so no
+    window holds all of a centre's calls. ``waited_seconds`` is the step's end, which it includes.
     """
     message = F.when(is_answered(), 0).otherwise(F.col("duration").cast("bigint") * SECOND)
     waited = micros_between("start_time", F.coalesce("answer_time", "end_time")) - message
-    step = floor_div(waited, step_seconds * SECOND) * step_seconds
-    centre = Window.partitionBy("centre_id")
-    holds_on = 1 - F.col("n_abandoned") / F.col("n_waiting")
-    return (
+    step_end = (floor_div(F.greatest(waited, F.lit(1)) - 1, step_seconds * SECOND) + 1) * step_seconds
+    step, centre = ["centre_id", "waited_seconds"], Window.partitionBy("centre_id")
+    waits = materialize(
         calls.where(waited >= 0)
-        .groupBy("centre_id", step.alias("waited_seconds"))
-        .agg(F.count("*").alias("n_waiting"), F.count_if("is_abandoned").alias("n_abandoned"))
-        .withColumn("n_waiting", F.sum("n_waiting").over(centre.orderBy(F.desc("waited_seconds"))))
-        .withColumn("pct_holding", F.product(holds_on).over(centre.orderBy("waited_seconds")) * 100)
+        .groupBy("centre_id", step_end.alias("waited_seconds"), waited.alias("waited"))
+        .agg(F.count("*").alias("n"), F.count_if("is_abandoned").alias("lost"))
+    )
+    entering = F.sum("n").over(centre.orderBy(F.desc("waited_seconds")))
+    steps = waits.groupBy(*step).agg(F.sum("n").alias("n"))
+    steps = steps.select(*step, entering.alias("n_waiting"))
+    gone = F.sum("n").over(Window.partitionBy(*step).orderBy("waited")) - F.col("n")
+    holding = F.product("holds_on").over(centre.orderBy("waited_seconds"))
+    return (
+        join_summary(waits, steps, step)
+        .withColumn("holds_on", 1 - F.col("lost") / (F.col("n_waiting") - gone))
+        .groupBy(*step, "n_waiting")
+        .agg(F.sum("lost").alias("n_abandoned"), F.product("holds_on").alias("holds_on"))
+        .select(*step, "n_waiting", "n_abandoned", (holding * 100).alias("pct_holding"))
     )
 
 

@@ -5,18 +5,24 @@ WITH waits AS (
     date_diff('microsecond', start_time, coalesce(answer_time, end_time - to_seconds(duration)))
       AS waited
   FROM centre_calls
-), steps AS (
+), instants AS (
   SELECT
     centre_id,
-    waited // 10_000_000 * 10 AS waited_seconds,
-    (sum(count(*)) OVER (PARTITION BY centre_id ORDER BY waited_seconds DESC))::BIGINT AS n_waiting,
-    count(*) FILTER (is_abandoned) AS n_abandoned
+    waited,
+    (sum(count(*)) OVER (PARTITION BY centre_id ORDER BY waited DESC))::BIGINT AS at_risk,
+    count(*) FILTER (is_abandoned) AS lost
   FROM waits
   WHERE waited >= 0
-  GROUP BY centre_id, waited_seconds
+  GROUP BY centre_id, waited
+), curve AS (
+  SELECT *, product(1 - lost / at_risk) OVER (PARTITION BY centre_id ORDER BY waited) AS holding
+  FROM instants
 )
 SELECT
-  *,
-  product(1 - n_abandoned / n_waiting) OVER (PARTITION BY centre_id ORDER BY waited_seconds) * 100
-    AS pct_holding
-FROM steps
+  centre_id,
+  greatest((waited + 9_999_999) // 10_000_000, 1) * 10 AS waited_seconds,
+  max(at_risk) AS n_waiting,
+  sum(lost)::BIGINT AS n_abandoned,
+  min(holding) * 100 AS pct_holding
+FROM curve
+GROUP BY ALL

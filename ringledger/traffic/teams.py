@@ -6,7 +6,7 @@ meet only within a cell. Nearly every cell is quiet, and its few links are simpl
 
 A crowded cell, as when one call is logged for thousands of extensions, has too many links to
 list. But extensions that stand alike in all crowded cells have the same partners there, so those
-partners are listed for just one of them, their stand-in.
+partners are counted for just one of them, their stand-in. Teams need only a few links per leg.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ def transfer_teams(raw_cdrs: DataFrame, gap: int = TRANSFER_GAP, crowd: int = CR
         counts = neighbours.groupBy("node").count()
     else:
         sides = [look_up(marks, crowded, "hash") for marks in (starts, ends)]
-        stand_ins, shared = _crowd_links(_crowd_marks(*sides))
-        counts = _count_with_crowds(neighbours, stand_ins, shared)
-        links = stack(links, materialize(both_ways(shared, "stand_in", "neighbour")))
+        marks = _crowd_marks(*sides)
+        counts = _count_with_crowds(neighbours, *_crowd_links(marks))
+        links = stack(links, materialize(both_ways(_spanning_links(marks), "node", "neighbour")))
     members = materialize(
         counts.join(connected_components(links), "node", "left").withColumn(
             "component", F.coalesce("component", "node")
@@ -126,6 +126,18 @@ def _crowd_marks(starts: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
+def _spanning_links(marks: DataFrame) -> DataFrame:
+    """At most four links per mark that connect whatever all links of its cell would.
+
+    Each half of a window reaches an edge of its cell. So a start that meets any such half meets
+    the longest, a half that meets any start meets the outermost, and those two meet each other.
+    """
+    mark = F.struct("node", "low", "high")
+    outermost = F.array(F.min_by(mark, "low"), F.max_by(mark, "high")).alias("outermost")
+    sides = marks.groupBy(*CELL, (~F.col("is_end")).alias("is_end"), "half").agg(outermost)
+    return _meetings(marks, sides.select(*CELL, "is_end", F.inline("outermost")), [*CELL, "is_end"])
+
+
 def _crowd_links(marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each node's ``stand_in``, and every ``neighbour`` that a stand-in has in crowded cells."""
     # Nodes with equal sets of marks are recognised by a 128-bit digest of the set.
@@ -144,7 +156,7 @@ def _crowd_links(marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     n_tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = marks.withColumn("salt", F.pmod(F.hash("node"), "n_parts")).repartition(n_tasks, *key)
     shared = _meetings(seeking, parts.hint("merge"), key).distinct()
-    return stand_ins, materialize(shared.withColumnRenamed("node", "stand_in"))
+    return stand_ins, shared.withColumnRenamed("node", "stand_in")
 
 
 def _count_with_crowds(neighbours: DataFrame, stand_ins: DataFrame, shared: DataFrame) -> DataFrame:
