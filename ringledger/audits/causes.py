@@ -3,7 +3,8 @@
 A day's gap is its incoming calls minus the calls that its queues report. The gap is first split
 into signed effects that add up to it exactly, each with a cause and a place. Then the causes that
 push furthest in the direction of the gap are ranked, and each is narrowed to the centre, number,
-hour, label or queue where it is concentrated.
+hour, label or queue where it is concentrated. Missing or surplus records have no hour or number of
+their own, so each hour and number is compared with its usual share of its centre's calls.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from ringledger.functions.numbers import or_zero, percent, total
 from ringledger.functions.rules import has_kpi_label, in_business_hours
 from ringledger.functions.times import hour_of
 from ringledger.kpis.verdicts import CLEAN, fresh_verdicts
-from ringledger.operators.days import days_in
 from ringledger.operators.joins import join_summary, stack
 from ringledger.runtime import materialize
 from ringledger.settings import OVERFLOW_LABEL
@@ -41,6 +41,9 @@ DIMENSIONS = ("queue_id", "to_id", "centre_id", "call_hour", "queue_label")
 # A slice stands for its cause if it holds at least this share of the cause's calls.
 CONCENTRATION = 0.5
 
+# Hours, a number or centres that usually make up more than this share narrow nothing down.
+WIDESPREAD = 0.8
+
 _DAY_CAUSE = ("call_date", "cause")
 
 
@@ -89,8 +92,9 @@ def _remainders(calls: DataFrame, queue_days: DataFrame) -> DataFrame:
         .agg(
             (F.count("start_time") - total("real_calls")).alias("effect"),
             F.sum(overflow).alias("overflow"),
+            total("real_calls").alias("reported"),
         )
-        .select(*BY_CENTRE_DAY, cause.alias("cause"), effect)
+        .select(*BY_CENTRE_DAY, cause.alias("cause"), effect, "reported")
     )
 
 
@@ -108,9 +112,12 @@ def gap_effects(facts: Facts) -> DataFrame:
 
 def root_causes(tables: Snapshot, top: int = 3) -> DataFrame:
     """The ``top`` causes of every day that isn't clean, each with its slice and a sentence."""
-    verdicts = materialize(fresh_verdicts(Facts(tables)).where(F.col("drift_status") != CLEAN))
-    effects = materialize(gap_effects(Facts(tables, days_in(verdicts, "call_date"))))
-    findings = _with_best_slice(_leading_causes(effects, top), effects)
+    facts = Facts(tables)
+    verdicts = materialize(fresh_verdicts(facts).where(F.col("drift_status") != CLEAN))
+    effects = materialize(gap_effects(facts).join(verdicts, "call_date", "left_semi"))
+    slices = stack(_own_slices(effects), _unusual_slices(facts.centre_calls, effects))
+    n_centres = facts.tracked_numbers.select("centre_id").distinct().count()
+    findings = _with_best_slice(_leading_causes(effects, top), slices, n_centres)
     return (
         verdicts.select("call_date", "drift_status")
         .join(findings, "call_date", "left")
@@ -134,15 +141,66 @@ def _leading_causes(effects: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _with_best_slice(causes: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add the narrowest slice in which a cause is concentrated, or else its largest slice."""
+def _own_slices(effects: DataFrame) -> DataFrame:
+    """Each cause's effect by every dimension that its rows have."""
     values = F.array(*[F.col(name).cast("string") for name in DIMENSIONS])
-    slices = (
+    return (
         effects.select(*_DAY_CAUSE, "effect", F.posexplode(values).alias("breadth", "slice_value"))
         .where(F.col("slice_value").isNotNull())
         .groupBy(*_DAY_CAUSE, "breadth", "slice_value")
         .agg(F.sum("effect").alias("effect"))
     )
+
+
+def _against_usual_shares(calls: DataFrame, effects: DataFrame) -> DataFrame:
+    """For each number and hour, the records ``expected`` of the reported calls and those found."""
+    by_slice = ["breadth", "slice_value"]
+    hour = F.format_string("%02d", F.hour("start_time"))
+    breadths = F.lit([DIMENSIONS.index("to_id"), DIMENSIONS.index("call_hour")])
+    sliced = F.explode(F.map_from_arrays(breadths, F.array("to_id", hour))).alias(*by_slice)
+    counts = calls.where(in_business_hours()).select(*BY_CENTRE_DAY, sliced)
+    counts = materialize(counts.groupBy(*BY_CENTRE_DAY, *by_slice).count())
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("centre_id", "breadth"))
+    usual = counts.groupBy("centre_id", *by_slice).agg(F.sum("count").alias("n"))
+    return (
+        effects.where(F.col("cause").isin("records_missing", "records_unreported"))
+        .join(usual.withColumn("share", share), "centre_id")
+        .join(counts, [*BY_CENTRE_DAY, *by_slice], "left")
+        .groupBy(*_DAY_CAUSE, *by_slice)
+        .agg(
+            F.sum(F.col("share") * F.col("reported")).alias("expected"),
+            total("count").alias("found"),
+            F.sum("reported").alias("reported"),
+        )
+    )
+
+
+def _unusual_slices(calls: DataFrame, effects: DataFrame) -> DataFrame:
+    """The numbers, and the span of hours, whose records are off by half or more."""
+    effect = F.col("found") - F.col("expected")
+    towards_cause = F.when(F.col("cause") == "records_missing", -effect).otherwise(effect)
+    number = F.when(F.col("breadth") == DIMENSIONS.index("to_id"), F.col("slice_value"))
+    until = F.max("slice_value").try_cast("bigint") + 1
+    hours = F.format_string("%s:00 to %02d:00", F.min("slice_value"), until)
+    return (
+        _against_usual_shares(calls, effects)
+        .where(towards_cause >= F.col("expected") / 2)
+        .groupBy(*_DAY_CAUSE, "breadth", number.alias("number"))
+        .agg(
+            hours.alias("hours"),
+            F.rint(F.sum(effect)).cast("bigint").alias("effect"),
+            F.try_divide(F.sum("expected"), F.max("reported")).alias("usual_share"),
+        )
+        .where(F.col("usual_share") <= WIDESPREAD)
+        .select(*_DAY_CAUSE, "breadth", F.coalesce("number", "hours").alias("slice_value"), "effect")
+    )
+
+
+def _with_best_slice(causes: DataFrame, slices: DataFrame, n_centres: int) -> DataFrame:
+    """Add the narrowest slice in which a cause is concentrated, or else its largest slice.
+
+    A cause that is concentrated nowhere and touches nearly every centre is put down to them all.
+    """
     slice_calls = F.col("effect") * F.col("direction")
     is_concentrated = slice_calls >= F.col("cause_calls") * CONCENTRATION
     narrowest_else_largest = F.struct(
@@ -151,10 +209,12 @@ def _with_best_slice(causes: DataFrame, effects: DataFrame) -> DataFrame:
         "breadth",
         "slice_value",
     )
+    is_general = ~is_concentrated & (F.col("n_centres") > max(1, WIDESPREAD * n_centres))
+    dimension = F.get(F.lit(list(DIMENSIONS)), "breadth")
     chosen = F.struct(
-        F.get(F.lit(list(DIMENSIONS)), "breadth").alias("slice_by"),
-        "slice_value",
-        slice_calls.alias("slice_calls"),
+        F.when(is_general, "all_centres").otherwise(dimension).alias("slice_by"),
+        F.when(~is_general, F.col("slice_value")).alias("slice_value"),
+        F.when(is_general, F.col("cause_calls")).otherwise(slice_calls).alias("slice_calls"),
     )
     return (
         join_summary(slices, causes, _DAY_CAUSE)
@@ -168,13 +228,14 @@ def _with_best_slice(causes: DataFrame, effects: DataFrame) -> DataFrame:
 
 def _sentence() -> Column:
     wording = F.map_from_arrays(F.lit(list(CAUSES)), F.lit(list(CAUSES.values())))
+    place = F.when(F.col("slice_by") == "all_centres", "all centres are affected").otherwise(
+        F.format_string("%s %s accounts for %d", "slice_by", "slice_value", "slice_calls")
+    )
     finding = F.format_string(
-        "%d calls %s, against a gap of %d; %s %s accounts for %d.",
+        "%d calls %s, against a gap of %d; %s.",
         "cause_calls",
         F.try_element_at(wording, "cause"),
         F.abs("gap"),
-        "slice_by",
-        "slice_value",
-        "slice_calls",
+        place,
     )
     return F.when(F.isnull("cause_calls"), "Neither feed counts a call.").otherwise(finding)
