@@ -1,7 +1,7 @@
 """The warehouse as a catalog database, for dashboards and anyone else who speaks SQL.
 
-The tables are external and meant for reading: each partition points at the folder that the
-newest manifest names. The views are ordinary catalog views, so they follow the tables.
+Each table's name is a view with exactly its columns, so SQL can read it and can't write it. Behind
+it, the external table ``_<name>`` points at the folders that the newest manifest names.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ def sync(spark: SparkSession, history: History) -> None:
 def _sync_database(spark: SparkSession, history: History, newest: Manifest, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(history.root.path)}")
     for table in (*STORED_TABLES, *SETTINGS_TABLES):
-        _sync_table(spark, history, newest, table, f"{database}.{table.name}")
+        _sync_table(spark, history, newest, table, f"{database}._{table.name}")
+        shown = f"SELECT {', '.join(table.columns)} FROM {database}._{table.name}"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{table.name} AS {shown}")
     for view in VIEWS:
         if not spark.catalog.tableExists(f"{database}.{view}"):
             query = (resources.files(__package__) / "views" / f"{view}.sql").read_text()

@@ -5,7 +5,7 @@ SELECT
     AS weekday_name,
   bigint(dayofweek(day) - 1) AS weekday_num,
   round(sum(volume) / count(DISTINCT day) * 10) / 10 AS avg_calls
-FROM {database}.raw_queue_splits
+FROM {database}._raw_queue_splits
 WHERE period_type = 'day'
 GROUP BY ALL
 ORDER BY month, weekday_num

@@ -4,10 +4,10 @@ WITH readings (call_date, measure, label, amount) AS (
   SELECT call_date, 'call', NULL, int(is_abandoned) FROM {database}.v_logical_calls
   UNION ALL
   SELECT day, 'offered', queue_label, volume
-  FROM {database}.raw_queue_splits WHERE period_type = 'day'
+  FROM {database}._raw_queue_splits WHERE period_type = 'day'
   UNION ALL
   SELECT day, stack(2, 'lost', queue_label, abandoned_calls, 'talk', queue_label, average_talk_time)
-  FROM {database}.raw_queue_stats WHERE date_end = date_start
+  FROM {database}._raw_queue_stats WHERE date_end = date_start
 ),
 days AS (
   SELECT

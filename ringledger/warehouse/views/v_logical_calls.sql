@@ -7,5 +7,5 @@ SELECT
   bigint(dayofweek(day) - 1) AS day_of_week,
   elt(dayofweek(day), 'Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday')
     AS day_name
-FROM {database}.raw_cdrs AS calls
+FROM {database}._raw_cdrs AS calls
 SEMI JOIN {database}.tracked_numbers AS tracked ON tracked.to_id = calls.to_id

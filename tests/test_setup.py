@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ringledger.plans.queries import setup_warehouse
 from ringledger.plans.setup import set_up, update_settings
@@ -29,13 +30,21 @@ def taken_over(spark, messy, tmp_path_factory) -> tuple[Warehouse, str]:
 
 @pytest.mark.parametrize("table", STORED_TABLES, ids=lambda table: table.name)
 def test_rows_are_taken_over_unchanged(spark, messy, taken_over, table):
-    in_catalog = spark.table(f"{taken_over[1]}.{table.name}").select(*table.columns)
+    in_catalog = spark.table(f"{taken_over[1]}.{table.name}")
     given = Warehouse(spark, messy).read(table)
     if table is TRUST_STATE:
         in_catalog = in_catalog.join(given, "id", "left_semi")
     assert_same(in_catalog, given)
 
 
+def test_sql_cannot_write_past_the_key_checks(spark, taken_over):
+    name = f"{taken_over[1]}.queue_config"
+    before = rows(spark.table(name))
+    with pytest.raises(AnalysisException):
+        spark.sql(f"INSERT INTO {name} (queue_id) VALUES ('q'), (NULL)")
+    assert rows(spark.table(name)) == before
+
+
 @pytest.mark.parametrize("view", VIEWS)
 def test_views_equal_the_reports(spark, messy, taken_over, view):
     report = QUERIES[view.removeprefix("v_")](spark, messy)
