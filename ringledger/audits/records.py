@@ -56,7 +56,7 @@ def surplus_copies(raw_cdrs: DataFrame) -> DataFrame:
         F.count("*").alias("n_copies"), F.min(F.struct("cdr_id", "outcome")).alias("kept")
     )
     return (
-        look_up(suspects, materialize(calls), "call")
+        join_summary(suspects, calls, ["call"])
         .where(F.col("cdr_id") != F.col("kept.cdr_id"))
         .select(
             "cdr_id",

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.numbers import as_column, or_zero, percent, rounded, total
-from ringledger.functions.rules import has_kpi_label, is_answered
-from ringledger.functions.times import month_start, weekday_name, weekday_number
+from ringledger.functions.rules import has_kpi_label, is_abandoned, is_answered
+from ringledger.functions.times import day_of, month_start, weekday_name, weekday_number
 from ringledger.settings import LABELS
 from ringledger.sources.facts import BY_CENTRE_DAY, BY_DAY, Facts
 
@@ -59,9 +59,9 @@ def queue_totals(stats: DataFrame, by: Sequence[str] = BY_DAY) -> DataFrame:
 
 
 def daily_kpis(
-    calls: DataFrame, splits: DataFrame, stats: DataFrame, by: Sequence[str] = BY_DAY
+    totals: DataFrame, splits: DataFrame, stats: DataFrame, by: Sequence[str] = BY_DAY
 ) -> DataFrame:
-    """KPIs 1 to 8 and the drift between the feeds, for each ``by`` that has a call.
+    """KPIs 1 to 8 and the drift between the feeds, for each row of ``call_totals``.
 
     Shares are taken of the incoming calls, not of the queue total, so they need not add up to
     100. Queue figures that are missing count as 0.
@@ -69,8 +69,7 @@ def daily_kpis(
     volumes = {label: or_zero(name) for label, name in VOLUMES.items()}
     offered = sum(volumes.values())
     return (
-        call_totals(calls, by)
-        .join(label_volumes(splits, by), list(by), "left")
+        totals.join(label_volumes(splits, by), list(by), "left")
         .join(queue_totals(stats, by), list(by), "left")
         .select(
             *by,
@@ -93,14 +92,24 @@ def daily_kpis(
     )
 
 
+def _tracked_totals(facts: Facts, by: Sequence[str]) -> DataFrame:
+    """``call_totals`` of the tracked numbers. Only counts, never calls, meet the settings."""
+    records = facts.raw_cdrs.withColumns(
+        {"call_date": day_of("start_time"), "is_abandoned": is_abandoned()}
+    )
+    per_number = call_totals(records, ["to_id", "call_date"]).join(facts.tracked_numbers, "to_id")
+    return per_number.groupBy(*by).agg(*[F.sum(name).alias(name) for name in (INCOMING, DROPPED)])
+
+
 def overall_kpis(facts: Facts) -> DataFrame:
     """The daily KPIs of all centres together, counting every stored queue."""
-    return daily_kpis(facts.logical_calls, facts.day_splits, facts.one_day_stats)
+    return daily_kpis(_tracked_totals(facts, BY_DAY), facts.day_splits, facts.one_day_stats)
 
 
 def centre_kpis(facts: Facts) -> DataFrame:
     """The daily KPIs of each centre, counting its own tracked numbers and queues."""
-    return daily_kpis(facts.centre_calls, facts.centre_splits, facts.centre_stats, BY_CENTRE_DAY)
+    totals = _tracked_totals(facts, BY_CENTRE_DAY).dropna(subset="call_date")
+    return daily_kpis(totals, facts.centre_splits, facts.centre_stats, BY_CENTRE_DAY)
 
 
 def incoming_calls(calls: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ BROADCAST_BYTES = 8 * 2**20
 HOT_KEY_SAMPLE = 0.001
 MAX_HOT_KEYS = 100_000
 
+# A sieve has at most so many 64-bit words, however many keys went into it.
+SIEVE_WORDS = 2**22
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -58,3 +61,23 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
         rows.join(hot, key, "left_semi").join(hot_dimension, key, how),
         rows.join(hot, key, "left_anti").join(dimension, key, how),
     )
+
+
+def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """A semi join for far more ``rows`` than ``keys``, which shuffles few rows that don't match.
+
+    The keys set three bits each in a Bloom filter of bounded size, which is broadcast and lets
+    every matching row through. The exact join follows. With tens of millions of keys the filter
+    fills up and passes more rows, which costs time and changes no result.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), SIEVE_WORDS)
+    a, b, c = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (hashed, F.shiftright(hashed, 6), F.shiftright(hashed, 12))
+    )
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    sieved = rows.join(F.broadcast(sieve), passes, "left_semi")
+    return sieved.join(keys.select(key).distinct(), key, "left_semi")

@@ -7,6 +7,7 @@ each replacing a stored call with its id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.rules import batch_name
 from ringledger.functions.times import day_of
 from ringledger.operators.days import Days, days_in, falls_on
+from ringledger.operators.joins import having_key
 from ringledger.operators.merge import conform, last_per_key
 from ringledger.plans.quarantine import accepted, quarantine, with_evidence
 from ringledger.runtime import materialize, run_together
@@ -26,11 +28,18 @@ from ringledger.warehouse import Transaction
 RECORD_ORDER = ("target_date", "account_id", "page_no", "pos")
 
 
+def loadable_records(
+    pages: DataFrame, stage: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The parsed records of the dates whose fetches are all complete."""
+    states = cdr_pages.check_pages(pages, stage)
+    ready, _ = cdr_pages.readiness(states)
+    return cdr_pages.call_records(pages, states, ready)
+
+
 def pending_records(pages: DataFrame) -> tuple[DataFrame, Days]:
     """The accepted records of the dates that can be loaded, and those dates."""
-    states = cdr_pages.check_pages(pages)
-    ready, _ = cdr_pages.readiness(states)
-    records = materialize(accepted(cdr_pages.call_records(pages, states, ready)))
+    records = materialize(accepted(loadable_records(pages)))
     return records, days_in(records, "target_date")
 
 
@@ -63,14 +72,13 @@ def replace_call_days(
 
 def resent_calls(calls: DataFrame, records: DataFrame) -> DataFrame:
     """The id and start of the ``calls`` that share an id with ``records``."""
-    ids = records.select("cdr_id").distinct()
-    return calls.select("cdr_id", "start_time").join(ids, "cdr_id", "left_semi")
+    return having_key(calls.select("cdr_id", "start_time"), records, "cdr_id")
 
 
 def store_calls(changes: Transaction, records: DataFrame) -> None:
     """Write accepted records, rewriting only the dates that gain or lose a call.
 
-    A resent id may be stored on any date, so two columns of all other dates are searched. Only
+    A resent id may be stored on any date, so two columns of all other dates are sieved. Only
     the few ids found there, not all incoming ones, are then joined to whole stored rows.
     """
     dates = records.select("target_date", day_of("start_time")).distinct().collect()
@@ -91,9 +99,7 @@ def load_calls(changes: Transaction, days: Days | None = None) -> None:
     A date with a broken page chain or without a usable record changes nothing.
     """
     pages = landed.responses(changes, "cdrs", days)
-    states = cdr_pages.check_pages(pages, changes.stage)
-    ready, _ = cdr_pages.readiness(states)
-    load_records(changes, cdr_pages.call_records(pages, states, ready))
+    load_records(changes, loadable_records(pages, changes.stage))
 
 
 def load_records(changes: Transaction, parsed: DataFrame) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.operators.days import Days, days_in, falls_on
-from ringledger.operators.joins import stack
+from ringledger.operators.joins import having_key, stack
 from ringledger.operators.merge import last_per_key
 from ringledger.plans.call_load import RECORD_ORDER, replace_call_days, resent_calls
 from ringledger.plans.quarantine import accepted, quarantine, with_evidence
@@ -87,11 +87,15 @@ def _note_pages(changes: Transaction, table: Table, pages: DataFrame) -> tuple[D
 
 
 def _load_pages(changes: Transaction, baseline: Snapshot, pages: DataFrame) -> None:
-    (_, states), _ = run_together(
+    known = changes.read(HELD_PAGES, days_in(pages, "target_date"))
+    (days, states), _ = run_together(
         changes.spark,
         lambda: _note_pages(changes, HELD_PAGES, pages),
         lambda: changes.append(HELD_BODIES, pages),
     )
+    # A page that is repeated, or already superseded, leaves its date as it is.
+    news = changes.read(HELD_PAGES, days).join(known, "response_id", "left_anti")
+    states = states.join(news.select("target_date"), "target_date", "left_semi")
     ready, held_back = cdr_pages.readiness(states)
     days = ready | (held_back & changes.written_days(HELD_RECORDS))
     if not days:
@@ -123,6 +127,7 @@ def _rederive_calls(changes: Transaction, baseline: Snapshot, changed: DataFrame
     # A record of another date matters only as a rival for its id, so the rest of it isn't read.
     rivals = held.where(~on_touched_day).select("cdr_id", "start_time", *RECORD_ORDER)
     stored = baseline.read(RAW_CDRS, touched - loaded)
-    records = stack(held.where(on_touched_day), rivals)
+    own = held.where(on_touched_day)
+    records = stack(own, having_key(rivals, stack(own, stored), "cdr_id"))
     calls = replace_call_days(stored, records, loaded, changes.now)
     changes.replace(RAW_CDRS, calls.where(on_touched_day), touched)
