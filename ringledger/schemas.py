@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -18,6 +20,7 @@ class Table:
         required: Columns besides the key that may not be null.
         defaults: Values for columns that a writer leaves out.
         audit_time: The column that gets the run's clock when a writer leaves it out.
+        combine: For a table to which changes are appended, what makes its rows of them.
     """
 
     name: str
@@ -27,6 +30,7 @@ class Table:
     required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     audit_time: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -89,6 +93,14 @@ VALIDATION_DAYS = Table(
     "tech_signoff_at timestamp_ntz, ops_signoff_at timestamp_ntz, final_decision string",
     key=("call_date",),
 )
+
+# When each day's verdict last changed. A sign-off from before then is for other numbers.
+VERDICT_TIMES = Table("verdict_times", "call_date date, verdict_at timestamp_ntz")
+
+# Later versions of ledger rows, each the whole row as it stood after a change.
+LEDGER_REVISIONS = Table(
+    "ledger_revisions", f"revision_id bigint, {VALIDATION_DAYS.ddl}, verdict_at timestamp_ntz"
+)
 FACT_TABLES = (RAW_CDRS, RAW_QUEUE_STATS, RAW_QUEUE_SPLITS)
 STORED_TABLES = (QUEUE_CONFIG, *FACT_TABLES, TRUST_STATE, VALIDATION_DAYS)
 

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ringledger.files import Folder
 from ringledger.functions.numbers import total
-from ringledger.operators.days import Days
 from ringledger.schemas import Table
 from ringledger.warehouse import Transaction, Warehouse
 
@@ -74,20 +73,13 @@ class Inbox:
         )
 
 
-def add_counts(
-    changes: Transaction,
-    table: Table,
-    counts: DataFrame,
+def running_totals(
     by: Sequence[str],
+    counts: Sequence[str],
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> Days:
-    """Add a batch's counts to a table of running totals, and return the dates that changed.
+) -> Callable[[DataFrame], DataFrame]:
+    """How to ``combine`` a table to which each batch appends only its own counts.
 
-    ``derive`` adds the table's other columns, such as ratios, to the new totals.
+    ``derive`` adds the table's other columns, such as ratios, to the totals.
     """
-    sums = [total(name).alias(name) for name in counts.columns if name not in by]
-    return changes.merge(
-        table,
-        changes.stage(counts),
-        lambda stored, new: derive(stored.unionByName(new).groupBy(*by).agg(*sums)),
-    )
+    return lambda parts: derive(parts.groupBy(*by).agg(*[total(x).alias(x) for x in counts]))

@@ -11,7 +11,9 @@ from ringledger.functions.rules import is_answered
 from ringledger.functions.times import hour_start
 from ringledger.kpis.daily import incoming_calls, offered_calls
 from ringledger.kpis.verdicts import reconcile
+from ringledger.operators.days import days_in
 from ringledger.operators.joins import stack
+from ringledger.operators.merge import last_per_key
 from ringledger.schemas import (
     RAW_CDRS,
     RAW_QUEUE_SPLITS,
@@ -20,9 +22,26 @@ from ringledger.schemas import (
     DerivedTable,
 )
 from ringledger.sources.facts import BY_CENTRE_DAY, centre_calls, day_splits, with_centre
-from ringledger.streaming.batches import Inbox, add_counts
+from ringledger.streaming.batches import Inbox, running_totals
 from ringledger.warehouse import Snapshot, Transaction
 
+_BY_WINDOW = ["centre_id", "window_start", "window_end"]
+
+
+def _with_ratios(totals: DataFrame) -> DataFrame:
+    return totals.withColumns(
+        {
+            "pct_dropped": rounded(percent("abandoned", "incoming")),
+            "avg_duration_min": rounded(F.try_divide("talk_seconds", "n_timed") / 60.0),
+        }
+    )
+
+
+def _standing_alerts(versions: DataFrame) -> DataFrame:
+    """A window's version with the most calls is its newest. One without a rate is no alert."""
+    return last_per_key(versions, _BY_WINDOW, ["incoming"]).dropna(subset="pct_dropped")
+
+
 # The sum and count behind the mean duration are stored too, as a mean can't be added to.
 HOURLY_KPIS = DerivedTable(
     "hourly_kpis",
@@ -30,20 +49,34 @@ HOURLY_KPIS = DerivedTable(
     "answered bigint, pct_dropped double, avg_duration_min double, talk_seconds bigint, "
     "n_timed bigint",
     dated_by="hour_start",
+    combine=running_totals(
+        ["centre_id", "hour_start"],
+        ["incoming", "abandoned", "answered", "talk_seconds", "n_timed"],
+        _with_ratios,
+    ),
 )
 _WINDOW = (
     "centre_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, incoming bigint, "
     "abandoned bigint"
 )
-SLIDING_HOURS = DerivedTable("sliding_hours", _WINDOW, dated_by="window_start")
+SLIDING_HOURS = DerivedTable(
+    "sliding_hours",
+    _WINDOW,
+    dated_by="window_start",
+    combine=running_totals(_BY_WINDOW, ["incoming", "abandoned"]),
+)
 ABANDON_ALERTS = DerivedTable(
-    "abandon_alerts", f"{_WINDOW}, pct_dropped double", dated_by="window_start"
+    "abandon_alerts",
+    f"{_WINDOW}, pct_dropped double",
+    dated_by="window_start",
+    combine=_standing_alerts,
 )
 CENTRE_LEDGER = DerivedTable(
     "centre_ledger",
     "centre_id bigint, call_date date, incoming bigint, offered bigint, drift_pct double, "
     "drift_status string, blocks_trust boolean",
     dated_by="call_date",
+    combine=running_totals(BY_CENTRE_DAY, ["incoming", "offered"], reconcile),
 )
 
 # An hour raises an alert when at least this many calls, and this percentage, are abandoned.
@@ -65,14 +98,6 @@ def tracked_calls(tables: Snapshot, batch: DataFrame) -> DataFrame:
 def start_hourly_kpis(inbox: Inbox) -> StreamingQuery:
     """Keep ``hourly_kpis`` current."""
 
-    def with_ratios(totals: DataFrame) -> DataFrame:
-        return totals.withColumns(
-            {
-                "pct_dropped": rounded(percent("abandoned", "incoming")),
-                "avg_duration_min": rounded(F.try_divide("talk_seconds", "n_timed") / 60.0),
-            }
-        )
-
     def apply(changes: Transaction, batch: DataFrame) -> None:
         by = ["centre_id", "hour_start"]
         talk = F.when(is_answered(), F.col("duration"))
@@ -84,7 +109,7 @@ def start_hourly_kpis(inbox: Inbox) -> StreamingQuery:
             F.sum(talk).alias("talk_seconds"),
             F.count(talk).alias("n_timed"),
         )
-        add_counts(changes, HOURLY_KPIS, counts, by, with_ratios)
+        changes.append(HOURLY_KPIS, counts)
 
     return inbox.start("hourly_kpis", arriving_calls(inbox), apply)
 
@@ -95,22 +120,20 @@ def start_abandon_alerts(
     """Keep ``abandon_alerts`` current. Later calls can withdraw an alert as well as raise one."""
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        by = ["centre_id", "window_start", "window_end"]
-        counts = (
+        counts = changes.stage(
             tracked_calls(changes, batch)
             .withColumn("window", F.window("start_time", "60 minutes", "15 minutes"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .groupBy(*by)
+            .groupBy(*_BY_WINDOW)
             .agg(F.count("*").alias("incoming"), F.count_if("is_abandoned").alias("abandoned"))
         )
-        days = add_counts(changes, SLIDING_HOURS, counts, by)
+        changes.append(SLIDING_HOURS, counts)
+        totals = changes.read(SLIDING_HOURS, days_in(counts, "window_start"))
         abandoned = F.col("abandoned")
-        alerts = (
-            changes.read(SLIDING_HOURS, days)
-            .where((abandoned >= min_calls) & (abandoned * 100 >= F.col("incoming") * min_pct))
-            .withColumn("pct_dropped", percent(abandoned, "incoming"))
-        )
-        changes.replace(ABANDON_ALERTS, alerts, days)
+        is_alert = abandoned * 100 >= F.col("incoming") * min_pct
+        versions = totals.join(counts, _BY_WINDOW, "left_semi").where(abandoned >= min_calls)
+        rate = F.when(is_alert, percent(abandoned, "incoming"))
+        changes.append(ABANDON_ALERTS, versions.withColumn("pct_dropped", rate))
 
     return inbox.start("abandon_alerts", arriving_calls(inbox), apply)
 
@@ -125,7 +148,7 @@ def start_reconciliation(inbox: Inbox) -> StreamingQuery:
     def apply(changes: Transaction, batch: DataFrame) -> None:
         splits = with_centre(day_splits(batch), changes.read(TRACKED_QUEUES))
         counts = stack(incoming_calls(tracked_calls(changes, batch)), offered_calls(splits))
-        add_counts(changes, CENTRE_LEDGER, counts, BY_CENTRE_DAY, reconcile)
+        changes.append(CENTRE_LEDGER, counts)
 
     volumes = inbox.arrivals(RAW_QUEUE_SPLITS).drop("ingested_at")
     return inbox.start("reconciliation", stack(arriving_calls(inbox), volumes), apply)

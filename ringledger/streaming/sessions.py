@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.rules import is_answered, is_known_caller
-from ringledger.functions.times import MINUTE, day_of
-from ringledger.operators.days import Days, day_array, days_in
+from ringledger.functions.times import MINUTE
 from ringledger.operators.intervals import merge_intervals
 from ringledger.schemas import DerivedTable
 from ringledger.streaming.batches import Inbox
@@ -18,17 +15,25 @@ from ringledger.streaming.boards import arriving_calls, tracked_calls
 from ringledger.traffic.callers import CALLER
 from ringledger.warehouse import Snapshot, Transaction
 
+# A call this long or longer after the previous one opens a new session.
+SESSION_GAP = 30 * MINUTE
+
+
+def _joined(sessions: DataFrame) -> DataFrame:
+    """Merge each caller's sessions that follow on, whichever batches brought them."""
+    measures = dict.fromkeys(["n_calls", "n_answered", "n_abandoned"], F.sum)
+    return merge_intervals(sessions, CALLER, "first_start", "last_start", SESSION_GAP - 1, measures)
+
+
 # Single calls are stored too, since a late call may turn them into a redial.
 CALLER_SESSIONS = DerivedTable(
     "caller_sessions",
     "centre_id bigint, caller_name string, first_start timestamp_ntz, last_start timestamp_ntz, "
     "n_calls bigint, n_answered bigint, n_abandoned bigint",
     dated_by="last_start",
+    combine=_joined,
 )
 
-# A call this long or longer after the previous one opens a new session.
-SESSION_GAP = 30 * MINUTE
-
 
 def start_redial_sessions(inbox: Inbox) -> StreamingQuery:
     """Keep ``caller_sessions`` current. A late call may extend a session or join two."""
@@ -41,8 +46,8 @@ def redials(tables: Snapshot) -> DataFrame:
 
 
 def _add_calls(changes: Transaction, batch: DataFrame) -> None:
-    """Treat each new call as a session of one, and merge it with the stored sessions near it."""
-    singles = changes.stage(
+    """Treat each new call as a session of one, and append the sessions that those make."""
+    singles = (
         tracked_calls(changes, batch)
         .where(is_known_caller())
         .select(
@@ -54,23 +59,4 @@ def _add_calls(changes: Transaction, batch: DataFrame) -> None:
             F.col("is_abandoned").cast("int").alias("n_abandoned"),
         )
     )
-    if arrived := days_in(singles, "last_start"):
-        days = arrived | _days_within_reach(changes, arrived)
-        sessions = merge_intervals(
-            changes.read(CALLER_SESSIONS, days).unionByName(singles),
-            CALLER,
-            "first_start",
-            "last_start",
-            gap=SESSION_GAP - 1,
-            measures=dict.fromkeys(["n_calls", "n_answered", "n_abandoned"], F.sum),
-        )
-        changes.replace(CALLER_SESSIONS, sessions, days)
-
-
-def _days_within_reach(tables: Snapshot, arrived: Days) -> Days:
-    """The partitions with a session that a call on one of the ``arrived`` dates could join."""
-    earliest, gap = min(arrived), timedelta(microseconds=SESSION_GAP)
-    recent = {day for day in tables.written_days(CALLER_SESSIONS) if (earliest - day).days <= 1}
-    reach = day_of(F.col("first_start") - gap), day_of(F.col("last_start") + gap)
-    is_reached = F.exists(day_array(arrived), lambda day: day.between(*reach))
-    return days_in(tables.read(CALLER_SESSIONS, recent).where(is_reached), "last_start")
+    changes.append(CALLER_SESSIONS, _joined(singles))

@@ -106,7 +106,8 @@ class Snapshot:
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*[f"{self.root.path}/{p}" for p in paths])
+        rows = self.spark.read.schema(table.ddl).parquet(*[f"{self.root.path}/{p}" for p in paths])
+        return table.combine(rows).select(*table.columns) if table.combine else rows
 
     @cached_property
     def _base(self) -> Snapshot | None:

@@ -89,6 +89,14 @@ def test_a_running_job_picks_up_files_as_they_land(inbox):
         job.stop()
 
 
+def test_a_late_call_writes_only_its_own_hour(spark, inbox):
+    feed(inbox, boards.start_hourly_kpis, RAW_CDRS, *WEEK["raw_cdrs"])
+    before = set(inbox.warehouse.read(boards.HOURLY_KPIS).inputFiles())
+    feed(inbox, boards.start_hourly_kpis, RAW_CDRS, call("late", "01-01 09:10"))
+    after = set(inbox.warehouse.read(boards.HOURLY_KPIS).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+
+
 def test_later_calls_withdraw_an_alert(inbox):
     lost = [call(f"lost{n}", "01-02 00:05") for n in range(3)]
     feed(inbox, boards.start_abandon_alerts, RAW_CDRS, *lost)
