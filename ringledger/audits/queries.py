@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.audits import causes, feeds, queues, reconciliation, records, reloads
-from ringledger.operators.days import day_span
+from ringledger.audits import causes, counting, feeds, queues, reconciliation, records, reloads
+from ringledger.audits.load_report import load_report
+from ringledger.operators.days import Days, day_rows, day_span, falls_on
 from ringledger.schemas import FEEDS, QUEUE_CONFIG
 from ringledger.sources import cdr_pages
 from ringledger.sources.facts import Facts
+from ringledger.warehouse import Warehouse
 
 
 def cdr_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,31 +30,43 @@ def check_cdr_keys(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.key_risks(cdr_pages.complete_records(facts.landed("cdrs")), facts.raw_cdrs)
 
 
-def queue_day_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """The reports that the landed dates call for: each queue's request window and batch."""
+def queue_day_grid(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+    """The reports that ``days``, by default the landed dates, call for: each window and batch."""
     facts = Facts.at(spark, folder)
-    span = day_span(facts.landed("cdrs"), "target_date")
-    return feeds.report_requests(facts.tracked_queues, span)
+    dates = facts.landed("cdrs") if days is None else day_rows(spark, days, "target_date")
+    requests = feeds.report_requests(facts.tracked_queues, day_span(dates, "target_date"))
+    return requests if days is None else requests.where(falls_on("target_date", days))
 
 
-def report_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each queue report that the landed dates call for arrived, failed or is missing."""
-    facts = Facts.at(spark, folder)
-    requests = queue_day_grid(spark, folder)
+def report_coverage(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+    """Whether each queue report that the dates call for arrived, failed or is missing."""
+    facts = Facts.at(spark, folder, days)
+    requests = queue_day_grid(spark, folder, days)
     return feeds.coverage(requests, facts.landed("stats"), facts.landed("splits"))
 
 
-def skip_failed_reports(spark: SparkSession, folder: str) -> DataFrame:
+def skip_failed_reports(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
     """The queue reports that a load skips, as a list of requests to send again."""
-    return report_coverage(spark, folder).where("status <> 'ok'")
+    return report_coverage(spark, folder, days).where("status <> 'ok'")
 
 
-def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+def load_counts(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
     """Deliveries, responses, failures and records received per feed and date."""
-    facts = Facts.at(spark, folder)
+    facts = Facts.at(spark, folder, days)
     return feeds.delivery_counts({feed: facts.landed(feed) for feed in FEEDS})
 
 
+def daily_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account and queue sent for the last date with pages, and what a load keeps."""
+    last = Facts.at(spark, folder).landed("cdrs").agg({"target_date": "max"}).first()[0]
+    return load_report(Warehouse(spark, folder), last)
+
+
+def compare_counting_models(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each way of counting calls agrees with the queue reports, per centre and overall."""
+    return counting.compare_models(Facts.at(spark, folder))
+
+
 def payload_shape_census(spark: SparkSession, folder: str) -> DataFrame:
     """The members and JSON types of each day's call records, to notice when the feed changes."""
     return feeds.member_census(Facts.at(spark, folder).landed("cdrs"))

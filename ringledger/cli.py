@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,9 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ringledger.audits.load_report import load_report
 from ringledger.estimates.sketches import DAILY_CALLERS
 from ringledger.plans import backfill, queue_load, trust
 from ringledger.plans.refresh import CENTRE_KPIS
+from ringledger.plans.repair import repair_history
 from ringledger.plans.setup import set_up, update_settings
 from ringledger.plans.validation import validate
 from ringledger.registry import QUERIES
@@ -85,6 +88,16 @@ def _validate(warehouse: Warehouse, args: Namespace) -> None:
     print(f"days that block trust: {n_blocking}")
 
 
+def _load_report(warehouse: Warehouse, args: Namespace) -> None:
+    """Show what each source sent for one date, by default yesterday; failures come first."""
+    load_report(warehouse, args.date).orderBy("status", "feed", "source_id").show(args.rows)
+
+
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Respell missed numbers, remove doubles, correct queue labels and judge every day again."""
+    repair_history(warehouse).where("old_status <> new_status").orderBy("call_date").show(args.rows)
+
+
 def _sign_off(warehouse: Warehouse, args: Namespace) -> None:
     """Enter an approver's sign-off for validated dates."""
     with warehouse.transaction("sign off") as changes:
@@ -111,7 +124,10 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them."""
-    result = QUERIES[args.name](warehouse.spark, warehouse.root.path)
+    query, dates = QUERIES[args.name], {"days": args.dates} if args.dates else {}
+    if dates and "days" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no dates")
+    result = query(warehouse.spark, warehouse.root.path, **dates)
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)
     else:
@@ -157,6 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--dates", nargs=2, default=(), metavar=("FIRST", "LAST"), **a_date)
     command("resume", _resume)
     command("validate", _validate)("dates", nargs="*", **a_date)
+    add = command("load-report", _load_report)
+    add("date", nargs="?", **a_date)
+    add("--rows", type=int, default=20, help="how many requests to show")
+    command("repair", _repair)("--rows", type=int, default=20, help="how many new verdicts to show")
     add = command("sign-off", _sign_off)
     add("dates", nargs="+", **a_date)
     add("--role", required=True, choices=trust.ROLES)
@@ -172,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--max-files", type=int, help="the most files per micro-batch")
     add = command("query", _query)
     add("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    add("--dates", nargs="+", help="only these dates, for queries that take any", **a_date)
     add("--output", help="a new folder for the whole result")
     add("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
     add("--rows", type=int, default=20, help="how many rows to show without --output")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ringledger.functions.times import day_of
 from ringledger.operators.joins import stack
 from ringledger.operators.merge import last_per_key
 from ringledger.schemas import FEEDS, QUARANTINES
-from ringledger.warehouse import Snapshot, Transaction
+from ringledger.warehouse import Transaction
 
 
 def with_evidence(parsed: DataFrame) -> DataFrame:
@@ -47,9 +49,9 @@ def quarantine(changes: Transaction, feed: str, parsed: DataFrame) -> None:
     )
 
 
-def rejection_counts(tables: Snapshot) -> DataFrame:
-    """The quarantined rows by feed, date and reason, with the first response to look at."""
-    feeds = [tables.read(QUARANTINES[feed]).withColumn("feed", F.lit(feed)) for feed in FEEDS]
+def rejection_counts(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """Each feed's refused rows by date and reason, with the first response to look at."""
+    feeds = [rejected(feed, rows).withColumn("feed", F.lit(feed)) for feed, rows in parsed.items()]
     return (
         stack(*feeds)
         .groupBy("feed", "load_date", "reason")

@@ -19,11 +19,12 @@ from ringledger.functions.times import day_of
 from ringledger.kpis.verdicts import fresh_verdicts
 from ringledger.operators.joins import stack
 from ringledger.plans import backfill, queue_load, trust
-from ringledger.plans.call_load import load_calls
-from ringledger.plans.quarantine import rejection_counts
+from ringledger.plans.call_load import load_calls, loadable_records
+from ringledger.plans.quarantine import rejection_counts, with_evidence
 from ringledger.plans.refresh import CENTRE_KPIS
+from ringledger.plans.repair import repair_history
 from ringledger.plans.setup import set_up
-from ringledger.plans.validation import validate
+from ringledger.plans.validation import record_verdicts
 from ringledger.runtime import scratch_folder
 from ringledger.sources import landed
 from ringledger.sources.facts import Facts
@@ -88,7 +89,7 @@ def validate_days(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after every date from the first stored call to the last has been judged."""
     warehouse = Warehouse(spark, folder).branch()
     with warehouse.transaction("validate") as changes:
-        validate(changes)
+        record_verdicts(changes, changes.stage(fresh_verdicts(Facts(changes))))
     return warehouse.read(schemas.VALIDATION_DAYS)
 
 
@@ -103,11 +104,22 @@ def update_trust_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_trust_after_signoff(spark: SparkSession, folder: str) -> DataFrame:
     """Release trust if a week is signed off. Returns each week's decision and the outcome."""
+    return _after_release(Warehouse(spark, folder).branch())
+
+
+def apply_ledger_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the approvers' revisions into the ledger, then release trust if they allow it."""
     warehouse = Warehouse(spark, folder).branch()
+    with warehouse.transaction("revise ledger") as changes:
+        trust.apply_revisions(changes, changes.read(schemas.LEDGER_REVISIONS))
+    return _after_release(warehouse)
+
+
+def _after_release(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction("release trust") as changes:
         trust.release_after_signoff(changes)
     state = warehouse.read(schemas.TRUST_STATE).where(trust.is_trust_row())
-    return trust.week_decisions(warehouse.read(schemas.VALIDATION_DAYS)).withColumns(
+    return trust.week_decisions(warehouse.snapshot()).withColumns(
         {
             "trust": state.select("state").scalar(),
             "approved_week": state.select("approved_week").scalar(),
@@ -179,10 +191,14 @@ def refresh_kpi_table(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(CENTRE_KPIS.table)
 
 
+def repair_stored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What repairing the stored history changes on each date, and its figures before and after."""
+    return repair_history(Warehouse(spark, folder).branch())
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """What a load of all four feeds refuses, counted by feed, date and reason."""
-    warehouse = Warehouse(spark, folder).branch()
-    with warehouse.transaction("load") as changes:
-        backfill.load_feeds(changes)
-        queue_load.DIRECTORY.run(changes)
-    return rejection_counts(warehouse.snapshot())
+    """What a load of all four feeds would refuse, by feed, date and reason. Loads nothing."""
+    tables = Warehouse(spark, folder).snapshot()
+    loads = (queue_load.STATS, queue_load.SPLITS, queue_load.DIRECTORY)
+    calls = with_evidence(loadable_records(landed.responses(tables, "cdrs")))
+    return rejection_counts({"cdrs": calls} | {load.feed: load.landed_rows(tables) for load in loads})

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ringledger.functions.times import time_literal, week_start
 from ringledger.kpis.verdicts import is_signed
 from ringledger.operators.days import days_in, falls_on
-from ringledger.operators.merge import conform, update_where
-from ringledger.schemas import TRUST_STATE, VALIDATION_DAYS
+from ringledger.operators.merge import conform, last_per_key, update_where, upsert
+from ringledger.schemas import TRUST_STATE, VALIDATION_DAYS, VERDICT_TIMES
 from ringledger.settings import TRUST_ROW_ID
-from ringledger.warehouse import Transaction
+from ringledger.warehouse import Snapshot, Transaction
 
 BLOCKED, APPROVED = "blocked", "approved"
 SIGNED_OFF = "signed_off"
@@ -82,20 +82,44 @@ def sign_off(
     changes.replace(VALIDATION_DAYS, update_where(ledger, falls_on("call_date", days), values))
 
 
-def week_decisions(ledger: DataFrame) -> DataFrame:
+def apply_revisions(changes: Transaction, revisions: DataFrame) -> None:
+    """Make each date's latest revision its ledger row, unless the day was judged anew since."""
+    judged = changes.read(VERDICT_TIMES).withColumnRenamed("verdict_at", "judged_at")
+    latest = last_per_key(revisions, ["call_date"], ["revision_id"]).join(judged, "call_date", "left")
+    current = changes.stage(latest.where("judged_at IS NULL OR verdict_at >= judged_at"))
+    for table in (VALIDATION_DAYS, VERDICT_TIMES):
+        changes.merge(table, current, lambda stored, new: upsert(stored, new, ["call_date"]))
+
+
+def _is_accepted() -> Column:
+    """Whether both approvers signed the day's present verdict; never null.
+
+    Where the verdict's time is unknown, a broken invariant needs an explicit ``pass`` as well.
+    """
+    is_current = F.least("tech_signoff_at", "ops_signoff_at") >= F.col("verdict_at")
+    is_harmless = ~F.col("invariant_pass").eqNullSafe(False)
+    is_passed = F.col("final_decision").eqNullSafe("pass")
+    return is_signed() & F.coalesce(is_current, is_harmless | is_passed)
+
+
+def week_decisions(tables: Snapshot) -> DataFrame:
     """Where each ISO week of the ledger stands on its way to approval.
 
     ``decision`` is the first that applies: ``rejected`` if a day's final decision is ``fail``,
-    ``incomplete`` if a day was never validated, ``awaiting_signoff`` if one lacks a sign-off,
-    else ``signed_off``. ``n_open_failures`` counts broken invariants that nobody has signed.
+    ``incomplete`` if a day was never validated, ``awaiting_signoff`` if one lacks a sign-off of its
+    present verdict, else ``signed_off``. ``n_open_failures`` counts broken invariants without one.
     """
     monday = F.col("week_start")
+    ledger = tables.read(VALIDATION_DAYS).join(tables.read(VERDICT_TIMES), "call_date", "left")
+    failed, signed_at = ~F.col("invariant_pass"), F.greatest("tech_signoff_at", "ops_signoff_at")
     weeks = ledger.groupBy(week_start("call_date").alias("week_start")).agg(
         F.count("*").alias("n_days"),
-        F.count_if(is_signed()).alias("n_signed"),
+        F.count_if(_is_accepted()).alias("n_signed"),
         F.count_if(F.col("final_decision") == "fail").alias("n_rejected"),
-        F.count_if(~F.col("invariant_pass") & ~is_signed()).alias("n_open_failures"),
-        F.max(F.greatest("tech_signoff_at", "ops_signoff_at")).alias("last_signed_at"),
+        F.count_if(failed & ~_is_accepted()).alias("n_open_failures"),
+        F.max(signed_at).alias("last_signed_at"),
+        F.max(F.when(failed & ~_is_accepted(), F.col("verdict_at"))).alias("open_failure_at"),
+        F.max(F.when(failed & _is_accepted(), signed_at)).alias("failure_signed_at"),
     )
     iso_year = F.extract(F.lit("YEAROFWEEK"), monday)
     decision = (
@@ -114,28 +138,33 @@ def week_decisions(ledger: DataFrame) -> DataFrame:
 def release_after_signoff(changes: Transaction) -> None:
     """Record the newest signed-off week and unblock trust.
 
-    A week releases trust once: if it or a later one is recorded already, nothing changes, so a
-    rerun can't lift a newer block. While a later week has an unsigned failure, the week is
-    recorded but the state stays as it is.
+    Nothing changes while a failure is open that lies in a later week or arose after the week was
+    signed. A week that is recorded already lifts a newer block only once a failure has been signed
+    since that block.
     """
     ensure_trust_row(changes)
     signed_off = F.col("decision") == SIGNED_OFF
-    newest, last_failure = (
-        week_decisions(changes.read(VALIDATION_DAYS))
+    newest, failed_week, failed_at, cleared_at = (
+        week_decisions(changes)
         .agg(
             F.max(F.when(signed_off, F.struct("week", "last_signed_at"))),
             F.max(F.when(F.col("n_open_failures") > 0, F.col("week"))),
+            F.max("open_failure_at"),
+            F.max("failure_signed_at"),
         )
         .first()
     )
-    state = changes.read(TRUST_STATE)
-    recorded = state.where(is_trust_row()).first().approved_week
-    if newest is None or newest.week <= (recorded or ""):
+    if newest is None or newest.week <= (failed_week or ""):
         return
-    values = {
-        "approved_week": F.lit(newest.week),
-        "last_signoff": time_literal(newest.last_signed_at),
-    }
-    if newest.week > (last_failure or ""):
-        values["state"] = F.lit(APPROVED)
-    changes.replace(TRUST_STATE, _updated(state, values, changes.now))
+    if failed_at and failed_at > newest.last_signed_at:
+        return
+    state = changes.read(TRUST_STATE)
+    row = state.where(is_trust_row()).first()
+    is_cleared = cleared_at and row.updated_at and cleared_at > row.updated_at
+    if newest.week > (row.approved_week or "") or (is_cleared and row.state == BLOCKED):
+        values = {
+            "state": F.lit(APPROVED),
+            "approved_week": F.lit(newest.week),
+            "last_signoff": time_literal(newest.last_signed_at),
+        }
+        changes.replace(TRUST_STATE, _updated(state, values, changes.now))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringledger.functions.times import time_literal
 from ringledger.kpis.verdicts import fresh_verdicts, merge_verdicts
+from ringledger.operators.merge import upsert
 from ringledger.plans.trust import block_on_failure
 from ringledger.runtime import run_together
-from ringledger.schemas import VALIDATION_DAYS
+from ringledger.schemas import VALIDATION_DAYS, VERDICT_TIMES
 from ringledger.sources.facts import Facts
 from ringledger.warehouse import Transaction
 
@@ -19,10 +24,26 @@ def validate(changes: Transaction, days: Collection[date] | None = None) -> int:
     A failed verdict is a result, not an error. Returns the number of days that block trust.
     """
     verdicts = changes.stage(fresh_verdicts(Facts(changes, days)))
-    ledger = merge_verdicts(changes.read(VALIDATION_DAYS), verdicts)
     n_blocking, _ = run_together(
         changes.spark,
         lambda: block_on_failure(changes, verdicts),
-        lambda: changes.replace(VALIDATION_DAYS, ledger),
+        lambda: record_verdicts(changes, verdicts),
     )
     return n_blocking
+
+
+def record_verdicts(changes: Transaction, verdicts: DataFrame) -> None:
+    """Merge verdicts into the ledger, and note the time for each day whose verdict changes.
+
+    That time lies after the day's existing sign-offs even if the approvers' clocks run ahead.
+    """
+    stored, times = changes.read(VALIDATION_DAYS), changes.read(VERDICT_TIMES)
+    ledger = merge_verdicts(stored, verdicts)
+    signed_at = F.greatest("tech_signoff_at", "ops_signoff_at") + F.expr("INTERVAL 1 MICROSECOND")
+    verdict_at = F.greatest(time_literal(changes.now), signed_at).alias("verdict_at")
+    changed = ledger.subtract(stored).select("call_date", verdict_at)
+    run_together(
+        changes.spark,
+        lambda: changes.replace(VALIDATION_DAYS, ledger),
+        lambda: changes.replace(VERDICT_TIMES, upsert(times, changed, ["call_date"])),
+    )

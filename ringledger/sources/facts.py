@@ -70,9 +70,9 @@ class Facts:
         self.days = days
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> Facts:
+    def at(cls, spark: SparkSession, folder: str, days: Days | None = None) -> Facts:
         """The facts of a warehouse, or of a folder of ``<table>.parquet`` exports."""
-        return cls(Warehouse(spark, folder).snapshot())
+        return cls(Warehouse(spark, folder).snapshot(), days)
 
     def landed(self, feed: str) -> DataFrame:
         return responses(self.tables, feed, self.days)

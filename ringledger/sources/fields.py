@@ -40,7 +40,12 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def with_root(responses: DataFrame) -> DataFrame:
-    """Add ``root``, the parsed body; null if the body isn't JSON."""
+    """Add ``root``, the parsed body; null if the body isn't JSON.
+
+    A member sent twice keeps its last value instead of spoiling the whole response. Spark offers
+    that only as a setting, so it is turned on in whichever session reads the responses.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_computed(responses, {"root": payload.parse_body("body")})
 
 

@@ -35,6 +35,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
         ["sign-off", "2024-01-01", "--role", "ops", "--approver", "lee"],
         ["release"],
         ["refresh"],
+        ["load-report", "2024-01-01"],
+        ["query", "load_counts", "--dates", "2024-01-01"],
         ["query", "kpi_daily", "--output", str(tmp_path / "report")],
         ["retired", "--keep-versions", "1"],
     ]

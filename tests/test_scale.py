@@ -62,6 +62,18 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, sample, m
         assert_same(QUERIES[name](spark, sample), stated(sample, name))
 
 
+def test_a_full_sieve_still_joins_exactly(spark, skewed, monkeypatch):
+    keys = spark.range(0, 5000, 7).toDF("key")
+    for n_words in (joins.SIEVE_WORDS, 2):
+        monkeypatch.setattr(joins, "SIEVE_WORDS", n_words)
+        assert_same(joins.having_key(skewed, keys, "key"), skewed.join(keys, "key", "left_semi"))
+
+
+def test_the_daily_report_scans_the_calls_once_with_large_settings(spark, sample, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert plan_of(QUERIES["kpi_daily"](spark, sample), "formatted").count("raw_cdrs.parquet") == 1
+
+
 def test_a_huge_group_of_copies_gives_one_row_per_copy(spark):
     one_call = frame(spark, RAW_CDRS, [call("original", "01-01 09:00")])
     copies = one_call.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
@@ -113,5 +125,5 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
 def test_queries_cope_with_empty_tables(spark, empty, name):
     result = QUERIES[name](spark, empty)
     assert_distributed(result)
-    fixed_rows = {"setup_warehouse": 10, "daily_run": 1}
+    fixed_rows = {"setup_warehouse": 10, "daily_run": 1, "daily_load_report": 8}
     assert result.toArrow().num_rows == fixed_rows.get(name, name.endswith("trust_state"))

@@ -1,10 +1,14 @@
 """Blocking trust, signing days off and releasing trust. The approvers are made up."""
 
+from datetime import timedelta
+from itertools import count
+
 import pytest
 
 from ringledger.plans import queries, trust
-from ringledger.schemas import TRUST_STATE, VALIDATION_DAYS
-from tests.builders import NOW, at, day, export, warehouse_of
+from ringledger.plans.validation import validate
+from ringledger.schemas import LEDGER_REVISIONS, TRUST_STATE, VALIDATION_DAYS
+from tests.builders import NOW, at, call, day, export, frame, split, warehouse_of
 from tests.compare import assert_same, dicts, rows, stated
 
 BLOCKED = {"id": 1, "state": "blocked", "approved_week": "2023-W52"}
@@ -35,8 +39,12 @@ def test_trust_is_blocked_by_any_overcounted_day(spark, folder):
             [SIGNED[0] | {"final_decision": "fail"}, *SIGNED[1:]],
             ("rejected", "blocked", "2023-W52"),
         ),
-        ([*SIGNED, LATER_FAILURE], ("signed_off", "blocked", "2024-W01")),
-        ([*SIGNED, LATER_FAILURE | SIGNATURES], ("signed_off", "approved", "2024-W01")),
+        ([*SIGNED, LATER_FAILURE], ("signed_off", "blocked", "2023-W52")),
+        ([*SIGNED, LATER_FAILURE | SIGNATURES], ("signed_off", "blocked", "2023-W52")),
+        (
+            [*SIGNED, LATER_FAILURE | SIGNATURES | {"final_decision": "pass"}],
+            ("signed_off", "approved", "2024-W01"),
+        ),
     ],
 )
 def test_only_a_fully_signed_week_releases_trust(spark, tmp_path, ledger, expected):
@@ -66,3 +74,36 @@ def test_both_approvers_sign_and_trust_is_released(spark, tmp_path):
         ("checked", "kim", "lee", NOW, "pass"),
     }
     assert rows(warehouse.read(TRUST_STATE)) == [(1, "approved", None, "2024-W01", NOW, NOW)]
+
+
+def state_after_release(warehouse) -> str:
+    with warehouse.transaction("release") as changes:
+        trust.release_after_signoff(changes)
+    return warehouse.read(TRUST_STATE).first().state
+
+
+@pytest.mark.parametrize("failing", ["01-03", "01-09"])
+def test_a_new_failure_blocks_until_it_is_signed_itself(spark, tmp_path, failing):
+    feeds = {"raw_cdrs": [call("a", failing)], "raw_queue_splits": [split("en", "ai", failing, 50)]}
+    warehouse = warehouse_of(spark, tmp_path, validation_days=SIGNED, trust_state=[BLOCKED], **feeds)
+    minutes = count()
+    warehouse.clock = lambda: NOW + timedelta(minutes=next(minutes))
+    with warehouse.transaction("validate") as changes:
+        validate(changes, [day(failing)])
+    assert state_after_release(warehouse) == "blocked"
+    with warehouse.transaction("sign") as changes:
+        for role in trust.ROLES:
+            trust.sign_off(changes, [day(failing)], role, "kim")
+    with warehouse.transaction("validate again") as changes:
+        validate(changes, [day(failing)])
+    assert state_after_release(warehouse) == "approved"
+
+
+@pytest.mark.parametrize(("judged", "expected"), [("01-08", "approved"), ("01-10", "blocked")])
+def test_the_latest_revision_counts_if_signed_after_its_verdict(spark, tmp_path, judged, expected):
+    latest = [row | {"revision_id": 10 + n, "verdict_at": at(judged)} for n, row in enumerate(SIGNED)]
+    revisions = [*latest, latest[0], {"revision_id": 1, "call_date": FIRST_WEEK[0]}]
+    warehouse = warehouse_of(spark, tmp_path, trust_state=[BLOCKED])
+    with warehouse.transaction("revise") as changes:
+        trust.apply_revisions(changes, frame(spark, LEDGER_REVISIONS, revisions))
+    assert state_after_release(warehouse) == expected
