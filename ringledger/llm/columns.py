@@ -40,7 +40,9 @@ def running_totals(numbers: Column) -> Column:
 
     def sweep(totals: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda x, at: x + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+        return F.transform(
+            totals, lambda x, at: x + F.coalesce(F.get(totals, at - reach), F.lit(0))
+        )
 
     def all_sweeps(start: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))

@@ -66,7 +66,8 @@ def plan_mix(
     sources = stage(_with_targets(sources.withColumn("weight", weight), total_share, max_repeats))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = join_summary(units, sources, ["source"]).withColumn("copies", expected)
-    rows = _draw(units, seed, cell_size).withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    rows = _draw(units, seed, cell_size)
+    rows = rows.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
     copies = F.col("copies").cast("int")
     return rows.select("doc_id", "source", "size", "source_size", "target", copies, "unit")
 
@@ -174,7 +175,9 @@ def land(chances: np.ndarray, words: np.ndarray, random: np.random.Generator) ->
     undecided = np.flatnonzero(chances % 1)
     outcomes = random.permutation(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
     excess = outcomes - chances[undecided]
-    miss = np.where(np.abs(excess.sum(axis=1)) < 1 - _DECIDED, abs(excess @ words[undecided]), np.inf)
+    miss = np.where(
+        np.abs(excess.sum(axis=1)) < 1 - _DECIDED, abs(excess @ words[undecided]), np.inf
+    )
     landed = chances.copy()
     landed[undecided] = outcomes[np.argmin(miss.round(6))]
     return landed

@@ -78,7 +78,9 @@ def pack(
 def packed_pieces(sequences: DataFrame) -> DataFrame:
     """One row for each piece of ``pack``, with its ``sequence_id`` and its own ``ids``."""
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    ids = F.substring(
+        "ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int")
+    )
     return pieces.select(*_PIECE_FIELDS[:-1], "sequence_id", "offset", ids.alias("ids"))
 
 

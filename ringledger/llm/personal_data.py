@@ -122,12 +122,14 @@ def spelled_like(mention: Column, value: Column) -> Column:
 
 
 def rewrite(text: Column, edits: Column) -> Column:
-    """The text with new spellings: ``edits`` is an array of ``place`` and ``spelling``, by place."""
+    """The text after ``edits``, a sorted array of each ``place`` and its new ``spelling``."""
 
     def by_place(edits: Column) -> Column:
         def padded(edit: Column, at: Column) -> Column:
             skipped = edit.place - F.coalesce(F.get(edits, at - 1).place, F.lit(-1)) - 1
-            return F.array_append(F.array_repeat(F.lit(None).cast("string"), skipped), edit.spelling)
+            return F.array_append(
+                F.array_repeat(F.lit(None).cast("string"), skipped), edit.spelling
+            )
 
         return F.flatten(F.transform(edits, padded))
 

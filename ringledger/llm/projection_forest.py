@@ -181,7 +181,9 @@ def _layouts(points: DataFrame, forest: Forest) -> DataFrame:
     parts = _members(points).groupBy("leaf", "clique").count()
     core_size = F.when(F.col("clique").isNotNull(), F.col("count")).otherwise(0)
     leaves = parts.groupBy("leaf").agg(
-        F.sum("count").alias("size"), F.max(F.struct(core_size.alias("size"), "clique")).alias("core")
+        F.sum("count").alias("size"), F.max(
+            F.struct(core_size.alias("size"), "clique")
+        ).alias("core")
     )
     n_loose_blocks = F.ceil((F.col("size") - F.col("core.size")) / forest.crowd).cast("int")
     n_core_blocks = F.ceil(F.col("core.size") / forest.crowd).cast("int")
@@ -192,7 +194,7 @@ def _layouts(points: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _cliques(points: DataFrame, layouts: DataFrame, forest: Forest) -> DataFrame:
-    """Each point within half the linking angle of a crowded leaf's centre, with the largest such."""
+    """Each point within half the linking angle of a crowded leaf's centre; the largest wins."""
     members = points.select("point", _unit(F.col("embedding")).alias("unit"), "leaves")
     members = _members(members).drop("leaves").join(layouts.select("leaf", "size"), "leaf")
     axes = members.select("leaf", F.posexplode("unit").alias("axis", "x"))
@@ -224,12 +226,13 @@ def _implied(points: DataFrame) -> DataFrame:
 
 
 def _tiles(points: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each point once per tile: a pair of its leaf's blocks, ``low`` and ``high``, not both core."""
+    """Each point once per tile: two of its leaf's blocks, ``low`` and ``high``, not both core."""
     members = _members(points).join(layouts, "leaf", "left")
     members = members.fillna({"n_loose_blocks": 1, "n_core_blocks": 0})
     n_loose, n_core = F.col("n_loose_blocks"), F.col("n_core_blocks")
     is_core = F.col("clique") == F.col("core")
-    block = F.when(is_core, n_loose + block_of("point", n_core)).otherwise(block_of("point", n_loose))
+    core_block = n_loose + block_of("point", n_core)
+    block = F.when(is_core, core_block).otherwise(block_of("point", n_loose))
     n_partners = F.when(is_core, n_loose).otherwise(n_loose + n_core)
     partner = F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1)))
     paired = members.select(*points.columns, "leaf", block.alias("block"), partner.alias("partner"))

@@ -64,7 +64,7 @@ def remove_repeated_passages(
 
 
 def _shared_anchors(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
-    """Per ``doc_id``, its ``shared`` anchors that occur more than once, with their ``n_buckets``."""
+    """Per ``doc_id``, the anchors ``shared`` with any other segment, and their ``n_buckets``."""
     counts = texts.mapInArrow(partial(_count_anchors, length), "anchor long, doc_id long, n long")
     apart = F.when(F.col("n") == 0, F.col("doc_id"))
     counts = counts.withColumn("n", F.sum("n").over(Window.partitionBy("anchor", apart)))
@@ -132,7 +132,7 @@ def _without_whole_repeats(segments: pa.RecordBatch, is_repeat: np.ndarray) -> B
 
 
 def _settle_buckets(length: int, batches: Batches) -> Batches:
-    """Pass on known repeats, add each bucket's, and ask again about split buckets' first windows."""
+    """Pass on known repeats, add each bucket's, and resend the first windows of split ones."""
     segmenter = Segmenter(length)
     for batch in arrays.whole_groups(batches, "bucket"):
         yield batch.filter(batch["content"].is_null())

@@ -51,7 +51,7 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that a token is random. It is negative for an ordinary one."""
-        # One string, which Spark folds into an array once, keeps thousands of literals off the plan.
+        # One string, which Spark folds into an array once, keeps the plan small.
         listed = ",".join(f"{ratio:.3f}" for ratio in self.log_ratios)
         table = F.split(F.lit(listed), ",").cast("array<double>")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, at: total + table[at])
@@ -143,7 +143,8 @@ def secret_spans(
         return span.end - span.start >= _SHORTEST_ASSIGNED
 
     def is_random(span: Column) -> Column:
-        return span.token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(span.token) >= min_evidence)
+        evidence = model.log_likelihood_ratio(span.token)
+        return span.token.rlike("[A-Za-z]") & (evidence >= min_evidence)
 
     text = F.coalesce(text, F.lit(""))
     found = F.concat(

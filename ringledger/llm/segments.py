@@ -3,7 +3,8 @@
 A *window* is a string of the length that counts as a repeat. Its *anchor* is the substring of half
 that length that hashes lowest. Equal windows have the same anchor at the same place, so grouping
 by anchor brings them together. Neighbouring windows mostly share their anchor, and travel as one
-*segment* (Roberts et al., "Reducing storage requirements for biological sequence comparison", 2004).
+*segment* (Roberts et al., "Reducing storage requirements for biological sequence comparison",
+2004).
 """
 
 from __future__ import annotations
@@ -12,7 +13,14 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ringledger.llm.arrays import byte_strings, flat_bytes, offsets_of, opens_run, ranges, run_bounds
+from ringledger.llm.arrays import (
+    byte_strings,
+    flat_bytes,
+    offsets_of,
+    opens_run,
+    ranges,
+    run_bounds,
+)
 from ringledger.llm.suffix_sort import PolynomialHash, SuffixArray
 
 # ``n_windows`` windows from byte ``start`` of a document. ``content`` is the bytes that they cover,

@@ -81,7 +81,9 @@ class SuffixArray:
     If a hash collision has misplaced one, the sort is repeated without hashes.
     """
 
-    def __init__(self, text: HashedText, starts: np.ndarray, lengths: np.ndarray, groups: np.ndarray):
+    def __init__(
+        self, text: HashedText, starts: np.ndarray, lengths: np.ndarray, groups: np.ndarray
+    ):
         self._text, self._starts, self._lengths = text, starts, lengths
         self.shared = np.full(len(starts), -1)
         ranks = np.flatnonzero(~opens_run(groups))

@@ -83,7 +83,7 @@ def _keyed(key: str, *parts: Column) -> Column:
 
 
 def _proposal(key: str, n_extra: int) -> Column:
-    """A surrogate for the row's ``value``, longer than it by ``n_extra`` characters or syllables."""
+    """A surrogate for the row's ``value``, longer by ``n_extra`` characters or syllables."""
     kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
 
     def propose(seed: Column) -> Column:
@@ -100,7 +100,9 @@ def _proposal(key: str, n_extra: int) -> Column:
         return F.coalesce(
             *(F.when(kind == name, surrogate) for name, surrogate in by_kind.items()),
             F.when(kind.isin("phone", "ssn"), F.overlay(number, leading, 1)),
-            *(F.when((kind == name) & (attempt < _PROPOSALS // 2), x) for name, x in listed.items()),
+            *(
+                F.when((kind == name) & (attempt < _PROPOSALS // 2), x) for name, x in listed.items()
+            ),
             _coined_name(kind, value, seed, 2 + n_extra),
         )
 
@@ -121,7 +123,9 @@ def _scrambled(value: Column, seed: Column) -> Column:
     classes |= person_names.OTHER_LETTERS | {r"[\p{L}\p{N}]": person_names.SCRIPTS[-1].consonants}
 
     def replace(char: Column, at: Column) -> Column:
-        alike = F.coalesce(*(F.when(char.rlike(x), choices) for x, choices in classes.items()), char)
+        alike = F.coalesce(
+            *(F.when(char.rlike(x), choices) for x, choices in classes.items()), char
+        )
         return let(F.split(alike, ""), lambda choices: _pick(choices, seed, at))
 
     return F.array_join(F.transform(F.split(value, ""), replace), "")

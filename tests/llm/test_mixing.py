@@ -32,7 +32,8 @@ def test_words_and_documents_balance_across_many_cells_under_any_partitioning(sp
     for source in set(sources):
         own = [row for row in dicts(one) if row["source"] == source]
         rate = own[0]["target"] / own[0]["source_size"]
-        assert sum(row["size"] * row["copies"] for row in own) == pytest.approx(own[0]["target"], abs=20)
+        taken = sum(row["size"] * row["copies"] for row in own)
+        assert taken == pytest.approx(own[0]["target"], abs=20)
         assert abs(sum(row["copies"] for row in own) - rate * len(own)) < 1
         assert {row["copies"] for row in own} <= {int(rate), int(rate) + 1}
         assert (rate == 0) == (source == "unwanted")

@@ -34,7 +34,9 @@ def test_groups_equal_those_of_all_pairs_even_when_cut_into_tiny_cells(spark):
     ]
     reached = smallest_reached(range(len(texts)), links)
     found = near_duplicates(documents(spark, enumerate(texts)), shingle_size=4, cell_size=6)
-    assert rows(found) == [(at, len(x), reached[at], reached[at] == at) for at, x in enumerate(sets)]
+    assert rows(found) == [
+        (at, len(x), reached[at], reached[at] == at) for at, x in enumerate(sets)
+    ]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -64,7 +66,9 @@ def overlapping_sets(size: int, n_shared: int, n_pairs: int) -> list[np.ndarray]
 @pytest.mark.parametrize(("size", "n_shared"), [(9, 8), (900, 800), (3000, 1000)])
 def test_estimates_and_single_registers_follow_the_similarity(size, n_shared):
     pairs, similarity = overlapping_sets(size, n_shared, 100), n_shared / (2 * size - n_shared)
-    estimates = [hyperminhash.estimate_jaccard(x[0], size, x[1:], np.array([size]))[0] for x in pairs]
+    estimates = [
+        hyperminhash.estimate_jaccard(x[0], size, x[1:], np.array([size]))[0] for x in pairs
+    ]
     agreements = [np.equal(*hyperminhash.band_keys(pair, 1)).mean() for pair in pairs]
     assert np.mean(estimates) == pytest.approx(similarity, abs=0.012)
     assert np.mean(agreements) == pytest.approx(similarity, abs=0.012)

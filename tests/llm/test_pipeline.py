@@ -48,7 +48,9 @@ def test_packed_ids_spell_the_texts_without_their_personal_data(pieces):
     def text_of(wanted: int) -> str:
         own = ((start, ids) for doc_id, start, ids in pieces if doc_id == wanted)
         ids = {at: x for start, ids in own for at, x in enumerate(np.frombuffer(ids, "<u4"), start)}
-        return Vocabulary.load(TOKENIZER, 0).tokenizer().decode([ids[at] for at in sorted(ids)][:-1])
+        return Vocabulary.load(TOKENIZER, 0).tokenizer().decode(
+            [ids[at] for at in sorted(ids)][:-1]
+        )
 
     assert text_of(0) == GOOD[0][1]
     changed = set(PRIVATE[0][1].split()) ^ set(text_of(300).split())

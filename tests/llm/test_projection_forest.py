@@ -27,7 +27,9 @@ def by_all_pairs(vectors: np.ndarray) -> list[tuple]:
 def test_copies_cliques_and_loose_crowds_are_counted_exactly(spark):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((3, 24))
-    crowds = [x + noise * draw.standard_normal((150, 24)) for x, noise in zip(centres, (0, 0.1, 0.2))]
+    crowds = [
+        x + noise * draw.standard_normal((150, 24)) for x, noise in zip(centres, (0, 0.1, 0.2))
+    ]
     vectors = draw.permutation(np.vstack([*crowds, draw.standard_normal((300, 24))]))
     given = embeddings(spark, enumerate(vectors.tolist()))
     found = near_duplicate_vectors(given, Forest(recall=0.999999, leaf_size=12))
@@ -40,7 +42,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     cosines = np.tile([0.9501, 0.9499], 500)[:, None]
     partners = planes[:, :, 0] * cosines + planes[:, :, 1] * np.sqrt(1 - cosines**2)
     given = embeddings(spark, enumerate(np.vstack([planes[:, :, 0], 7 * partners]).tolist()))
-    found = rows(near_duplicate_vectors(given, Forest(recall=0.99, leaf_size=32)), "vec_id", "n_links")
+    found = rows(
+        near_duplicate_vectors(given, Forest(recall=0.99, leaf_size=32)), "vec_id", "n_links"
+    )
     assert np.mean([n for _, n in found[::2]]) >= 0.99
     assert not any(n for _, n in found[1::2])
 

@@ -37,7 +37,9 @@ def test_few_rules_recover_a_planted_conjunction_and_compile_to_columns(spark):
     draw = np.random.default_rng(0)
     train, test = ({name: draw.random(3000) for name in "abcd"} for _ in range(2))
     truth, held_out = ((x["a"] > 0.5) & (x["b"] <= 0.4) for x in (train, test))
-    model = rule_ensemble.fit_rules(train, (truth ^ (draw.random(3000) < 0.02)) * 1.0, penalty=0.005)
+    model = rule_ensemble.fit_rules(
+        train, (truth ^ (draw.random(3000) < 0.02)) * 1.0, penalty=0.005
+    )
     assert model.statistics == ["a", "b"] and len(model.weights) <= 6
     scores = spark.createDataFrame(pd.DataFrame(test)).select(model.probability(F.struct(*"abcd")))
     assert np.mean((scores.toArrow()[0].to_numpy() > 0.5) == held_out) > 0.99
@@ -46,7 +48,9 @@ def test_few_rules_recover_a_planted_conjunction_and_compile_to_columns(spark):
 def test_junk_goes_without_a_shuffle_and_odd_rows_are_scored(spark):
     good = [(at, prose(at, 30 + at)) for at in range(60)]
     junk = [(at, prose(at, 50).replace(" ", "### ")) for at in range(60, 90)]
-    marks = [(at, int(at < 60)) for at in range(0, 90, 2)] + [(0, 1), (1, None), (None, 1), (999, 0)]
+    marks = [
+        (at, int(at < 60)) for at in range(0, 90, 2)
+    ] + [(0, 1), (1, None), (None, 1), (999, 0)]
     docs = documents(spark, [*good, *junk, good[0], (None, prose(0, 40)), (500, prose(0, 60_000))])
     model = quality.train_quality_model(docs, spark.createDataFrame(marks, LABELS))
     kept = quality.keep_good(docs, model)

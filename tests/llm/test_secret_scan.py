@@ -17,11 +17,14 @@ from tests.compare import dicts, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.plans import assert_distributed
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+SECRET_NAME = "(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = rf"""(?ai){SECRET_NAME}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def by_patterns(text: str | None) -> list[tuple]:
-    rules = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, shortest in rules
@@ -33,7 +36,9 @@ def by_patterns(text: str | None) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [*enumerate(ODD_TEXTS), *((at, prose(at, 300)) for at in range(10, 40))])
+    docs = documents(
+        spark, [*enumerate(ODD_TEXTS), *((at, prose(at, 300)) for at in range(10, 40))]
+    )
     return secret_scan.train_randomness_model(secret_scan.labelled_samples(docs, max_phrases=4000))
 
 

@@ -27,7 +27,9 @@ def test_a_fingerprint_is_the_weighted_vote_of_its_terms(spark):
         tallies = [sum(w if x >> bit & 1 else -w for x, w in weights.items()) for bit in range(64)]
         return sum(1 << bit for bit, tally in enumerate(tallies) if tally > 0)
 
-    found = simhash.fingerprints(documents(spark, [*enumerate(texts), (8, texts[8]), (None, "one")]))
+    found = simhash.fingerprints(
+        documents(spark, [*enumerate(texts), (8, texts[8]), (None, "one")])
+    )
     assert_distributed(found)
     expected = [(None, vote(Counter(["one"]))), *enumerate(map(vote, counts))]
     assert [(doc_id, bits & ALL_BITS) for doc_id, bits in rows(found)] == expected
@@ -56,7 +58,9 @@ def test_block_tables_find_everything_within_the_radius(spark, radius, n_blocks)
         if a != b and (one ^ other).bit_count() <= radius
     ]
     signed = [(at, bits - (bits >> 63 << 64)) for at, bits in enumerate(prints)]
-    given = spark.createDataFrame([*signed, (None, 1), (999, None)], "doc_id long, fingerprint long")
+    given = spark.createDataFrame(
+        [*signed, (None, 1), (999, None)], "doc_id long, fingerprint long"
+    )
     found = simhash.near_groups(given, radius, n_blocks=n_blocks, slice_size=4)
     n_near, components = Counter(a for a, _ in near), smallest_reached(range(400), near)
     expected = [(at, n_near[at], components[at]) for at in range(400)]

@@ -89,7 +89,9 @@ def test_the_key_decides_and_all_else_stays_as_it_is(spark, replaced):
 
 def test_a_format_with_too_few_values_is_widened_until_all_are_distinct(spark):
     values = [f"{n:02d}" for n in range(10, 85)]
-    entities = spark.createDataFrame([("phone", value) for value in values], "kind string, value string")
+    entities = spark.createDataFrame(
+        [("phone", value) for value in values], "kind string, value string"
+    )
     assigned = dict(rows(assign_surrogates(entities, "key"), "value", "surrogate"))
     assert sorted(assigned) == values
     assert len({*values, *assigned.values()}) == 2 * len(values)

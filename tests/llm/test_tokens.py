@@ -118,7 +118,9 @@ def test_every_id_is_packed_once_with_little_padding(spark, n_open, max_padding)
 
     pieces = dicts(packing.packed_pieces(packed))
     found = Counter(
-        (x["doc_id"], x["doc_tokens"], *pair) for x in pieces for pair in enumerate(ids_of(x["ids"]), x["start"])
+        (x["doc_id"], x["doc_tokens"], *pair)
+        for x in pieces
+        for pair in enumerate(ids_of(x["ids"]), x["start"])
     )
     whole = zip((doc_id for doc_id, _ in GIVEN), encoded(text for _, text in GIVEN))
     assert found == Counter((doc_id, len(ids), *x) for doc_id, ids in whole for x in enumerate(ids))
