@@ -192,7 +192,9 @@ def _unusual_slices(calls: DataFrame, effects: DataFrame) -> DataFrame:
             F.try_divide(F.sum("expected"), F.max("reported")).alias("usual_share"),
         )
         .where(F.col("usual_share") <= WIDESPREAD)
-        .select(*_DAY_CAUSE, "breadth", F.coalesce("number", "hours").alias("slice_value"), "effect")
+        .select(
+            *_DAY_CAUSE, "breadth", F.coalesce("number", "hours").alias("slice_value"), "effect"
+        )
     )
 
 

@@ -18,7 +18,7 @@ _STATUS_COUNTS = {"n_clean": CLEAN, "n_review": REVIEW_REQUIRED, "n_failed": FAI
 
 
 def compare_models(facts: Facts) -> DataFrame:
-    """Judge every centre's days by six ways of counting. A null ``centre_id`` adds up all centres."""
+    """Judge every centre's days by six ways of counting. A null ``centre_id`` is their sum."""
     days = judge_centres(facts.centre_calls, facts.centre_splits, facts.tracked_numbers)
     counted = days.join(_daily_counts(facts), list(BY_CENTRE_DAY), "left")
     judged = reconcile(counted.select("centre_id", "offered", F.inline(_models())))
@@ -38,7 +38,9 @@ def _daily_counts(facts: Facts) -> DataFrame:
         "doubles": centre_calls(_doubles(facts.raw_cdrs), facts.tracked_numbers),
         "merged": merged_calls(facts.centre_calls),
     }
-    starts = [x.select("centre_id", "start_time", F.lit(kind).alias("kind")) for kind, x in kinds.items()]
+    starts = [
+        x.select("centre_id", "start_time", F.lit(kind).alias("kind")) for kind, x in kinds.items()
+    ]
 
     def counts(kind: str) -> Column:
         is_kind = F.col("kind") == kind

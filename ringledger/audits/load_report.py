@@ -24,12 +24,14 @@ def load_report(warehouse: Warehouse, day: date | None = None) -> DataFrame:
     """One row per request expected for ``day``, by default yesterday. Changes no table."""
     day = day or warehouse.clock().date() - timedelta(days=1)
     facts = Facts(warehouse.snapshot(), [day])
-    feeds = {"cdrs": _call_events(facts)} | {x.feed: _queue_events(facts, x) for x in (STATS, SPLITS)}
+    feeds = {load.feed: _queue_events(facts, load) for load in (STATS, SPLITS)}
+    feeds["cdrs"] = _call_events(facts)
     events = stack(*[rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items()])
     source = F.coalesce(F.col("account_id").cast("string"), "queue_id").alias("source_id")
     n_good = F.sum("n_good")
+    status = F.when(n_good.isNull(), "missing").when(n_good > 0, "ok").otherwise("failed")
     return events.groupBy(date_literal(day).alias("target_date"), "feed", source).agg(
-        F.when(n_good.isNull(), "missing").when(n_good > 0, "ok").otherwise("failed").alias("status"),
+        status.alias("status"),
         total("received").alias("n_received"),
         F.count("problem").alias("n_rejected"),
         total("kept").alias("n_kept"),

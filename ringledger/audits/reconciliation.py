@@ -93,7 +93,7 @@ def hangup_cutoffs(calls: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def _hangups_by_length(calls: DataFrame, stats: DataFrame) -> DataFrame:
-    """Per centre, day and second, ``n`` hang-ups. The row without a second has those ``reported``."""
+    """Per centre, day and second, ``n`` hang-ups. The null second has those ``reported``."""
     lasted = floor_div(micros_between("start_time", "end_time"), SECOND)
     hangups = calls.where(F.col("is_abandoned") & in_business_hours() & (or_zero(lasted) >= 0))
     return (

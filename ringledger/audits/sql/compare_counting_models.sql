@@ -16,7 +16,10 @@ WITH counted AS (
     AND (NOT business_hours OR hour(start_time) BETWEEN 8 AND 16)
   GROUP BY v.centre_id, call_date, counting_model, business_hours, offered
 ), judged AS (
-  SELECT *, n = 0 OR offered > n AS fails, round(abs(n - offered) * 100::DOUBLE / n * 100) > 200 AS drifts
+  SELECT
+    *,
+    n = 0 OR offered > n AS fails,
+    round(abs(n - offered) * 100::DOUBLE / n * 100) > 200 AS drifts
   FROM days
 ), totals AS (
   SELECT

@@ -68,7 +68,9 @@ def _assigned(profiles: DataFrame, means: Means) -> DataFrame:
     """Each centre once per ``start``, with its nearest ``group`` and the ``gap`` to its mean."""
     listed = F.from_json(F.lit(json.dumps(means)), "array<array<array<double>>>")
     tried = profiles.select("*", F.posexplode(listed).alias("start", "means"))
-    gaps = F.transform("means", lambda x, at: F.struct(_distance_to(x).alias("gap"), at.alias("group")))
+    gaps = F.transform(
+        "means", lambda x, at: F.struct(_distance_to(x).alias("gap"), at.alias("group"))
+    )
     return tried.select(*profiles.columns, "start", F.inline(F.array(F.array_min(gaps))))
 
 

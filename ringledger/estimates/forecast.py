@@ -6,9 +6,9 @@ Most centres are too small for a model of their own, so the forecast borrows fro
              x the centre's recent share of that total
              x how much the centre leans towards that weekday
 
-Every earlier date counts, less with age.
-The usual total is a median, and a share is unmoved when all centres surge or lose records
-together, so neither surges nor half-loaded days leak into the forecast.
+Every earlier date counts, less with age. The usual total is a median, and a share is unmoved when
+all centres surge or lose records together, so neither surges nor half-loaded days leak into the
+forecast.
 """
 
 from __future__ import annotations

@@ -201,4 +201,6 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     tables = Warehouse(spark, folder).snapshot()
     loads = (queue_load.STATS, queue_load.SPLITS, queue_load.DIRECTORY)
     calls = with_evidence(loadable_records(landed.responses(tables, "cdrs")))
-    return rejection_counts({"cdrs": calls} | {load.feed: load.landed_rows(tables) for load in loads})
+    return rejection_counts(
+        {"cdrs": calls} | {load.feed: load.landed_rows(tables) for load in loads}
+    )

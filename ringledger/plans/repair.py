@@ -57,7 +57,9 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
         .fillna(FAILED)
         .select(
             *counts.columns,
-            *[f"{age}_{name}" for name in ("incoming", "offered", "status") for age in ("old", "new")],
+            *[
+                f"{age}_{name}" for name in ("incoming", "offered", "status") for age in ("old", "new")
+            ],
         )
     )
 
@@ -76,7 +78,9 @@ def _mend_calls(changes: Transaction) -> DataFrame:
     doubles = surplus_copies(calls.withColumns(number)).where("identical")
     doubles = changes.stage(doubles.select("cdr_id", "identical"))
     is_respelled = F.col("tracked_as").isNotNull()
-    faulty = stack(calls.where(is_respelled), having_key(calls.where(~is_respelled), doubles, "cdr_id"))
+    faulty = stack(
+        calls.where(is_respelled), having_key(calls.where(~is_respelled), doubles, "cdr_id")
+    )
     reasons = names_that_hold({RESPELLED: is_respelled, REMOVED: F.col("identical")})
     faulty = faulty.join(doubles, "cdr_id", "left").withColumn("reasons", reasons)
     return _rewrite(changes, RAW_CDRS, faulty, number)

@@ -85,7 +85,8 @@ def sign_off(
 def apply_revisions(changes: Transaction, revisions: DataFrame) -> None:
     """Make each date's latest revision its ledger row, unless the day was judged anew since."""
     judged = changes.read(VERDICT_TIMES).withColumnRenamed("verdict_at", "judged_at")
-    latest = last_per_key(revisions, ["call_date"], ["revision_id"]).join(judged, "call_date", "left")
+    latest = last_per_key(revisions, ["call_date"], ["revision_id"])
+    latest = latest.join(judged, "call_date", "left")
     current = changes.stage(latest.where("judged_at IS NULL OR verdict_at >= judged_at"))
     for table in (VALIDATION_DAYS, VERDICT_TIMES):
         changes.merge(table, current, lambda stored, new: upsert(stored, new, ["call_date"]))

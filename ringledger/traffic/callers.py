@@ -60,7 +60,9 @@ def recoveries(calls: DataFrame, patience: int = DAY) -> DataFrame:
     """Each abandoned call of a known caller, with their next answered call if it came in time."""
     relevant = calls.where(is_known_caller() & (F.col("is_abandoned") | is_answered()))
     abandoned = next_event(
-        materialize(relevant.select(*CALLER, "cdr_id", "start_time", "answer_time", "is_abandoned")),
+        materialize(
+            relevant.select(*CALLER, "cdr_id", "start_time", "answer_time", "is_abandoned")
+        ),
         CALLER,
         time="start_time",
         tie_break="cdr_id",

@@ -57,7 +57,8 @@ def patience_curves(calls: DataFrame, step_seconds: int = 10) -> DataFrame:
     """
     message = F.when(is_answered(), 0).otherwise(F.col("duration").cast("bigint") * SECOND)
     waited = micros_between("start_time", F.coalesce("answer_time", "end_time")) - message
-    step_end = (floor_div(F.greatest(waited, F.lit(1)) - 1, step_seconds * SECOND) + 1) * step_seconds
+    steps_passed = floor_div(F.greatest(waited, F.lit(1)) - 1, step_seconds * SECOND)
+    step_end = (steps_passed + 1) * step_seconds
     step, centre = ["centre_id", "waited_seconds"], Window.partitionBy("centre_id")
     waits = materialize(
         calls.where(waited >= 0)

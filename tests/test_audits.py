@@ -23,8 +23,12 @@ def hung_up(cdr_id: str, seconds: int) -> dict:
 @pytest.mark.parametrize("cutoff", [5, 20, 45])
 def test_a_planted_cutoff_is_found_and_marked(spark, tmp_path, cutoff):
     stats = [report("en", "english", "01-01", abandoned_calls=60 - cutoff)]
-    folder = export(tmp_path, raw_cdrs=[hung_up(str(n), n) for n in range(60)], raw_queue_stats=stats)
-    assert rows(queries.short_hangup_cutoff(spark, folder).where("is_best")) == [(cutoff, 1, 1, 0, True)]
+    folder = export(
+        tmp_path, raw_cdrs=[hung_up(str(n), n) for n in range(60)], raw_queue_stats=stats
+    )
+    assert rows(
+        queries.short_hangup_cutoff(spark, folder).where("is_best")
+    ) == [(cutoff, 1, 1, 0, True)]
 
 
 def test_calls_answered_early_no_longer_count_as_waiting(spark, tmp_path):
@@ -48,7 +52,8 @@ def test_the_load_report_counts_one_date(spark, tmp_path, third_fails):
         page(3, "01-02", [record("b", "01-02")], account_id=2),
         *[page(4, "01-02", "<html>", account_id=3)] * third_fails,
     ]
-    stats = [response(n, queue, "01-02", body) for n, (queue, body) in enumerate([("en", {}), ("en", []), ("fr", "")])]
+    reports = [("en", {}), ("en", []), ("fr", "")]
+    stats = [response(n, queue, "01-02", body) for n, (queue, body) in enumerate(reports)]
     splits = [response(1, "en", "01-02", [{}, {}, 5]), response(2, "fr", "01-02", [])]
     splits += [response(3, "ai1", "01-02", None), response(4, "untracked", "01-02", [{}])]
     landed = {"cdr_pages": pages, "stats_responses": stats, "split_responses": splits}

@@ -149,8 +149,18 @@ def test_backfill_and_its_recovery_match_plain_sql(spark, folder, tmp_path):
         expected = expected if is_ready[date] else {"outcome": "fetch_failed"}
         assert row == {name: expected.get(name) for name in row}
 
-    census = queries.resume_backfill(spark, folder).where("table_name = 'raw_cdrs'")
+    census = rows(queries.resume_backfill(spark, folder))
+    controls = {
+        "raw_cdrs": ("start_time", "duration"),
+        "raw_queue_stats": ("date_start", "calls_offered"),
+        "raw_queue_splits": ("interval_ts", "volume"),
+    }
     with connect(loaded) as connection:
-        per_date = "start_time::DATE, count(*), ifnull(sum(duration), 0)::BIGINT"
-        calls = connection.table("raw_cdrs").aggregate(per_date).to_arrow_table()
-    assert rows(census, "data_date", "n_rows", "total") == rows(calls)
+        for name, (time, measure) in controls.items():
+            per_date = f"{time}::DATE, count(*), ifnull(sum({measure}), 0)::BIGINT"
+            totals = connection.table(name).aggregate(per_date).to_arrow_table()
+            assert [row[1:] for row in census if row[0] == name] == rows(totals)
+        stored = connection.sql("SELECT call_date, invariant_pass FROM validation_days").fetchall()
+    judged = {x: ledger.get(x, no_data)["invariant_pass"] for x in is_ready if is_ready[x]}
+    passes = sorted((x, 1, int(bool(passed))) for x, passed in (dict(stored) | judged).items())
+    assert [row[1:] for row in census if row[0] == "validation_days"] == passes

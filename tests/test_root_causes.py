@@ -65,14 +65,19 @@ def test_every_untrusted_day_gets_an_explanation(spark, folder):
 
 
 def test_lost_hours_are_named_and_an_outage_is_put_down_to_all_centres(spark, tmp_path):
-    centres, hours = (1, 2, 3), {"01-01": (9, 10, 12, 13), "01-02": (9, 10), "01-04": (9, 10, 12, 13)}
+    centres = (1, 2, 3)
+    hours = {"01-01": (9, 10, 12, 13), "01-02": (9, 10), "01-04": (9, 10, 12, 13)}
     starts = [f"{date} {hour:02}:00" for date in hours for hour in hours[date]]
     folder = export(
         tmp_path,
         tracked_numbers=[{"to_id": str(n), "centre_id": n} for n in centres],
-        tracked_queues=[{"queue_id": str(n), "queue_label": "english", "centre_id": n} for n in centres],
+        tracked_queues=[
+            {"queue_id": str(n), "queue_label": "english", "centre_id": n} for n in centres
+        ],
         raw_cdrs=[call(f"{start} {n}", start, to_id=str(n)) for start in starts for n in centres],
-        raw_queue_splits=[split(str(n), "english", f"01-0{x}", 4) for n in centres for x in range(1, 5)],
+        raw_queue_splits=[
+            split(str(n), "english", f"01-0{x}", 4) for n in centres for x in range(1, 5)
+        ],
     )
     assert rows(drift_root_causes(spark, folder), "call_date", "slice_by", "slice_value") == [
         (day("01-02"), "call_hour", "12:00 to 14:00"),

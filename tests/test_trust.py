@@ -85,7 +85,9 @@ def state_after_release(warehouse) -> str:
 @pytest.mark.parametrize("failing", ["01-03", "01-09"])
 def test_a_new_failure_blocks_until_it_is_signed_itself(spark, tmp_path, failing):
     feeds = {"raw_cdrs": [call("a", failing)], "raw_queue_splits": [split("en", "ai", failing, 50)]}
-    warehouse = warehouse_of(spark, tmp_path, validation_days=SIGNED, trust_state=[BLOCKED], **feeds)
+    warehouse = warehouse_of(
+        spark, tmp_path, validation_days=SIGNED, trust_state=[BLOCKED], **feeds
+    )
     minutes = count()
     warehouse.clock = lambda: NOW + timedelta(minutes=next(minutes))
     with warehouse.transaction("validate") as changes:
@@ -101,7 +103,9 @@ def test_a_new_failure_blocks_until_it_is_signed_itself(spark, tmp_path, failing
 
 @pytest.mark.parametrize(("judged", "expected"), [("01-08", "approved"), ("01-10", "blocked")])
 def test_the_latest_revision_counts_if_signed_after_its_verdict(spark, tmp_path, judged, expected):
-    latest = [row | {"revision_id": 10 + n, "verdict_at": at(judged)} for n, row in enumerate(SIGNED)]
+    latest = [
+        row | {"revision_id": 10 + n, "verdict_at": at(judged)} for n, row in enumerate(SIGNED)
+    ]
     revisions = [*latest, latest[0], {"revision_id": 1, "call_date": FIRST_WEEK[0]}]
     warehouse = warehouse_of(spark, tmp_path, trust_state=[BLOCKED])
     with warehouse.transaction("revise") as changes:
