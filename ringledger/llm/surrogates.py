@@ -101,7 +101,8 @@ def _proposal(key: str, n_extra: int) -> Column:
             *(F.when(kind == name, surrogate) for name, surrogate in by_kind.items()),
             F.when(kind.isin("phone", "ssn"), F.overlay(number, leading, 1)),
             *(
-                F.when((kind == name) & (attempt < _PROPOSALS // 2), x) for name, x in listed.items()
+                F.when((kind == name) & (attempt < _PROPOSALS // 2), x)
+                for name, x in listed.items()
             ),
             _coined_name(kind, value, seed, 2 + n_extra),
         )

@@ -23,7 +23,9 @@ ASSIGNMENT = rf"""(?ai){SECRET_NAME}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 def by_patterns(text: str | None) -> list[tuple]:
     rules = [
-        ("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+        ("assign", ASSIGNMENT, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
         (kind, *match.span(group))
