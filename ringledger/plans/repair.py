@@ -58,7 +58,9 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
         .select(
             *counts.columns,
             *[
-                f"{age}_{name}" for name in ("incoming", "offered", "status") for age in ("old", "new")
+                f"{age}_{name}"
+                for name in ("incoming", "offered", "status")
+                for age in ("old", "new")
             ],
         )
     )
