@@ -76,7 +76,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs``, unchanged, as often as its ``plan_mix`` says; sources interleaved."""
     chosen = plan.where(F.col("copies") > 0).select("unit", "doc_id", "copies").distinct()
     rows = docs.select(_unit(), "doc_id", F.struct("*").alias("row"))
-    taken = join_summary(rows, chosen, ["unit", "doc_id"])
+    # The plan grows with the corpus, and sorting by the rows' hashes is what interleaves them.
+    taken = join_summary(rows, chosen.hint("merge"), ["unit", "doc_id"])
     return taken.select(F.inline(F.array_repeat("row", "copies")))
 
 
