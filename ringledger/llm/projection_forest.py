@@ -4,9 +4,12 @@ A node splits its vectors by a random hyperplane, and those close to the plane g
 (Liu et al., "An investigation of practical approximate nearest neighbor algorithms", 2004).
 Hyperplanes follow from node ids, so no tree is stored and every task can route any vector.
 
-Vectors are compared within leaves, in tiles of bounded size. A pair counts in the first leaf that
-it shares, so tiles report only counts and one link per vector, never the pairs. Vectors so close to
-the centre of a crowded leaf that all must be linked form a *clique* and aren't compared at all.
+A vector lies in many leaves and has a partner in few. So it first visits them as a *code* of one
+byte per component, and travels in full only to those where the codes can't rule a partner out.
+
+There vectors are compared in tiles of bounded size. A pair counts in the first leaf that it shares,
+so tiles report only counts and one link per vector, never the pairs. Vectors so close to the centre
+of a crowded leaf that all must be linked form a *clique* and aren't compared at all.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.llm.arrays import offsets_of, run_bounds, scramble
+from ringledger.llm.arrays import byte_strings, flat_bytes, offsets_of, run_bounds, scramble
 from ringledger.llm.columns import let
 from ringledger.llm.frames import block_of, per_group, stage, with_component
 from ringledger.operators.joins import stack
@@ -33,6 +36,9 @@ _EXTRA_GROWTHS = 2
 _N_DIRECTIONS = 4096
 _ROUTED_AT_ONCE = 2**16
 
+# One shuffle holds about so many codes of each vector, which bounds the disk space in use.
+_CODES_PER_PASS = 6
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -86,7 +92,7 @@ def near_duplicate_vectors(vectors: DataFrame, forest: Forest = Forest()) -> Dat
     equal = rows.where(_has_direction(F.col("embedding"))).groupBy("embedding")
     distinct = stage(equal.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
     points, layouts = _plant(distinct, forest)
-    tiles = _tiles(points, layouts).groupBy("leaf", "low", "high")
+    tiles = _tiles(_screened(points, layouts, forest), layouts).groupBy("leaf", "low", "high")
     found = per_group(tiles, "point long, n_links long, root long", _compare_tile, forest.threshold)
     found = stage(stack(found, _implied(points)))
     totals = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
@@ -107,7 +113,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _plant(points: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """Give each point its ``leaves`` and ``clique``. Also returns the crowded leaves' layouts."""
+    """Each point with its ``leaves``, ``code`` and ``clique``; and the crowded leaves' layouts."""
     depth = forest.depth(points.count())
     roots = [F.xxhash64(F.size("embedding"), F.lit(x)) for x in range(forest.n_trees(depth))]
     start = {"leaves": F.array(*roots), "clique": F.lit(None).cast("long")}
@@ -144,9 +150,12 @@ def _grow(points: DataFrame, forest: Forest, n_levels: int) -> DataFrame:
                 alike, step = batch.filter(pc.equal(widths, width)), _ROUTED_AT_ONCE // width + 1
                 for some in (alike.slice(at, step) for at in range(0, len(alike), step)):
                     reached = _descend(some, directions, forest.spill, n_levels)
-                    yield some.append_column("reached", reached)
+                    coded = some.append_column("code", _codes(some["embedding"]))
+                    yield coded.append_column("reached", reached)
 
-    schema = points.withColumn("reached", F.lit(None).cast("array<long>")).schema
+    points = points.drop("code")
+    added = {"code": F.lit(None).cast("binary"), "reached": F.lit(None).cast("array<long>")}
+    schema = points.withColumns(added).schema
     staying = F.array_except("leaves", F.coalesce("growing", F.array()))
     grown = points.mapInArrow(route, schema).withColumn("leaves", F.concat(staying, "reached"))
     return stage(grown.drop("growing", "reached"))
@@ -176,15 +185,19 @@ def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _codes(embeddings: pa.ListArray) -> pa.Array:
+    """Each vector scaled to fill the range of a signed byte, and rounded."""
+    units = _unit_vectors(embeddings)
+    rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+    return byte_strings(rounded.ravel(), np.arange(len(units) + 1) * units.shape[1])
+
+
 def _layouts(points: DataFrame, forest: Forest) -> DataFrame:
     """How each crowded leaf is cut into blocks: first the loose points, then its largest clique."""
     parts = _members(points).groupBy("leaf", "clique").count()
     core_size = F.when(F.col("clique").isNotNull(), F.col("count")).otherwise(0)
-    leaves = parts.groupBy("leaf").agg(
-        F.sum("count").alias("size"), F.max(
-            F.struct(core_size.alias("size"), "clique")
-        ).alias("core")
-    )
+    core = F.max(F.struct(core_size.alias("size"), "clique")).alias("core")
+    leaves = parts.groupBy("leaf").agg(F.sum("count").alias("size"), core)
     n_loose_blocks = F.ceil((F.col("size") - F.col("core.size")) / forest.crowd).cast("int")
     n_core_blocks = F.ceil(F.col("core.size") / forest.crowd).cast("int")
     crowded = leaves.where(F.col("size") > forest.crowd).withColumns(
@@ -225,6 +238,38 @@ def _implied(points: DataFrame) -> DataFrame:
     return implied.where(F.col("n_links") > 0)
 
 
+def _screened(points: DataFrame, layouts: DataFrame, forest: Forest) -> DataFrame:
+    """The points with only those ``leaves`` that are crowded or may hold a partner of theirs.
+
+    Two linked points keep every leaf that they share, so they still agree on the first of them.
+    """
+    members, crowded = _members(points).select("point", "leaf", "code"), layouts.select("leaf")
+    mean_leaves = points.select(F.avg(F.size("leaves"))).first()[0] or 0
+    n_passes = math.ceil(mean_leaves / _CODES_PER_PASS)
+    kept = [members.drop("code").join(crowded, "leaf", "left_semi")]
+    for turn in range(n_passes):
+        due = members.where(block_of("leaf", n_passes) == turn).join(crowded, "leaf", "left_anti")
+        passed = per_group(due.groupBy("leaf"), "point long, leaf long", _screen_leaf, forest)
+        kept.append(stage(passed))
+    leaves = stack(*kept).groupBy("point").agg(F.collect_list("leaf").alias("leaves"))
+    return points.drop("leaves", "code").join(leaves, "point")
+
+
+def _screen_leaf(forest: Forest, leaf: pa.Table) -> pa.Table:
+    """The members whose code is near another's, allowing for the most that rounding can turn one.
+
+    No component moved by more than a half, which bounds the angle between a code and its vector.
+    """
+    data, _ = flat_bytes(leaf["code"].combine_chunks())
+    codes = data.view(np.int8).reshape(len(leaf), -1).astype(float)
+    lengths = np.linalg.norm(codes, axis=1, keepdims=True)
+    blur = math.asin(min(1.0, math.sqrt(codes.shape[1]) / 2 / lengths.min()))
+    least_cosine = math.cos(min(math.pi, math.acos(forest.threshold) + 2 * blur)) - 1e-9
+    units = codes / lengths
+    n_near = np.count_nonzero(units @ units.T >= least_cosine, axis=1)
+    return leaf.select(["point", "leaf"]).filter(n_near > 1)
+
+
 def _tiles(points: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each point once per tile: two of its leaf's blocks, ``low`` and ``high``, not both core."""
     members = _members(points).join(layouts, "leaf", "left")

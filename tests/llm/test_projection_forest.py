@@ -4,9 +4,11 @@ import math
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from ringledger.llm import queries, statements
+from ringledger.llm import projection_forest, queries, statements
 from ringledger.llm.projection_forest import Forest, near_duplicate_vectors
 from tests.compare import assert_same, rows
 from tests.llm.corpora import smallest_reached
@@ -49,6 +51,28 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert not any(n for _, n in found[1::2])
 
 
+def passing_the_screen(vectors: np.ndarray) -> list[int]:
+    codes = projection_forest._codes(pa.array(list(vectors)))
+    leaf = pa.table({"point": range(len(codes)), "leaf": [0] * len(codes), "code": codes})
+    return projection_forest._screen_leaf(Forest(), leaf)["point"].to_pylist()
+
+
+@pytest.mark.parametrize("width", [2, 3, 64, 1536])
+@pytest.mark.parametrize("first_axis", [1, 1000], ids=["even", "lopsided"])
+def test_rounding_to_bytes_never_parts_a_pair_on_the_threshold(width, first_axis):
+    spans = np.random.default_rng(width).standard_normal((200, width, 2))
+    spans[:, 0] *= first_axis
+    for one, across in np.linalg.qr(spans)[0].transpose(0, 2, 1):
+        pair = np.array([one, 0.95 * one + math.sqrt(1 - 0.95**2) * across])
+        assert passing_the_screen(pair) == [0, 1]
+
+
+def test_a_vector_without_a_partner_does_not_pass_the_screen():
+    vectors = np.random.default_rng(2).standard_normal((200, 64))
+    vectors[150] = 3 * vectors[7]
+    assert passing_the_screen(vectors) == [7, 150]
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
