@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ringledger.files import is_stored_within
 from ringledger.functions.rules import all_of
-from ringledger.runtime import materialize
 
 # The most bytes of compressed files that are broadcast whole.
 BROADCAST_BYTES = 8 * 2**20
@@ -55,7 +54,9 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     if is_stored_within(dimension, BROADCAST_BYTES):
         return rows.join(F.broadcast(dimension), key, how)
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key)))
+    busiest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key)
+    # Held in the plan, the keys are the same for both branches and leave no scratch files behind.
+    hot = F.broadcast(rows.sparkSession.createDataFrame(busiest.toArrow(), busiest.schema))
     hot_dimension = F.broadcast(dimension.join(hot, key, "left_semi"))
     return stack(
         rows.join(hot, key, "left_semi").join(hot_dimension, key, how),

@@ -46,6 +46,15 @@ def test_a_large_lookup_is_exact_and_never_gathers_the_hot_key(spark, skewed, mo
         assert max(rows(per_task, "count")) <= (120_000 / 8,)
 
 
+@pytest.mark.parametrize("n_rows", [0, 5000])
+def test_a_large_lookup_writes_no_scratch_files(spark, monkeypatch, n_rows):
+    dimension = materialize(spark.range(10_000))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    joined = joins.look_up(spark.range(n_rows), dimension, "id")
+    assert set(joined.inputFiles()) <= set(dimension.inputFiles())
+    assert joined.count() == n_rows
+
+
 def test_a_hot_group_is_split_when_its_summary_is_joined_back(spark, skewed):
     with configured(spark, AS_IF_HUGE):
         joined = joins.join_summary(skewed, skewed.groupBy("key").count(), ["key"])
