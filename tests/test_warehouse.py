@@ -7,6 +7,7 @@ import pytest
 from ringledger.plans.setup import set_up
 from ringledger.schemas import RAW_CDRS, RAW_QUEUE_SPLITS, TRUST_STATE, Table
 from ringledger.warehouse import ConstraintViolation, Warehouse, WriteConflict, store
+from ringledger.warehouse.manifest import History
 from tests.builders import NOW, call, day, frame, split, tuples, warehouse_of
 from tests.compare import rows
 
@@ -31,6 +32,22 @@ def replace_calls(changes, days, *calls: dict) -> None:
     changes.replace(RAW_CDRS, frame(changes.spark, RAW_CDRS, list(calls)), days)
 
 
+def test_a_version_number_taken_by_another_process_is_not_fatal(spark, tmp_path, monkeypatch):
+    warehouse, save = warehouse_of(spark, tmp_path), History.save
+
+    def lose_the_race(history, manifest):
+        monkeypatch.setattr(History, "save", save)
+        rival = history.load()
+        rival.version, rival.marks = manifest.version, {"theirs": 1}
+        save(history, rival)
+        save(history, manifest)
+
+    monkeypatch.setattr(History, "save", lose_the_race)
+    with warehouse.transaction("test") as changes:
+        changes.set_mark("ours", 2)
+    assert warehouse.snapshot().manifest.marks == {"theirs": 1, "ours": 2}
+
+
 def test_replacing_dates_leaves_the_others_and_can_empty_one(warehouse):
     before = warehouse.snapshot()
     untouched = warehouse.read(RAW_CDRS, [day("01-02")]).inputFiles()
