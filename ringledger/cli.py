@@ -22,20 +22,21 @@ from ringledger.plans.validation import validate
 from ringledger.registry import QUERIES
 from ringledger.runtime import build_session
 from ringledger.sources import landed
-from ringledger.streaming import boards, collector, pages, queues, sessions
+from ringledger.streaming import boards, collector, consumed, pages, queues, sessions
 from ringledger.streaming.batches import Inbox
 from ringledger.warehouse import Warehouse
 
+# For each streaming job, the name under which it saves its progress, and how to start it.
 STREAMS = {
-    "collector": collector.start_collector,
-    "calls": pages.start_call_load,
-    "stats": partial(queues.start_queue_load, load=queue_load.STATS),
-    "splits": partial(queues.start_queue_load, load=queue_load.SPLITS),
-    "fetch-progress": pages.start_fetch_progress,
-    "hourly-kpis": boards.start_hourly_kpis,
-    "abandon-alerts": boards.start_abandon_alerts,
-    "reconciliation": boards.start_reconciliation,
-    "redial-sessions": sessions.start_redial_sessions,
+    "collector": ("collector", collector.start_collector),
+    "calls": ("call_load", pages.start_call_load),
+    "stats": ("stats_load", partial(queues.start_queue_load, load=queue_load.STATS)),
+    "splits": ("splits_load", partial(queues.start_queue_load, load=queue_load.SPLITS)),
+    "fetch-progress": ("fetch_progress", pages.start_fetch_progress),
+    "hourly-kpis": ("hourly_kpis", boards.start_hourly_kpis),
+    "abandon-alerts": ("abandon_alerts", boards.start_abandon_alerts),
+    "reconciliation": ("reconciliation", boards.start_reconciliation),
+    "redial-sessions": ("redial_sessions", sessions.start_redial_sessions),
 }
 
 # The exit status when a date couldn't be loaded. A failed verdict is a result and exits with 0.
@@ -118,8 +119,21 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job over a landing folder."""
-    inbox = Inbox(args.landing, warehouse, args.every, args.max_files)
-    STREAMS[args.job](inbox).awaitTermination()
+    _, start = STREAMS[args.job]
+    start(Inbox(args.landing, warehouse, args.every, args.max_files)).awaitTermination()
+
+
+def _consumed(warehouse: Warehouse, args: Namespace) -> None:
+    """List the landed files that all the given streaming jobs are done with."""
+    names = [STREAMS[job][0] for job in args.jobs]
+    for file in consumed.consumed_files(Inbox(args.landing, warehouse), *names).toLocalIterator():
+        print(file.uri)
+
+
+def _forget(warehouse: Warehouse, args: Namespace) -> None:
+    """Clear a stopped streaming job's memory of its files, once they are archived."""
+    name, _ = STREAMS[args.job]
+    consumed.forget_consumed(Inbox(args.landing, warehouse), name)
 
 
 def _query(warehouse: Warehouse, args: Namespace) -> None:
@@ -160,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     a_date = {"type": date.fromisoformat}
+    landing = {"required": True, "help": "the folder in which files land"}
     exports = "a folder of <table>.parquet exports, or another warehouse"
 
     add = command("setup", _setup)
@@ -187,9 +202,15 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)
     add = command("stream", _stream)
     add("job", choices=STREAMS)
-    add("--landing", required=True, help="the folder in which files land")
+    add("--landing", **landing)
     add("--every", help='keep running and look for files this often, such as "1 minute"')
     add("--max-files", type=int, help="the most files per micro-batch")
+    add = command("consumed", _consumed)
+    add("jobs", nargs="+", choices=STREAMS)
+    add("--landing", **landing)
+    add = command("forget", _forget)
+    add("job", choices=STREAMS)
+    add("--landing", **landing)
     add = command("query", _query)
     add("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     add("--dates", nargs="+", help="only these dates, for queries that take any", **a_date)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -11,7 +11,28 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from ringledger.files import Folder
 from ringledger.functions.numbers import total
 from ringledger.schemas import Table
-from ringledger.warehouse import Transaction, Warehouse
+from ringledger.warehouse import Snapshot, Transaction, Warehouse
+
+
+@dataclass(frozen=True)
+class Progress:
+    """Which of its checkpoints a job is on, and the last batch of it that the tables hold."""
+
+    job: str
+    generation: int = 0
+    batch: int = -1
+
+    @classmethod
+    def of(cls, tables: Snapshot, job: str) -> Progress:
+        return cls(job, tables.mark(f"{job} generation", 0), tables.mark(f"{job} batch", -1))
+
+    def save(self, changes: Transaction) -> None:
+        changes.set_mark(f"{self.job} generation", self.generation)
+        changes.set_mark(f"{self.job} batch", self.batch)
+
+    def checkpoint(self, root: Folder) -> Folder:
+        suffix = f"-{self.generation}" if self.generation else ""
+        return Folder(root.spark, f"{root.path}/_streams/{self.job}{suffix}")
 
 
 @dataclass(frozen=True)
@@ -53,21 +74,21 @@ class Inbox:
         The batch's number is published together with its changes. When Spark repeats a batch
         after a stop, the number shows whether it was applied already.
         """
-        mark = f"{name} batch"
+        started = Progress.of(self.warehouse.snapshot(), name)
 
         def apply_once(batch: DataFrame, number: int) -> None:
             with self.warehouse.transaction(name) as changes:
-                applied = changes.mark(mark, -1)
-                if number < applied:
+                applied = Progress.of(changes, name)
+                if (started.generation, number) < (applied.generation, applied.batch):
                     raise RuntimeError(f"the checkpoint of {name} is older than its tables")
-                if number > applied:
+                if number > applied.batch:
                     apply(changes, batch)
-                    changes.set_mark(mark, number)
+                    replace(applied, batch=number).save(changes)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(apply_once)
-            .option("checkpointLocation", f"{self.warehouse.root.path}/_streams/{name}")
+            .option("checkpointLocation", started.checkpoint(self.warehouse.root).path)
             .trigger(**trigger)
             .start()
         )
