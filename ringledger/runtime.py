@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load runs more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression costs more than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A JSON member sent twice keeps its last value instead of spoiling the whole response.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
