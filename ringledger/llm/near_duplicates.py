@@ -185,11 +185,8 @@ def _links(members: DataFrame, threshold: float, cell_size: int, scratch: Folder
     hosts = crowds.withColumn("party", F.explode(_each_below("n_parties")))
     guests = crowds.where("is_stray").withColumn("party", block_of("doc_id", "n_parties"))
     other_cells = F.array_remove(_each_below("n_cells"), F.col("cell"))
-    visits = stack(
-        hosts.withColumn("is_probe", F.lit(False)), guests.withColumn(
-            "cell", F.explode(other_cells)
-        )
-    )
+    guests = guests.withColumn("cell", F.explode(other_cells))
+    visits = stack(hosts.withColumn("is_probe", F.lit(False)), guests)
     found = stack(seated, _connect(visits, threshold, "party")).select("doc_id", "root")
     return found.where(F.col("doc_id") != F.col("root"))
 
