@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -36,16 +37,36 @@ def interleave(gaps: Column, fillers: Column) -> Column:
 
 
 def running_totals(numbers: Column) -> Column:
-    """The sum of each element and those before it, in a logarithmic number of sweeps."""
+    """The sum of each element and those before it."""
+    return _running(numbers, operator.add)
 
-    def sweep(totals: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
+
+def running_maxima(numbers: Column) -> Column:
+    """The greatest of each element and those before it. None may be negative."""
+    return _running(numbers, F.greatest)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with those before it, in sweeps that each reach twice as far back."""
+
+    def sweep(so_far: Column, reach: Column) -> Column:
         return F.transform(
-            totals, lambda x, at: x + F.coalesce(F.get(totals, at - reach), F.lit(0))
+            so_far, lambda x, at: combine(x, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
         )
 
-    def all_sweeps(start: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
-        return F.aggregate(powers, start, sweep)
+    return let(numbers.cast("array<bigint>"), lambda x: F.aggregate(_strides(x), x, sweep))
+
+
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than a value, by binary search."""
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(ordered, at + stride - 1) < value, at + stride).otherwise(at)
+
+    return F.aggregate(F.reverse(_strides(ordered)), F.lit(0), advance)
+
 
-    return let(numbers.cast("array<bigint>"), all_sweeps)
+def _strides(items: Column) -> Column:
+    """Ascending powers of two, which together span the array."""
+    powers = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
+    return F.transform(powers, lambda power: F.pow(2, power).cast("int"))

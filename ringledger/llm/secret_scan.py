@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.llm.columns import let, matches, running_totals
+from ringledger.llm.columns import let, matches, running_maxima, running_totals
 from ringledger.llm.frames import bounded_sample
 
 KINDS = ("assign", "access", "hex", "random")
@@ -179,13 +179,16 @@ def _locate(text: Column, kind: str, pattern: str, skip: str = "") -> Column:
 
 
 def _without_covered_tokens(spans: Column) -> Column:
-    """Drop each random token that lies within a pattern's span. The spans are sorted."""
+    """Drop each random token that lies within a pattern's span.
 
-    def sift(by_pattern: Column) -> Column:
-        def is_news(span: Column) -> Column:
-            covered = F.exists(by_pattern, lambda x: (x.start <= span.start) & (span.end <= x.end))
-            return (span.rank < KINDS.index("random")) | ~covered
+    The spans are sorted, so a token is covered if a pattern's span before it reaches its end.
+    """
+
+    def by_pattern(span: Column) -> Column:
+        return span.rank < KINDS.index("random")
 
-        return F.filter(spans, is_news)
+    def sift(reach: Column) -> Column:
+        return F.filter(spans, lambda span, at: by_pattern(span) | (reach[at] < span.end))
 
-    return let(F.filter(spans, lambda span: span.rank < KINDS.index("random")), sift)
+    ends = F.transform(spans, lambda span: F.when(by_pattern(span), span.end).otherwise(0))
+    return let(running_maxima(ends), sift)

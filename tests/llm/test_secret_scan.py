@@ -78,6 +78,13 @@ def test_a_token_that_a_pattern_covers_is_not_added(spark, model):
     assert scan(spark, model, ["token=Zq8Lx3Vb7Kd1Wm9Pt4Hc6Ry2"]) == [[("assign", 6, 30)]]
 
 
+def test_a_log_full_of_secrets_is_scanned_whole(spark, model):
+    line, n_lines = "token=Zq8Lx3Vb7Kd1Wm9Pt4Hc6Ry2 Zq8Lx3Vb7Kd1Wm9Pt4Hc6Ry2\n", 20_000
+    starts = range(0, len(line) * n_lines, len(line))
+    pairs = ([("assign", at + 6, at + 30), ("random", at + 31, at + 55)] for at in starts)
+    assert scan(spark, model, [line * n_lines]) == [[span for pair in pairs for span in pair]]
+
+
 def test_an_empty_corpus_trains_and_scans(spark):
     docs = documents(spark, [])
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(docs, max_phrases=50))
