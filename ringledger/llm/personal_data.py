@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringledger.llm.columns import interleave, let, matches
+from ringledger.llm.columns import count_below, interleave, let, matches
 from ringledger.llm.person_names import GIVEN_NAMES, TITLES
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -66,15 +66,34 @@ def mentions(text: Column) -> Column:
 
     def find(names: Column) -> Column:
         def describe(spelling: Column, place: Column) -> Column:
-            as_name = F.get(F.filter(names, lambda name: name.value == F.lower(spelling)), 0).kind
+            as_name = let(F.lower(spelling), lambda value: _kind_of_name(names, value))
             shapes = (F.when(spelling.rlike(f"^(?:{x})$"), kind) for kind, x in IDENTIFIERS.items())
             return let(F.coalesce(as_name, *shapes), lambda kind: _mention(place, spelling, kind))
 
         candidates = F.transform(matches(text, _CANDIDATE), describe)
         return F.filter(candidates, lambda candidate: candidate.kind.isNotNull())
 
+    return let(_names(text), find)
+
+
+def _names(text: Column) -> Column:
+    """The sorted ``values`` of the parts of all names, and their ``kinds``; ties as in the text."""
+
+    def numbered(part: Column, at: Column) -> Column:
+        return F.struct(part.value.alias("value"), at.alias("at"), part.kind.alias("kind"))
+
     full_names = F.transform(F.array_distinct(matches(text, _FULL_NAME)), _words)
-    return let(F.array_distinct(F.flatten(F.transform(full_names, _name_parts))), find)
+    parts = F.sort_array(F.transform(F.flatten(F.transform(full_names, _name_parts)), numbered))
+    return let(parts, lambda x: F.struct(x.value.alias("values"), x.kind.alias("kinds")))
+
+
+def _kind_of_name(names: Column, value: Column) -> Column:
+    """The kind that a word has in the first full name with it; null if there is none."""
+
+    def kind_at(at: Column) -> Column:
+        return F.when(F.get(names["values"], at) == value, F.get(names.kinds, at))
+
+    return F.when(F.size(names.kinds) > 0, let(count_below(names["values"], value), kind_at))
 
 
 def _mention(place: Column, spelling: Column, kind: Column) -> Column:

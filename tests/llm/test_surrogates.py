@@ -5,10 +5,13 @@ Every person, address and number here is made up for the test.
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringledger.llm.person_names import GIVEN_NAMES
+from ringledger.llm.personal_data import mentions
 from ringledger.llm.surrogates import assign_surrogates, replace_personal_data
 from tests.compare import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -97,5 +100,12 @@ def test_a_format_with_too_few_values_is_widened_until_all_are_distinct(spark):
     assert len({*values, *assigned.values()}) == 2 * len(values)
 
 
+def test_every_name_of_a_long_register_is_found_again_where_it_stands_alone(spark):
+    names = ["".join(letters).title() for letters in product("bdfgklmnpqrst", repeat=4)]
+    text = ", ".join([*names, *(f"Mr {name}" for name in names[::2])])
+    found = documents(spark, [(1, text)]).select(mentions(F.col("text")).spelling)
+    assert found.first()[0] == names[::2] * 2
+
+
 def test_no_documents_stay_none(spark):
     assert replace_personal_data(documents(spark, []), "key").count() == 0
