@@ -5,9 +5,11 @@
    member, and the buckets of one leader form a neighbourhood, which holds every candidate pair.
 3. A neighbourhood is cut into cells of bounded size, each with the leader in it. There the sketches
    rule out unlike pairs and the full sets confirm the others, skipping those already connected.
-4. Members that didn't connect to their leader are compared with the other cells too.
+4. Members that didn't connect to their leader are compared with the rest of the neighbourhood,
+   unless the shingles that they alone have prove that nobody there can be similar.
 
-A huge group of near copies thus costs about one comparison per member, and no pair is ever listed.
+A huge group of near copies thus costs about one comparison per member, a huge group of pages that
+share only their boilerplate stays within its cells, and no pair is ever listed.
 """
 
 from __future__ import annotations
@@ -53,13 +55,10 @@ def near_duplicates(
         raise ValueError("Need a shingle of at least one word and a threshold in (0, 1].")
     scratch = scratch_folder(docs.sparkSession)
     texts = texts_by_id(docs)
-    sketches = stage(sketch_documents(texts, shingle_size, threshold), scratch)
+    sketches = stage(sketch_documents(texts, shingle_size, threshold).drop("registers"), scratch)
     classes = stage(_equal_sets(sketches))
-    distinct = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    distinct = distinct.where(F.col("n_shingles") > 0)
-
-    seats = _seats(_neighbourhoods(distinct, scratch), cell_size)
-    members = seats.join(sketches.select("doc_id", "registers"), "doc_id").join(texts, "doc_id")
+    seats = stage(_seats(_neighbourhoods(_distinct_sets(sketches), scratch), cell_size), scratch)
+    members = texts.join(seats, "doc_id", "left_semi").distinct().join(seats, "doc_id")
     links = stage(_links(_with_sets(members, shingle_size), threshold, cell_size, scratch))
     scratch.discard()
     kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
@@ -123,6 +122,13 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     return join_summary(sets, firsts, ["digest", "alone"]).select("doc_id", "n_shingles", "first")
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One sketch for each set that isn't empty, under the least ``doc_id`` that has it."""
+    shared = (F.first(name).alias(name) for name in ("n_shingles", "bands"))
+    equal = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
+    return equal.agg(F.min("doc_id").alias("doc_id"), *shared)
+
+
 def _neighbourhoods(sketches: DataFrame, scratch: Folder) -> DataFrame:
     """Each document that shares a bucket, once for every ``leader`` of its buckets.
 
@@ -155,14 +161,17 @@ def _seats(neighbourhoods: DataFrame, cell_size: int) -> DataFrame:
 
 
 def _with_sets(members: DataFrame, shingle_size: int) -> DataFrame:
-    """Replace each ``text`` with its ``shingles``, and repeat the row for each of its seats."""
+    """Replace each ``text`` with ``registers`` and ``shingles``; repeat the row for each seat."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            sets = [members.tobytes() for members in shingle_sets(batch["text"], shingle_size)]
-            yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+            sets, batch = shingle_sets(batch["text"], shingle_size), batch.drop_columns("text")
+            for name, rows in {"registers": hyperminhash.sketch(sets), "shingles": sets}.items():
+                batch = batch.append_column(name, pa.array([row.tobytes() for row in rows]))
+            yield batch
 
-    schema = members.drop("text").withColumn("shingles", F.lit(None).cast("binary")).schema
+    added = dict.fromkeys(["registers", "shingles"], F.lit(None).cast("binary"))
+    schema = members.drop("text").withColumns(added).schema
     n_shingles = (F.length("shingles") / 8).cast("long").alias("n_shingles")
     sets = members.mapInArrow(convert, schema).where(F.length("shingles") > 0)
     return sets.select("doc_id", "registers", "shingles", n_shingles, F.inline("seats"))
@@ -179,16 +188,81 @@ def _links(members: DataFrame, threshold: float, cell_size: int, scratch: Folder
     needed = {name: F.when(is_split, F.col(name)) for name in ("registers", "shingles")}
     seated = stage(seated.withColumns(needed), scratch)
 
-    strays = seated.where(is_split & F.col("is_stray"))
-    parties = strays.groupBy("leader").agg(_cells_needed(cell_size).alias("n_parties"))
-    crowds = seated.where(is_split).join(stage(parties, scratch), "leader")
-    hosts = crowds.withColumn("party", F.explode(_each_below("n_parties")))
-    guests = crowds.where("is_stray").withColumn("party", block_of("doc_id", "n_parties"))
-    other_cells = F.array_remove(_each_below("n_cells"), F.col("cell"))
-    guests = guests.withColumn("cell", F.explode(other_cells))
-    visits = stack(hosts.withColumn("is_probe", F.lit(False)), guests)
-    found = stack(seated, _connect(visits, threshold, "party")).select("doc_id", "root")
-    return found.where(F.col("doc_id") != F.col("root"))
+    unsettled = seated.where(is_split & F.col("is_stray")).select("leader")
+    found = [seated]
+    if not unsettled.isEmpty():
+        crowds = seated.join(stage(unsettled.distinct(), scratch), "leader", "left_semi")
+        found.append(_connect(_visits(crowds, threshold, cell_size, scratch), threshold, "party"))
+    return stack(*found).select("doc_id", "root").where(F.col("doc_id") != F.col("root"))
+
+
+def _visits(crowds: DataFrame, threshold: float, cell_size: int, scratch: Folder) -> DataFrame:
+    """Bring each ``party`` of strays to each ``cell`` of the members that may be like a stray."""
+    crowds = crowds.withColumn("member", F.xxhash64("doc_id", "shingles"))
+    bounds = stage(_partner_bounds(crowds, threshold), scratch)
+    guests = stage(_having_partner(bounds.where("is_stray"), bounds), scratch)
+    hosts = stage(_having_partner(bounds, guests), scratch)
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("leader").agg(_cells_needed(cell_size).alias(name))
+
+    grids = stage(blocks(hosts, "n_cells").join(blocks(guests, "n_parties"), "leader"), scratch)
+
+    def placed(side: DataFrame, **place: Column) -> DataFrame:
+        chosen = crowds.drop("n_cells").join(side, ["leader", "member"], "left_semi")
+        return chosen.join(grids, "leader").withColumns(place)
+
+    own_cell, own_party = (block_of("member", count) for count in ("n_cells", "n_parties"))
+    each_cell, each_party = (F.explode(_each_below(count)) for count in ("n_cells", "n_parties"))
+    return stack(
+        placed(hosts, cell=own_cell, party=each_party, is_probe=F.lit(False)),
+        placed(guests, cell=each_cell, party=own_party, is_probe=F.lit(True)),
+    )
+
+
+def _partner_bounds(crowds: DataFrame, threshold: float) -> DataFrame:
+    """Each member but the leader with its ``reach``: the most shingles that a similar one can have.
+
+    Sets of ``m`` and ``n`` shingles are similar if ``m + n <= common * (1 + 1 / threshold)``, and a
+    shingle that one member of a crowd has to itself is never common. Those that the leader has
+    are known to be shared, so they aren't shuffled.
+    """
+    schema = "leader long, member long, shingle long"
+    extras = per_group(crowds.groupBy("leader", "cell"), schema, _beyond_leader)
+    owners = extras.groupBy("leader", "shingle").agg(
+        F.min("member").alias("member"), F.count("*").alias("n_owners")
+    )
+    alone = owners.where(F.col("n_owners") == 1).groupBy("leader", "member").count()
+    n_shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    # The margin keeps rounding from ruling out a pair that lies exactly on the threshold.
+    reach = F.floor(n_shared * (1 + 1 / threshold) * (1 + 1e-6)) - F.col("n_shingles")
+    followers = crowds.where(F.col("doc_id") != F.col("leader"))
+    counted = followers.join(alone, ["leader", "member"], "left")
+    return counted.select("leader", "member", "is_stray", "n_shingles", reach.alias("reach"))
+
+
+def _beyond_leader(cell: pa.Table) -> pa.Table:
+    """One row for each shingle of each member that the leader doesn't have."""
+    sets = _CellSets(cell)
+    owners = np.repeat(np.arange(len(cell)), sets.sizes)
+    is_leader = cell["doc_id"].to_numpy() == cell["leader"].to_numpy()
+    is_extra = ~np.isin(sets.shingles, sets.shingles[is_leader[owners]])
+    extras = cell.select(["leader", "member"]).take(owners[is_extra])
+    return extras.append_column("shingle", pa.array(sets.shingles[is_extra].view(np.int64)))
+
+
+def _having_partner(seekers: DataFrame, others: DataFrame) -> DataFrame:
+    """The seekers that have one of the ``others`` within their reach, and are within its own.
+
+    The window runs over the distinct sizes in a crowd, not over its members.
+    """
+    offers = others.select("leader", F.col("n_shingles").alias("size"), "reach")
+    sizes = stack(offers, seekers.select("leader", F.col("reach").alias("size")))
+    steps = sizes.groupBy("leader", "size").agg(F.max("reach").alias("reach"))
+    furthest = F.max("reach").over(Window.partitionBy("leader").orderBy("size"))
+    best = steps.select("leader", "size", furthest).toDF("leader", "reach", "furthest")
+    met = join_summary(seekers, best, ["leader", "reach"])
+    return met.where(F.col("n_shingles") <= F.col("furthest")).drop("furthest")
 
 
 def _connect(rows: DataFrame, threshold: float, *more_keys: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ringledger.llm import hyperminhash, queries, statements
+from ringledger.llm import near_duplicates as search
 from ringledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tests.compare import assert_same, rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reached
@@ -19,13 +20,7 @@ def shingles(text: str | None, size: int) -> set[tuple]:
     return {tuple(words[at : at + size]) for at in starts}
 
 
-def test_groups_equal_those_of_all_pairs_even_when_cut_into_tiny_cells(spark):
-    long_text = prose(2, 50_000)
-    chain = [base := prose(3, 200), *(base := edited(base, seed, 3) for seed in range(25))]
-    crowd = [edited(prose(1, 150), seed, 1 + seed % 5) for seed in range(120)]
-    borderline = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "É x", "é x"]
-    texts = [*ODD_TEXTS, *chain[::-1], *crowd, *borderline, *["same text"] * 30, "", long_text]
-    texts += [edited(long_text, 0, 300), *(prose(seed, 40) for seed in range(10, 40))]
+def by_all_pairs(texts: list[str | None]) -> list[tuple]:
     sets = [shingles(text, 4) for text in texts]
     links = [
         (a, b)
@@ -33,10 +28,54 @@ def test_groups_equal_those_of_all_pairs_even_when_cut_into_tiny_cells(spark):
         if one and (n := len(one & other)) * 100 >= 80 * (len(one) + len(other) - n)
     ]
     reached = smallest_reached(range(len(texts)), links)
+    return [(at, len(x), reached[at], reached[at] == at) for at, x in enumerate(sets)]
+
+
+def test_groups_equal_those_of_all_pairs_even_when_cut_into_tiny_cells(spark):
+    long_text = prose(2, 50_000)
+    chain = [base := prose(3, 200), *(base := edited(base, seed, 3) for seed in range(25))]
+    crowd = [edited(prose(1, 150), seed, 1 + seed % 5) for seed in range(120)]
+    borderline = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "É x", "é x"]
+    texts = [*ODD_TEXTS, *chain[::-1], *crowd, *borderline, *["same text"] * 30, "", long_text]
+    texts += [edited(long_text, 0, 300), *(prose(seed, 40) for seed in range(10, 40))]
     found = near_duplicates(documents(spark, enumerate(texts)), shingle_size=4, cell_size=6)
-    assert rows(found) == [
-        (at, len(x), reached[at], reached[at] == at) for at, x in enumerate(sets)
-    ]
+    assert rows(found) == by_all_pairs(texts)
+
+
+def page(own: str, n_own: int) -> str:
+    """A hundred shingles of boilerplate, and ``n_own`` more."""
+    return " ".join([*(f"menu{at}" for at in range(103)), *(f"{own}-{at}" for at in range(n_own))])
+
+
+def test_only_pages_that_may_have_a_partner_leave_their_cell(spark, monkeypatch):
+    unlike = [page(f"lone{at}", 28 + at % 5) for at in range(150)]
+    # Each pair shares 120 shingles of 150, which is exactly the threshold.
+    stems = [page(f"pair{at}", 20) for at in range(12)]
+    pairs = [f"{stem} {prose(at, 15)}" for at, stem in enumerate(stems * 2, 1000)]
+    texts, travellers, visits = [*pairs, *unlike], set(), search._visits
+
+    def watched(*arguments):
+        planned = visits(*arguments)
+        travellers.update(doc_id for (doc_id,) in rows(planned.select("doc_id")))
+        return planned
+
+    monkeypatch.setattr(search, "_visits", watched)
+    found = near_duplicates(documents(spark, enumerate(texts)), shingle_size=4, cell_size=8)
+    assert rows(found) == by_all_pairs(texts)
+    assert found.where("NOT kept").count() == len(stems)
+    assert travellers and travellers <= set(range(len(pairs)))
+
+
+def test_pages_whose_own_parts_are_short_enough_link_through_their_boilerplate(spark):
+    texts = [page(f"own{at}", 11 + at % 9) for at in range(90)]
+    found = near_duplicates(documents(spark, enumerate(texts)), shingle_size=4, cell_size=5)
+    assert rows(found) == by_all_pairs(texts)
+
+
+def test_a_row_repeated_thousands_of_times_is_compared_once(spark):
+    text = prose(6, 100)
+    docs = documents(spark, [*[(2, text)] * 5000, (1, edited(text, 0, 1))])
+    assert rows(near_duplicates(docs), "doc_id", "component_id") == [(1, 1), *[(2, 1)] * 5000]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
