@@ -31,6 +31,18 @@ TITLES = {
     "given_name": "Dr Prof".split(),
 }
 
+# How people introduce themselves. What follows is a name, whether or not it is listed.
+INTRODUCTIONS = (
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "mein name ist",
+    "mi nombre es",
+    "mon nom est",
+    "my name is",
+    "меня зовут",
+)
+
 
 @dataclass(frozen=True)
 class Script:

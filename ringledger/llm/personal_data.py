@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import count_below, interleave, let, matches
-from ringledger.llm.person_names import GIVEN_NAMES, TITLES
+from ringledger.llm.person_names import GIVEN_NAMES, INTRODUCTIONS, TITLES
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -46,6 +46,7 @@ _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?"
 _FULL_NAME = r"(?=\p{Lu}\p{Ll})" + _whole(
     rf"(?:{_either(TITLES.values())})\.? {_NAME}(?: {_NAME})?"
     rf"|({_either(GIVEN_NAMES.values())}) (?!\1\b){_NAME}"
+    rf"|(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){_NAME}(?: {_NAME})?"
 )
 _CANDIDATE = f"{_IDENTIFIER}|{_whole(_NAME)}"
 
@@ -61,7 +62,7 @@ def mentions(text: Column) -> Column:
 
     ``value`` is the same for all spellings of one entity: it has no case, and a number's has no
     layout or country code. A name is a known given name with a family name, or whatever follows a
-    title. Its parts are entities of their own, and are also found where they stand alone.
+    title or an introduction. Its parts are entities of their own, and are also found alone.
     """
 
     def find(names: Column) -> Column:
@@ -120,8 +121,8 @@ def _name_parts(words: Column) -> Column:
     by_title = _kind_among(words[0], TITLES)
 
     def part(word: Column, at: Column) -> Column:
-        by_place = F.when(at == F.size(words) - 1, "family_name")
-        kind = F.coalesce(by_place, _kind_among(word, GIVEN_NAMES), by_title)
+        by_place = F.when((at > 0) & (at == F.size(words) - 1), "family_name")
+        kind = F.coalesce(by_place, _kind_among(word, GIVEN_NAMES), by_title, F.lit("given_name"))
         return F.struct(F.lower(word).alias("value"), kind.alias("kind"))
 
     return F.filter(F.transform(words, part), lambda _, at: (at > 0) | by_title.isNull())

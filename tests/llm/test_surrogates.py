@@ -25,6 +25,7 @@ TEXTS = {
     "addresses": "From 192.0.2.15 and 2001:db8::8a2e:370:7334.",
     "accounts": "078-05-1120 pays DE89 3704 0044 0532 0130 00",
     "names": "Maria Lopez met Mr. Zoltan O'Brien. Later LOPEZ thanked Zoltan and Ms. Lopez left.",
+    "introduced": "My name is Tomoko Abara. Меня зовут Ольга. Ask Tomoko. Its name is Sparrow.",
     "scripts": "Анна Иванова и Иван Петров, Ελένη Παπαδοπούλου; 请写信 张伟@例子.中国",
     "long": f"{prose(1, 30_000)} 192.0.2.15 {prose(2, 100)}",
 }
@@ -80,6 +81,13 @@ def test_names_keep_gender_and_script_and_their_parts_still_corefer(replaced):
     assert not set(replaced["scripts"].split()) & set(TEXTS["scripts"].split()) - {"и", "请写信"}
 
 
+def test_a_name_that_is_not_listed_is_found_by_its_introduction(replaced):
+    told = r"My name is (\w+) (\w+)\. Меня зовут ([А-я]+)\. Ask \1\. Its name is Sparrow\."
+    given, family, her = re.fullmatch(told, replaced["introduced"]).groups()
+    assert her in GIVEN_NAMES["female_name"]
+    assert not {given, family, her} & {"Tomoko", "Abara", "Ольга"}
+
+
 def test_the_key_decides_and_all_else_stays_as_it_is(spark, replaced):
     given = [*enumerate(CLEAN), *[(None, TEXTS["card"])] * 2]
     docs = documents(spark, given, n_partitions=5)
