@@ -78,7 +78,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts by kind, a digest of the patterns' spans, and all spans."""
     docs = read_table(spark, folder, "documents")
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
-    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text"), model).alias("found"))
+    secrets = secret_scan.secret_spans(F.col("text"), model, whole_assignments=True)
+    found = docs.select("doc_id", secrets.alias("found"))
     *by_pattern, by_model = secret_scan.KINDS
 
     def of_kind(*kinds: str) -> Column:

@@ -124,11 +124,16 @@ def _as_key(phrase: Column) -> Column:
 
 
 def secret_spans(
-    text: Column, model: RandomnessModel, min_length: int = 16, min_evidence: float = 10.0
+    text: Column,
+    model: RandomnessModel,
+    min_length: int = 16,
+    min_evidence: float = 10.0,
+    whole_assignments: bool = False,
 ) -> Column:
     """The secrets of a text as an array of ``kind``, ``start`` and ``end``, in code points.
 
     - ``assign``: a value of six or more characters assigned to a password, secret, token or key.
+      With ``whole_assignments`` the span starts at that name instead of at the value.
     - ``access``: a cloud access key id.
     - ``hex``: 24 or more lower-case hexadecimal digits.
     - ``random``: a token of ``min_length`` or more, not all digits, that no other span covers and
@@ -140,15 +145,16 @@ def secret_spans(
     """
 
     def is_long_enough(span: Column) -> Column:
-        return span.end - span.start >= _SHORTEST_ASSIGNED
+        return F.length(span.token) >= _SHORTEST_ASSIGNED
 
     def is_random(span: Column) -> Column:
         evidence = model.log_likelihood_ratio(span.token)
         return span.token.rlike("[A-Za-z]") & (evidence >= min_evidence)
 
     text = F.coalesce(text, F.lit(""))
+    assigned = _locate(text, "assign", _ASSIGNMENT, _ASSIGNED_TO, whole=whole_assignments)
     found = F.concat(
-        F.filter(_locate(text, "assign", _ASSIGNMENT, skip=_ASSIGNED_TO), is_long_enough),
+        F.filter(assigned, is_long_enough),
         _locate(text, "access", _ACCESS_KEY),
         _locate(text, "hex", _HEX),
         F.filter(_locate(text, "random", f"[A-Za-z0-9+/_-]{{{min_length},}}"), is_random),
@@ -161,13 +167,16 @@ def secret_spans(
     return F.transform(let(F.sort_array(found), _without_covered_tokens), public)
 
 
-def _locate(text: Column, kind: str, pattern: str, skip: str = "") -> Column:
-    """The matches of a pattern, less their start that matches ``skip``, with their positions."""
+def _locate(text: Column, kind: str, pattern: str, skip: str = "", whole: bool = False) -> Column:
+    """The matches of a pattern, less their start that matches ``skip``, with their positions.
+
+    With ``whole``, the positions include the skipped start.
+    """
 
     def span(match: Column, end: Column) -> Column:
         token = F.regexp_replace(match, f"^{skip}", "") if skip else match
         rank = F.lit(KINDS.index(kind)).alias("rank")
-        start = (end - F.length(token)).alias("start")
+        start = (end - F.length(match if whole else token)).alias("start")
         return F.struct(start, rank, end.alias("end"), token.alias("token"))
 
     def spans(found: Column) -> Column:

@@ -21,14 +21,14 @@ SECRET_NAME = "(password|passwd|secret|token|api_?key)"
 ASSIGNMENT = rf"""(?ai){SECRET_NAME}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def by_patterns(text: str | None) -> list[tuple]:
+def by_patterns(text: str | None, whole: bool = False) -> list[tuple]:
     rules = [
         ("assign", ASSIGNMENT, 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -93,9 +93,28 @@ def test_an_empty_corpus_trains_and_scans(spark):
 
 def test_the_query_digests_the_pattern_spans(spark, sample):
     def digest(text: str) -> tuple[str, str]:
-        listed = ",".join(":".join(map(str, span)) for span in by_patterns(text))
+        listed = ",".join(":".join(map(str, span)) for span in by_patterns(text, whole=True))
         return hashlib.sha256(listed.encode()).hexdigest(), listed.count("hex")
 
     texts = rows(read_table(spark, sample, "documents"), "doc_id", "text")
     found = rows(queries.secret_findings(spark, sample), "doc_id", "base_sha256", "n_hex")
     assert found == [(doc_id, *digest(text)) for doc_id, text in texts]
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("😀 API_Key' = 'abcdef'", (1, 0, 0), "assign:2:20"),
+        ("password = abcde", (0, 0, 0), ""),
+        ("token:token:abcdef", (0, 0, 0), ""),
+        ("token=" + "f" * 24, (1, 0, 1), "assign:0:30,hex:6:30"),
+        ("secret:AKIA" + "Z" * 16, (1, 1, 0), "assign:0:27,access:7:27"),
+        ("0" * 23 + "apikey=abcdef", (1, 0, 1), "hex:0:24,assign:23:36"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path))
+    assert rows(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest())
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
