@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -10,8 +11,16 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.rules import any_of, names_that_hold
 from ringledger.functions.times import time_literal
+from ringledger.operators.joins import HOT_KEY_SAMPLE
 from ringledger.schemas import Table
 
+# About so many rows go to each task that groups nearly unique keys.
+ROWS_PER_TASK = 500_000
+
+# A key is busy if a sample holds it so often. At most so many busy keys are grouped apart.
+BUSY_KEY_HITS = 20
+MAX_BUSY_KEYS = 1000
+
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -54,11 +63,34 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     )
 
 
+def aggregate_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` for nearly unique keys, in tasks that don't grow with the table.
+
+    Spark sizes tasks by compressed bytes, and keys compress so well that one task would hold
+    millions. So the number of rows sets the number of tasks. The busiest keys are left out of that
+    and reduced before their shuffle; the sample that names them decides only where a key is
+    grouped.
+    """
+    n_tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    if n_tasks <= 1:
+        return rows.groupBy(*key).agg(*aggregates)
+    hashed = F.xxhash64(*key)
+    hits = rows.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(hashed).count()
+    busiest = hits.where(F.col("count") >= BUSY_KEY_HITS).orderBy(F.desc("count"))
+    busy = [value for value, _ in busiest.take(MAX_BUSY_KEYS)]
+    is_busy = hashed.isin(busy) if busy else F.lit(False)
+    quiet = rows.where(~is_busy).repartition(n_tasks, *key).groupBy(*key).agg(*aggregates)
+    return quiet.unionByName(rows.where(is_busy).groupBy(*key).agg(*aggregates))
+
+
 def key_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per key and broken constraint: ``key`` as text, ``violation`` and ``n_rows``."""
+    """One row per key and broken constraint: ``key`` as text, ``violation`` and ``n_rows``.
+
+    ``rows`` are read more than once, so stage them first if they are costly to compute.
+    """
     lacks_value = any_of([F.lit(False), *map(F.isnull, table.required)])
-    groups = rows.groupBy(*table.key).agg(
-        F.count("*").alias("n_rows"), F.bool_or(lacks_value).alias("lacks_value")
+    groups = aggregate_per_key(
+        rows, table.key, F.count("*").alias("n_rows"), F.bool_or(lacks_value).alias("lacks_value")
     )
     broken = {
         "null_key": any_of(map(F.isnull, table.key)),

@@ -5,6 +5,8 @@ Previews of a table leave out its audit time, which only a real run can set.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ringledger.plans import trust
 from ringledger.plans.call_load import pending_records, replace_call_days
 from ringledger.plans.quarantine import accepted
 from ringledger.plans.queue_load import DIRECTORY, SPLITS, STATS, QueueLoad
-from ringledger.runtime import wall_clock
+from ringledger.runtime import materialize, run_together, wall_clock
 from ringledger.sources import cdr_pages, queue_feeds
 from ringledger.sources.facts import Facts
 from ringledger.sources.fields import each_once
@@ -102,13 +104,13 @@ def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     tables = Facts.at(spark, folder).tables
     incoming = {schemas.RAW_CDRS: normalize_cdrs(spark, folder)}
     incoming |= {job.table: _normalized(spark, folder, job) for job in (STATS, SPLITS, DIRECTORY)}
-    violations = [
-        key_violations(stack(tables.read(table), rows), table).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table, rows in incoming.items()
-    ]
-    return stack(*violations)
+
+    def violations(table: schemas.Table) -> DataFrame:
+        keys = materialize(incoming[table].select(*table.key, *table.required))
+        found = key_violations(stack(tables.read(table), keys), table)
+        return found.select(F.lit(table.name).alias("table_name"), "*")
+
+    return stack(*run_together(spark, *[partial(violations, table) for table in incoming]))
 
 
 def replace_cdr_day(spark: SparkSession, folder: str) -> DataFrame:

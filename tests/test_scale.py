@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger.audits.records import surplus_copies
-from ringledger.operators import joins
+from ringledger.operators import joins, merge
 from ringledger.plain_sql import names
 from ringledger.registry import QUERIES
 from ringledger.runtime import materialize, scratch_folder
-from ringledger.schemas import RAW_CDRS
+from ringledger.schemas import RAW_CDRS, Table
 from ringledger.warehouse import Warehouse
 from tests.builders import call, day, frame
 from tests.compare import assert_same, rows, stated
@@ -71,6 +71,27 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, sample, m
         assert_same(QUERIES[name](spark, sample), stated(sample, name))
 
 
+def test_a_key_check_takes_more_tasks_for_more_rows(spark):
+    twice = spark.range(1_500_000).select((F.col("id") % 750_000).cast("string").alias("cdr_id"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = merge.key_violations(twice, RAW_CDRS)
+        per_task = [n for (n,) in rows(found.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 750_000
+    assert max(per_task) < 300_000
+
+
+def test_a_large_key_check_is_exact_and_never_gathers_the_hot_key(spark, skewed, monkeypatch):
+    table = Table("keyed", "key bigint, value bigint", key=("key",), required=("value",))
+    keyed = skewed.withColumn("value", F.when(F.col("id") % 997 != 0, 1))
+    expected = rows(merge.key_violations(keyed, table))
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 10_000)
+    found = merge.key_violations(keyed, table)
+    assert rows(found) == expected
+    assert {("null", "null_key", 80), ("0", "null_value", 40_016)} <= set(expected)
+    hot = spark.range(1).select(F.xxhash64("id")).first()[0]
+    assert re.search(rf"Filter NOT \(xxhash64.* = {hot}\)", plan_of(found))
+
+
 def test_a_full_sieve_still_joins_exactly(spark, skewed, monkeypatch):
     keys = spark.range(0, 5000, 7).toDF("key")
     for n_words in (joins.SIEVE_WORDS, 2):
