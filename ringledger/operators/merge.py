@@ -52,8 +52,13 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Incoming rows replace all stored rows with their key; other stored rows stay."""
-    return stored.join(incoming.select(*key), list(key), "left_anti").unionByName(incoming)
+    """Incoming rows replace all stored rows with their key; other stored rows stay.
+
+    The keys grow with the load and compress so well that Spark would take them for small and
+    broadcast them through the driver. The hint keeps them on the executors.
+    """
+    keys = incoming.select(*key).hint("merge")
+    return stored.join(keys, list(key), "left_anti").unionByName(incoming)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -32,7 +32,9 @@ def start_queue_load(inbox: Inbox, load: QueueLoad) -> StreamingQuery:
         days = changes.merge(
             provenance, contenders, lambda stored, new: load.winners(stored.unionByName(new))
         )
-        won = contenders.join(changes.read(provenance, days), provenance.columns, "left_semi")
+        # The origins take little space on disk, but are too many to broadcast for every batch.
+        origins = changes.read(provenance, days).hint("merge")
+        won = changes.stage(contenders.join(origins, provenance.columns, "left_semi"))
         changes.merge(load.table, won, load.upsert)
 
     def apply(changes: Transaction, responses: DataFrame) -> None:

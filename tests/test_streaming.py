@@ -6,6 +6,7 @@ All calls and responses, the corrupted ones included, are made up for the tests.
 import json
 import os
 import random
+import re
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -23,10 +24,12 @@ from ringledger.streaming import boards, collector, pages, queues, sessions
 from ringledger.streaming.batches import Inbox
 from ringledger.streaming.queries import stream_hourly_kpis
 from ringledger.streaming.replay import run_to_end
+from ringledger.warehouse import Transaction
 from ringledger.warehouse.manifest import History
 from tests.builders import NOW, at, call, day, land, page, record, response, split, warehouse_of
 from tests.compare import assert_same, rows, stated
 from tests.messy import Messy
+from tests.plans import plan_of
 from tests.week import WEEK
 
 
@@ -169,6 +172,30 @@ def test_an_old_report_that_arrives_late_overwrites_nothing(inbox):
     assert rows(stored, "calls_offered") == [(20,)]
 
 
+@pytest.mark.parametrize("load", [queue_load.STATS, queue_load.SPLITS], ids=lambda load: load.feed)
+def test_a_queue_stream_broadcasts_only_the_settings(inbox, monkeypatch, load):
+    plans = []
+    stage, replace = Transaction.stage, Transaction.replace
+
+    def noted(written):
+        plans.append(plan_of(written))
+        return written
+
+    # Plans are captured from standard output, which threads would share.
+    monkeypatch.setattr(queues, "run_together", lambda _, *jobs: [job() for job in jobs])
+    monkeypatch.setattr(Transaction, "stage", lambda self, new: stage(self, noted(new)))
+    monkeypatch.setattr(
+        Transaction, "replace", lambda self, to, new, days: replace(self, to, noted(new), days)
+    )
+    arrival = response(1, "en", "01-01", [{"calls_offered": 5, "volume": 5}])
+    feed(inbox, partial(queues.start_queue_load, load=load), schemas.FEEDS[load.feed], arrival)
+    assert set(re.findall(r"(\w+Join) .*\], (\w+)", "".join(plans))) == {
+        ("BroadcastHashJoin", "Inner"),
+        ("SortMergeJoin", "LeftSemi"),
+        ("SortMergeJoin", "LeftAnti"),
+    }
+
+
 def test_results_do_not_depend_on_the_order_or_batching_of_files(spark, tmp_path):
     tables = Messy(seed=2).tables()
     warehouse = warehouse_of(spark, tmp_path, **tables)
